@@ -137,8 +137,8 @@ def running(
     """Exact running aggregates from the first row of each series.
 
     ``specs`` maps an output column to ``(kind, column)`` with kind ``sum``
-    (nulls count as 0), ``max``, ``min`` or ``last`` (last non-null value, null
-    before the first one).
+    (nulls count as 0), ``prod`` (nulls count as 1), ``max``, ``min`` or
+    ``last`` (last non-null value, null before the first one).
     """
     size = rows or _conf(df, CARRY_ROWS_KEY, DEFAULT_CARRY_ROWS)
     keys = list(keys)
@@ -148,12 +148,14 @@ def running(
     w = Window.partitionBy(*keys, "_cblk").orderBy("idx").rowsBetween(_UNB, 0)
     local = {
         "sum": lambda c: F.sum(c).over(w),
+        "prod": lambda c: F.product(c).over(w),
         "max": lambda c: F.max(c).over(w),
         "min": lambda c: F.min(c).over(w),
         "last": lambda c: F.last(c, ignorenulls=True).over(w),
     }
     block = {
         "sum": lambda c: F.sum(c),
+        "prod": lambda c: F.product(c),
         "max": lambda c: F.max(c),
         "min": lambda c: F.min(c),
         "last": lambda c: F.max_by(c, F.when(c.isNotNull(), F.col("idx"))),
@@ -161,6 +163,7 @@ def running(
     prior = Window.partitionBy(*keys).orderBy("_cblk").rowsBetween(_UNB, -1)
     scan = {
         "sum": lambda c: F.sum(c).over(prior),
+        "prod": lambda c: F.product(c).over(prior),
         "max": lambda c: F.max(c).over(prior),
         "min": lambda c: F.min(c).over(prior),
         "last": lambda c: F.last(c, ignorenulls=True).over(prior),
@@ -180,6 +183,8 @@ def running(
         lv, cv = F.col(f"_l_{out}"), F.col(f"_c_{out}")
         if kind == "sum":
             value = F.coalesce(lv, F.lit(0.0)) + F.coalesce(cv, F.lit(0.0))
+        elif kind == "prod":
+            value = F.coalesce(lv, F.lit(1.0)) * F.coalesce(cv, F.lit(1.0))
         elif kind == "max":
             value = F.greatest(lv, cv)
         elif kind == "min":
