@@ -655,3 +655,28 @@ def negative_volume_index(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
     step = F.when(F.col("volume") < F.col("prev_volume"), F.log(ratio)).otherwise(F.lit(0.0))
     d = running(d, keys, {"_lognvi": ("sum", step)})
     return d.withColumn("nvi", 1000.0 * F.exp("_lognvi")).drop("_lognvi")
+
+
+# ---------------------------------------------------------------- composites
+
+def trend_alignment(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """EMA 10/50/200, simple RSI 14 and ``aligned``; rows without RSI are dropped.
+
+    ``aligned`` is ``close > ema10 > ema50 > ema200`` and ``rsi > 50``, all strict.
+    """
+    d = ema_close(series, keys=keys)
+    d = rsi_simple(d, keys=keys)
+    d = d.filter(F.col("rsi").isNotNull())
+    c = F.col("close")
+    aligned = (c > F.col("ema10")) & (F.col("ema10") > F.col("ema50")) & (F.col("ema50") > F.col("ema200")) & (
+        F.col("rsi") > 50
+    )
+    return d.withColumn("aligned", aligned)
+
+
+def policy_features(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
+    """EMA 10/50/200, MACD line and histogram, and simple RSI 14 per bar."""
+    d = ema_close(series, keys=keys)
+    d = macd(d, keys=keys)
+    d = d.withColumn("macd_hist", F.col("diff"))
+    return rsi_simple(d, keys=keys)

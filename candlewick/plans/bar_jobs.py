@@ -72,35 +72,15 @@ def next_close_target(spark, tables_dir, steps: int = 1):
     return out.filter(F.col("idx") < F.col("n") - steps).select(*KEY_TS, "close", "target")
 
 
-def trend_frame(series: DataFrame) -> DataFrame:
-    """EMA 10/50/200, simple RSI 14 and the upward-stack flag; rows without RSI dropped."""
-    d = ind.ema_close(series)
-    d = ind.rsi_simple(d)
-    d = d.filter(F.col("rsi").isNotNull())
-    c = F.col("close")
-    aligned = (c > F.col("ema10")) & (F.col("ema10") > F.col("ema50")) & (F.col("ema50") > F.col("ema200")) & (
-        F.col("rsi") > 50
-    )
-    return d.withColumn("aligned", aligned)
-
-
 def trend_alignment(spark, tables_dir):
     """Bars whose close and 10/50/200 EMAs are stacked upward with RSI above 50."""
-    d = trend_frame(load_series(spark, tables_dir))
+    d = ind.trend_alignment(load_series(spark, tables_dir))
     return d.select(*KEY_TS, "close", "ema10", "ema50", "ema200", "rsi", "aligned")
 
 
-def policy_frame(series: DataFrame) -> DataFrame:
-    """The eleven policy features per bar."""
-    d = ind.ema_close(series)
-    d = ind.macd(d)
-    d = d.withColumn("macd_hist", F.col("diff"))
-    return ind.rsi_simple(d)
-
-
 def policy_features(spark, tables_dir):
     """Bar, EMA 10/50/200, MACD line and histogram, and simple RSI 14."""
-    d = policy_frame(load_series(spark, tables_dir))
+    d = ind.policy_features(load_series(spark, tables_dir))
     return d.select(*KEY_TS, "open", "high", "low", "close", "volume", "ema10", "ema50", "ema200", "macd",
                     "macd_hist", "rsi")
 

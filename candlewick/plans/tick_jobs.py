@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from candlewick.operators import labels, ticks
+from candlewick.operators import ticks as ticks_mod
 from candlewick.operators.bars import TICK_SERIES, fill_gaps, forward_fill, tick_series
 from candlewick.sources.tables import read_table
 
@@ -42,3 +43,13 @@ def tick_signals_batch(spark, tables_dir):
     s = tick_series(read_table(spark, tables_dir, "trade_ticks", TICK_COLUMNS), drop_null_price=True)
     return ticks.ten_tick_signals(s).select("symbol", "window_no", "first_ts", "last_ts", "last_price",
                                             "mean_price", "action")
+
+
+def arrival_signals(ticks):
+    """Batch form of the streamed signal: every delivery with a price, in
+    arrival order ``(received_at, tick_id)``, cut into blocks of ten."""
+    from candlewick.operators.series import ordinal
+
+    t = ticks.filter(F.col("price").isNotNull()).select("tick_id", "symbol", "ts", "received_at", "price")
+    s = ordinal(t, TICK_SERIES, ["received_at", "tick_id"], time_col="received_at", bucket="hour")
+    return ticks_mod.ten_tick_signals(s)

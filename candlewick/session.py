@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def build_session(master: str | None = None, app: str = "candlewick", shuffle_partitions: int | None = None,
@@ -43,3 +43,41 @@ def checkpoint_dir(spark: SparkSession) -> str:
         path = tempfile.mkdtemp(prefix="candlewick-ckpt-")
     spark.sparkContext.setCheckpointDir(path)
     return spark.sparkContext.getCheckpointDir() or path
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and continue from it.
+
+    Long chains of carried scans reuse their input twice per step; cutting the
+    lineage keeps plans small and makes a lost executor recompute only from
+    the last checkpoint.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers (once per context).
+
+    Jobs that run Python inside tasks (stateful stream handlers, batch model
+    scoring, grouped pandas functions) call this before planning.
+    """
+    import os
+    import zipfile
+
+    import candlewick
+
+    sc = spark.sparkContext
+    if getattr(sc, "_candlewick_shipped", False):
+        return
+    root = os.path.dirname(os.path.abspath(candlewick.__file__))
+    fd, path = tempfile.mkstemp(prefix="candlewick-", suffix=".zip")
+    os.close(fd)
+    with zipfile.ZipFile(path, "w") as z:
+        for dirpath, _, names in os.walk(root):
+            for name in names:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(dirpath, name)
+                    z.write(full, os.path.relpath(full, os.path.dirname(root)))
+    sc.addPyFile(path)
+    sc._candlewick_shipped = True
