@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from candlewick.operators import indicators as ind
 from candlewick.operators.bars import candle_series
+from candlewick.operators.stops import parabolic_sar as sar_levels
 from candlewick.sources.tables import read_table
 
 CANDLE_COLUMNS = ["candle_id", "symbol", "timeframe", "ts", "open_price", "high_price", "low_price",
@@ -118,6 +119,13 @@ def rate_of_change(spark, tables_dir):
     return _report(spark, tables_dir, ind.rate_of_change, ["roc"])
 
 
+def parabolic_sar(spark, tables_dir):
+    """Parabolic stop-and-reverse (step 0.02, maximum 0.2): stop, up and down levels, reversal flags."""
+    return _report(spark, tables_dir, sar_levels,
+                   ["psar", "psar_up", "psar_down", "psar_up_ind", "psar_down_ind"],
+                   {"psar_up_ind": "int", "psar_down_ind": "int"})
+
+
 def price_oscillator(spark, tables_dir):
     """Percentage price oscillator (12, 26) with 9-bar signal and histogram."""
     return _report(spark, tables_dir, ind.price_oscillator, ["ppo", "signal", "hist"])
