@@ -473,7 +473,8 @@ def rsi_simple(df: DataFrame, n: int = 14, keys: Sequence[str] = SERIES, name: s
         f = _frame(w, n)
         return d.withColumn("_G", F.avg("_gain").over(f)).withColumn("_D", F.avg("_loss").over(f))
 
-    d = halo(df, keys, build, back=n - 1)
+    # The frame's oldest change needs the close one row before the frame.
+    d = halo(df, keys, build, back=n)
     g, dd = F.col("_G"), F.col("_D")
     rsi = (
         F.when(F.col("idx") < n - 1, F.lit(None).cast("double"))

@@ -255,3 +255,219 @@ def rolling_volatility(spark, tables_dir):
 def ema_close(spark, tables_dir):
     """EMAs of the close with spans 10, 50 and 200."""
     return _report(spark, tables_dir, ind.ema_close, ["ema10", "ema50", "ema200"])
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL (DuckDB dialect) over the ``candles`` table that states what the jobs above return, one
+# whole-series window at a time.  Tests run them beside the jobs and compare.
+
+CANDLE_SERIES_CTE = """
+WITH kept AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY symbol, timeframe, ts ORDER BY candle_id) AS copy_no
+        FROM candles)
+    WHERE copy_no = 1),
+series AS (
+    SELECT symbol, timeframe, ts, candle_id, open_price, high_price, low_price, close_price, volume,
+           row_number() OVER (PARTITION BY symbol, timeframe ORDER BY ts) - 1 AS idx,
+           count(*) OVER (PARTITION BY symbol, timeframe) AS n
+    FROM kept)
+"""
+
+SIMPLE_RETURN_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, ts,
+       CASE WHEN lag(close_price) OVER w <> 0 THEN close_price / lag(close_price) OVER w - 1 END AS ret
+FROM series
+WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)
+"""
+
+RSI_SIMPLE_SQL = CANDLE_SERIES_CTE + """
+, moves AS (
+    SELECT *, coalesce(close_price - lag(close_price) OVER w, 0) AS d
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+means AS (
+    SELECT *, avg(greatest(d, 0)) OVER f AS g, avg(greatest(-d, 0)) OVER f AS dn
+    FROM moves WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx < 13 OR (g = 0 AND dn = 0) THEN NULL
+            WHEN dn = 0 THEN 100.0
+            ELSE 100 - 100 / (1 + g / dn) END AS rsi
+FROM means
+"""
+
+SMA_PAIR_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 11 THEN avg(close_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                                      ROWS BETWEEN 11 PRECEDING AND CURRENT ROW) END AS sma_fast,
+       CASE WHEN idx >= 25 THEN avg(close_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                                      ROWS BETWEEN 25 PRECEDING AND CURRENT ROW) END AS sma_slow
+FROM series
+"""
+
+DONCHIAN_CHANNEL_SQL = CANDLE_SERIES_CTE + """
+, bands AS (
+    SELECT *, min(low_price) OVER f AS lo, max(high_price) OVER f AS hi
+    FROM series WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 19 THEN lo END AS lband,
+       CASE WHEN idx >= 19 THEN hi END AS hband,
+       CASE WHEN idx >= 19 THEN (hi + lo) / 2 END AS mband,
+       CASE WHEN idx >= 19 THEN 100 * (hi - lo) / ((hi + lo) / 2) END AS width,
+       CASE WHEN idx >= 19 AND hi <> lo THEN (close_price - lo) / (hi - lo) END AS pband
+FROM bands
+"""
+
+WILLIAMS_R_SQL = CANDLE_SERIES_CTE + """
+, ranges AS (
+    SELECT *, max(high_price) OVER f AS hh, min(low_price) OVER f AS ll
+    FROM series WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 13 AND hh <> ll THEN -100 * (hh - close_price) / (hh - ll) END AS wr
+FROM ranges
+"""
+
+STOCHASTIC_SQL = CANDLE_SERIES_CTE + """
+, ranges AS (
+    SELECT *, max(high_price) OVER f AS hh, min(low_price) OVER f AS ll
+    FROM series WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+k AS (
+    SELECT *, CASE WHEN idx >= 13 AND hh <> ll THEN 100 * (close_price - ll) / (hh - ll) END AS k FROM ranges)
+SELECT symbol, timeframe, ts, k,
+       CASE WHEN count(k) OVER f = 3 THEN avg(k) OVER f END AS d
+FROM k WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
+
+RATE_OF_CHANGE_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 12 AND lag(close_price, 12) OVER w <> 0
+            THEN 100 * (close_price / lag(close_price, 12) OVER w - 1) END AS roc
+FROM series
+WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)
+"""
+
+AWESOME_OSCILLATOR_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 33 THEN
+            avg((high_price + low_price) / 2) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                                   ROWS BETWEEN 4 PRECEDING AND CURRENT ROW)
+          - avg((high_price + low_price) / 2) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                                   ROWS BETWEEN 33 PRECEDING AND CURRENT ROW) END AS ao
+FROM series
+"""
+
+DETRENDED_PRICE_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 19 THEN
+            lag(close_price, 11) OVER (PARTITION BY symbol, timeframe ORDER BY idx)
+          - avg(close_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                   ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) END AS dpo
+FROM series
+"""
+
+BOLLINGER_BANDS_SQL = CANDLE_SERIES_CTE + """
+, stats AS (
+    SELECT *, avg(close_price) OVER f AS m, stddev_pop(close_price) OVER f AS sd
+    FROM series WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)),
+bands AS (
+    SELECT *, m + 2 * sd AS hb, m - 2 * sd AS lb FROM stats WHERE idx >= 19)
+SELECT s.symbol, s.timeframe, s.ts,
+       b.m AS mavg, b.hb AS hband, b.lb AS lband, 100 * (b.hb - b.lb) / b.m AS width,
+       CASE WHEN b.hb <> b.lb THEN (b.close_price - b.lb) / (b.hb - b.lb) END AS pband,
+       CASE WHEN b.idx IS NULL THEN NULL WHEN b.close_price > b.hb THEN 1 ELSE 0 END AS hind,
+       CASE WHEN b.idx IS NULL THEN NULL WHEN b.close_price < b.lb THEN 1 ELSE 0 END AS lind
+FROM series s LEFT JOIN bands b USING (symbol, timeframe, idx)
+"""
+
+ROLLING_VWAP_SQL = CANDLE_SERIES_CTE + """
+, sums AS (
+    SELECT *, sum((high_price + low_price + close_price) / 3 * volume) OVER f AS pv, sum(volume) OVER f AS v
+    FROM series WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts, CASE WHEN idx >= 13 AND v <> 0 THEN pv / v END AS vwap
+FROM sums
+"""
+
+CHAIKIN_MONEY_FLOW_SQL = CANDLE_SERIES_CTE + """
+, flows AS (
+    SELECT *, CASE WHEN high_price = low_price THEN 0
+                   ELSE (2 * close_price - high_price - low_price) / (high_price - low_price) END * volume AS mfv
+    FROM series),
+sums AS (
+    SELECT *, sum(mfv) OVER f AS smfv, sum(volume) OVER f AS sv
+    FROM flows WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts, CASE WHEN idx >= 19 AND sv <> 0 THEN smfv / sv END AS cmf
+FROM sums
+"""
+
+ACCUMULATION_DISTRIBUTION_SQL = CANDLE_SERIES_CTE + """
+, flows AS (
+    SELECT *, CASE WHEN high_price = low_price THEN 0
+                   ELSE (2 * close_price - high_price - low_price) / (high_price - low_price) END * volume AS mfv
+    FROM series)
+SELECT symbol, timeframe, ts,
+       sum(mfv) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS UNBOUNDED PRECEDING) AS adl
+FROM flows
+"""
+
+ON_BALANCE_VOLUME_SQL = CANDLE_SERIES_CTE + """
+, signed AS (
+    SELECT *, CASE WHEN close_price < lag(close_price) OVER w THEN -volume ELSE volume END AS sv
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx))
+SELECT symbol, timeframe, ts,
+       sum(sv) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS UNBOUNDED PRECEDING) AS obv
+FROM signed
+"""
+
+VOLUME_PRICE_TREND_SQL = CANDLE_SERIES_CTE + """
+, parts AS (
+    SELECT *, CASE WHEN lag(close_price) OVER w IS NULL OR lag(close_price) OVER w = 0 THEN 0
+                   ELSE volume * (close_price / lag(close_price) OVER w - 1) END AS part
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx))
+SELECT symbol, timeframe, ts,
+       sum(part) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS UNBOUNDED PRECEDING) AS vpt
+FROM parts
+"""
+
+MONEY_FLOW_INDEX_SQL = CANDLE_SERIES_CTE + """
+, typical AS (
+    SELECT *, (high_price + low_price + close_price) / 3 AS tp FROM series),
+flows AS (
+    SELECT *, CASE WHEN tp > lag(tp) OVER w THEN tp * volume ELSE 0 END AS up_flow,
+              CASE WHEN tp < lag(tp) OVER w THEN tp * volume ELSE 0 END AS down_flow
+    FROM typical WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+sums AS (
+    SELECT *, sum(up_flow) OVER f AS up, sum(down_flow) OVER f AS down
+    FROM flows WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 14 AND NOT (up = 0 AND down = 0) THEN 100 * up / (up + down) END AS mfi
+FROM sums
+"""
+
+COMMODITY_CHANNEL_SQL = CANDLE_SERIES_CTE + """
+, typical AS (
+    SELECT *, (high_price + low_price + close_price) / 3 AS tp FROM series),
+means AS (
+    SELECT *, avg(tp) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                            ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS m
+    FROM typical),
+deviation AS (
+    SELECT a.symbol, a.timeframe, a.idx, avg(abs(b.tp - a.m)) AS mad
+    FROM means a JOIN typical b
+      ON a.symbol = b.symbol AND a.timeframe = b.timeframe AND b.idx BETWEEN a.idx - 19 AND a.idx
+    WHERE a.idx >= 19
+    GROUP BY a.symbol, a.timeframe, a.idx)
+SELECT m.symbol, m.timeframe, m.ts,
+       CASE WHEN d.mad <> 0 THEN (m.tp - m.m) / (0.015 * d.mad) END AS cci
+FROM means m LEFT JOIN deviation d USING (symbol, timeframe, idx)
+"""
+
+ROLLING_VOLATILITY_SQL = CANDLE_SERIES_CTE + """
+, parts AS (
+    SELECT *, CASE WHEN lag(close_price) OVER w <> 0 THEN close_price / lag(close_price) OVER w - 1 END AS ret,
+              close_price - open_price AS change
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx))
+SELECT symbol, timeframe, ts,
+       CASE WHEN count(ret) OVER f = 100 THEN stddev_samp(ret) OVER f ELSE 0 END AS vol_return,
+       CASE WHEN count(change) OVER f = 100 THEN stddev_samp(change) OVER f ELSE 0 END AS vol_change
+FROM parts
+WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)
+"""
