@@ -471,3 +471,155 @@ SELECT symbol, timeframe, ts,
 FROM parts
 WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)
 """
+
+VORTEX_SQL = CANDLE_SERIES_CTE + """
+, moves AS (
+    SELECT *, abs(high_price - lag(low_price) OVER w) AS vmp, abs(low_price - lag(high_price) OVER w) AS vmm,
+              greatest(high_price, lag(close_price) OVER w) - least(low_price, lag(close_price) OVER w) AS tr
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+sums AS (
+    SELECT *, sum(vmp) OVER f AS sp, sum(vmm) OVER f AS sm, sum(tr) OVER f AS st
+    FROM moves WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 14 AND st <> 0 THEN sp / st END AS vip,
+       CASE WHEN idx >= 14 AND st <> 0 THEN sm / st END AS vin,
+       CASE WHEN idx >= 14 AND st <> 0 THEN sp / st - sm / st END AS diff
+FROM sums
+"""
+
+ULTIMATE_OSCILLATOR_SQL = CANDLE_SERIES_CTE + """
+, moves AS (
+    SELECT *, close_price - least(low_price, lag(close_price) OVER w) AS bp,
+              greatest(high_price, lag(close_price) OVER w) - least(low_price, lag(close_price) OVER w) AS tr
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+sums AS (
+    SELECT *,
+           sum(bp) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS b7,
+           sum(tr) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS t7,
+           sum(bp) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS b14,
+           sum(tr) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS t14,
+           sum(bp) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS b28,
+           sum(tr) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 27 PRECEDING AND CURRENT ROW) AS t28
+    FROM moves)
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 28 AND t7 <> 0 AND t14 <> 0 AND t28 <> 0
+            THEN 100 * (4 * (b7 / t7) + 2 * (b14 / t14) + b28 / t28) / 7 END AS uo
+FROM sums
+"""
+
+EASE_OF_MOVEMENT_SQL = CANDLE_SERIES_CTE + """
+, moves AS (
+    SELECT *, CASE WHEN volume <> 0 THEN 1e8 * ((high_price - lag(high_price) OVER w) + (low_price - lag(low_price) OVER w))
+                                        * (high_price - low_price) / (2 * volume) END AS emv
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx))
+SELECT symbol, timeframe, ts, emv,
+       CASE WHEN count(emv) OVER f = 14 THEN avg(emv) OVER f END AS sma_emv
+FROM moves WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)
+"""
+
+KELTNER_CHANNEL_SQL = CANDLE_SERIES_CTE + """
+, typical AS (
+    SELECT *, (high_price + low_price + close_price) / 3 AS tp FROM series),
+bands AS (
+    SELECT *, avg(tp) OVER f AS mb, avg(tp + (high_price - low_price)) OVER f AS hb,
+              avg(tp - (high_price - low_price)) OVER f AS lb
+    FROM typical WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 9 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 9 THEN mb END AS mband,
+       CASE WHEN idx >= 9 THEN hb END AS hband,
+       CASE WHEN idx >= 9 THEN lb END AS lband,
+       CASE WHEN idx >= 9 THEN 100 * (hb - lb) / mb END AS width,
+       CASE WHEN idx >= 9 AND hb <> lb THEN (close_price - lb) / (hb - lb) END AS pband,
+       CASE WHEN idx >= 9 THEN CASE WHEN close_price > hb THEN 1 ELSE 0 END END AS hind,
+       CASE WHEN idx >= 9 THEN CASE WHEN close_price < lb THEN 1 ELSE 0 END END AS lind
+FROM bands
+"""
+
+ULCER_INDEX_SQL = CANDLE_SERIES_CTE + """
+, peaks AS (
+    SELECT *, CASE WHEN idx >= 13 THEN max(close_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                          ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) END AS m
+    FROM series),
+drawdowns AS (
+    SELECT *, 100 * (close_price - m) / m AS dd FROM peaks)
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 26 THEN sqrt(avg(dd * dd) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                                       ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)) END AS ui
+FROM drawdowns
+"""
+
+AROON_SQL = CANDLE_SERIES_CTE + """
+, frames AS (
+    SELECT a.symbol, a.timeframe, a.idx, b.idx AS j, b.high_price, b.low_price,
+           max(b.high_price) OVER (PARTITION BY a.symbol, a.timeframe, a.idx) AS hh,
+           min(b.low_price) OVER (PARTITION BY a.symbol, a.timeframe, a.idx) AS ll
+    FROM series a JOIN series b
+      ON a.symbol = b.symbol AND a.timeframe = b.timeframe AND b.idx BETWEEN a.idx - 25 AND a.idx
+    WHERE a.idx >= 25),
+extremes AS (
+    SELECT symbol, timeframe, idx,
+           min(CASE WHEN high_price = hh THEN j END) - (idx - 25) AS k_up,
+           min(CASE WHEN low_price = ll THEN j END) - (idx - 25) AS k_down
+    FROM frames GROUP BY symbol, timeframe, idx)
+SELECT s.symbol, s.timeframe, s.ts,
+       100.0 * e.k_up / 25 AS up, 100.0 * e.k_down / 25 AS down, 100.0 * e.k_up / 25 - 100.0 * e.k_down / 25 AS osc
+FROM series s LEFT JOIN extremes e USING (symbol, timeframe, idx)
+"""
+
+ICHIMOKU_SQL = CANDLE_SERIES_CTE + """
+, mids AS (
+    SELECT *,
+           CASE WHEN idx >= 8 THEN (max(high_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                      ROWS BETWEEN 8 PRECEDING AND CURRENT ROW)
+                                  + min(low_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                      ROWS BETWEEN 8 PRECEDING AND CURRENT ROW)) / 2 END AS conv,
+           CASE WHEN idx >= 25 THEN (max(high_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                      ROWS BETWEEN 25 PRECEDING AND CURRENT ROW)
+                                  + min(low_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                      ROWS BETWEEN 25 PRECEDING AND CURRENT ROW)) / 2 END AS base,
+           CASE WHEN idx >= 51 THEN (max(high_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                      ROWS BETWEEN 51 PRECEDING AND CURRENT ROW)
+                                  + min(low_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx
+                                      ROWS BETWEEN 51 PRECEDING AND CURRENT ROW)) / 2 END AS span_b
+    FROM series),
+spans AS (
+    SELECT *, (conv + base) / 2 AS span_a FROM mids)
+SELECT symbol, timeframe, ts, conv, base, span_a, span_b,
+       lag(span_a, 26) OVER w AS span_a_shifted, lag(span_b, 26) OVER w AS span_b_shifted
+FROM spans WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)
+"""
+
+KNOW_SURE_THING_SQL = CANDLE_SERIES_CTE + """
+, rocs AS (
+    SELECT *, 100 * (close_price / lag(close_price, 10) OVER w - 1) AS roc10,
+              100 * (close_price / lag(close_price, 15) OVER w - 1) AS roc15,
+              100 * (close_price / lag(close_price, 20) OVER w - 1) AS roc20,
+              100 * (close_price / lag(close_price, 30) OVER w - 1) AS roc30
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+smoothed AS (
+    SELECT *,
+           CASE WHEN count(roc10) OVER f10 = 10 THEN avg(roc10) OVER f10 END AS r1,
+           CASE WHEN count(roc15) OVER f10 = 10 THEN avg(roc15) OVER f10 END AS r2,
+           CASE WHEN count(roc20) OVER f10 = 10 THEN avg(roc20) OVER f10 END AS r3,
+           CASE WHEN count(roc30) OVER f15 = 15 THEN avg(roc30) OVER f15 END AS r4
+    FROM rocs
+    WINDOW f10 AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 9 PRECEDING AND CURRENT ROW),
+           f15 AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 14 PRECEDING AND CURRENT ROW)),
+total AS (
+    SELECT *, r1 + 2 * r2 + 3 * r3 + 4 * r4 AS kst FROM smoothed),
+signal AS (
+    SELECT *, CASE WHEN count(kst) OVER f9 = 9 THEN avg(kst) OVER f9 END AS sig
+    FROM total WINDOW f9 AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 8 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts, kst, sig, kst - sig AS diff
+FROM signal
+"""
+
+RETURN_FEATURES_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, ts,
+       CASE WHEN lag(close_price) OVER w <> 0 THEN 100 * (close_price / lag(close_price) OVER w - 1) END AS dr,
+       CASE WHEN lag(close_price) OVER w <> 0 THEN 100 * ln(close_price / lag(close_price) OVER w) END AS dlr,
+       CASE WHEN first_value(close_price) OVER w <> 0
+            THEN 100 * (close_price / first_value(close_price) OVER w - 1) END AS cr
+FROM series
+WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)
+"""
