@@ -13,7 +13,7 @@ from candlewick.operators import bars, labels
 from candlewick.operators import indicators as ind
 from candlewick.operators.bars import SERIES
 from candlewick.operators.series import halo
-from candlewick.plans.indicator_jobs import CANDLE_COLUMNS, load_series
+from candlewick.plans.indicator_jobs import CANDLE_AVERAGES_CTE, CANDLE_COLUMNS, CANDLE_SERIES_CTE, load_series
 from candlewick.sources.tables import read_table
 
 KEY_TS = ["symbol", "timeframe", "ts"]
@@ -30,7 +30,7 @@ def select_bars(spark: SparkSession, tables_dir: str, symbols: Sequence[str] = (
 def require_history(spark, tables_dir, min_rows: int = 200):
     """Every candle of series with at least ``min_rows`` distinct bar times."""
     candles = read_table(spark, tables_dir, "candles", ["candle_id", "symbol", "timeframe", "ts", "close_price"])
-    return bars.require_history(candles, min_rows)
+    return bars.require_history(candles, min_rows).select("candle_id", "symbol", "timeframe", "ts", "close_price")
 
 
 def latest_bars(spark, tables_dir, n: int = 60):
@@ -107,3 +107,116 @@ def class_weights(spark, tables_dir, fraction: float = 0.8):
     train = lab.filter(F.col("sample_idx") < F.floor(F.lit(fraction) * n_samples))
     out = labels.class_weights(train, SERIES)
     return out.select("symbol", "timeframe", F.col("label").cast("int"), "count", "weight")
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL (DuckDB dialect) over the ``candles`` table stating what the jobs above return; tests run
+# them beside the jobs and compare.
+
+BAR_TIMELINE_SUMMARY_SQL = """
+SELECT symbol, timeframe, count(*) AS rows, count(DISTINCT ts) AS bars, count(*) - count(DISTINCT ts) AS repeated,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM candles
+GROUP BY symbol, timeframe
+"""
+
+REQUIRE_HISTORY_SQL = """
+WITH lengths AS (
+    SELECT symbol, timeframe FROM candles GROUP BY symbol, timeframe HAVING count(DISTINCT ts) >= 200)
+SELECT c.candle_id, c.symbol, c.timeframe, c.ts, c.close_price
+FROM candles c
+WHERE EXISTS (SELECT 1 FROM lengths l WHERE l.symbol = c.symbol AND l.timeframe = c.timeframe)
+"""
+
+LATEST_BARS_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, idx - greatest(n - 60, 0) AS pos, ts, candle_id, close_price AS close
+FROM series
+WHERE idx >= n - 60
+"""
+
+FIRST_BARS_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, idx AS pos, ts, candle_id, close_price AS close
+FROM series
+WHERE idx < 5
+"""
+
+CHRONOLOGICAL_SPLIT_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, ts, idx, CASE WHEN idx < floor(0.8 * n) THEN 'train' ELSE 'validate' END AS split
+FROM series
+"""
+
+EMBARGO_SPLIT_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, ts, idx,
+       CASE WHEN idx < floor(0.8 * n) THEN 'train'
+            WHEN idx < floor(0.8 * n) + 5000 THEN 'embargo'
+            ELSE 'validate' END AS split
+FROM series
+"""
+
+NEXT_CLOSE_TARGET_SQL = CANDLE_SERIES_CTE + """
+SELECT symbol, timeframe, ts, close, target FROM (
+    SELECT symbol, timeframe, ts, idx, n, close_price AS close,
+           lead(close_price) OVER (PARTITION BY symbol, timeframe ORDER BY idx) AS target
+    FROM series)
+WHERE idx < n - 1
+"""
+
+TREND_ALIGNMENT_SQL = CANDLE_AVERAGES_CTE + """
+, moves AS (
+    SELECT *, coalesce(close_price - lag(close_price) OVER w, 0) AS d
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+means AS (
+    SELECT *, avg(greatest(d, 0)) OVER f AS g, avg(greatest(-d, 0)) OVER f AS dn
+    FROM moves WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+flags AS (
+    SELECT m.symbol, m.timeframe, m.ts, m.close_price AS close, a.ema10, a.ema50, a.ema200,
+           CASE WHEN m.idx < 13 OR (m.g = 0 AND m.dn = 0) THEN NULL
+                WHEN m.dn = 0 THEN 100.0
+                ELSE 100 - 100 / (1 + m.g / m.dn) END AS rsi
+    FROM means m JOIN averages a USING (symbol, timeframe, idx))
+SELECT symbol, timeframe, ts, close, ema10, ema50, ema200, rsi,
+       close > ema10 AND ema10 > ema50 AND ema50 > ema200 AND rsi > 50 AS aligned
+FROM flags
+WHERE rsi IS NOT NULL
+"""
+
+POLICY_FEATURES_SQL = CANDLE_AVERAGES_CTE + """
+, moves AS (
+    SELECT *, coalesce(close_price - lag(close_price) OVER w, 0) AS d
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+means AS (
+    SELECT *, avg(greatest(d, 0)) OVER f AS g, avg(greatest(-d, 0)) OVER f AS dn
+    FROM moves WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW))
+SELECT m.symbol, m.timeframe, m.ts, m.open_price AS open, m.high_price AS high, m.low_price AS low,
+       m.close_price AS close, m.volume, a.ema10, a.ema50, a.ema200, a.ema12 - a.ema26 AS macd,
+       a.ema12 - a.ema26 - a.macd_signal AS macd_hist,
+       CASE WHEN m.idx < 13 OR (m.g = 0 AND m.dn = 0) THEN NULL
+            WHEN m.dn = 0 THEN 100.0
+            ELSE 100 - 100 / (1 + m.g / m.dn) END AS rsi
+FROM means m JOIN averages a USING (symbol, timeframe, idx)
+"""
+
+TRIPLE_BARRIER_LABELS_SQL = CANDLE_SERIES_CTE + """
+, returns AS (
+    SELECT *, CASE WHEN lag(close_price) OVER w <> 0 THEN close_price / lag(close_price) OVER w - 1 END AS ret
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+vols AS (
+    SELECT *, CASE WHEN count(ret) OVER f = 100 THEN stddev_samp(ret) OVER f ELSE 0 END AS vol
+    FROM returns WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)),
+anchors AS (
+    SELECT *, close_price * (1 + CASE WHEN vol = 0 THEN 0.0001 ELSE vol END * CAST(2 AS DOUBLE)) AS upper,
+              close_price * (1 - CASE WHEN vol = 0 THEN 0.0001 ELSE vol END * CAST(2 AS DOUBLE)) AS lower
+    FROM vols WHERE idx >= 59 AND idx <= n - 32),
+hits AS (
+    SELECT a.symbol, a.timeframe, a.idx,
+           min(CASE WHEN f.close_price >= a.upper THEN f.idx END) AS up_at,
+           min(CASE WHEN f.close_price <= a.lower THEN f.idx END) AS down_at
+    FROM anchors a JOIN series f
+      ON f.symbol = a.symbol AND f.timeframe = a.timeframe AND f.idx BETWEEN a.idx + 1 AND a.idx + 30
+    GROUP BY a.symbol, a.timeframe, a.idx)
+SELECT a.symbol, a.timeframe, a.idx - 59 AS sample_idx, a.ts, a.upper, a.lower,
+       CAST(CASE WHEN h.up_at IS NOT NULL AND (h.down_at IS NULL OR h.up_at < h.down_at) THEN 1
+                 WHEN h.down_at IS NOT NULL THEN 2 ELSE 0 END AS INTEGER) AS label
+FROM anchors a JOIN hits h USING (symbol, timeframe, idx)
+"""
+

@@ -623,3 +623,63 @@ SELECT symbol, timeframe, ts,
 FROM series
 WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)
 """
+
+# Exponential averages stated as the recurrence itself: one recursive step per bar, all series at once.
+CANDLE_AVERAGES_CTE = CANDLE_SERIES_CTE.replace("WITH kept", "WITH RECURSIVE kept", 1) + """
+, averages(symbol, timeframe, idx, close_price, volume, ema10, ema50, ema200, ema12, ema26, macd_signal,
+           ppo_signal, fi, nvi) AS (
+    SELECT symbol, timeframe, idx, close_price, volume, close_price, close_price, close_price, close_price,
+           close_price, CAST(0 AS DOUBLE), CAST(0 AS DOUBLE), CAST(NULL AS DOUBLE), CAST(1000 AS DOUBLE)
+    FROM series WHERE idx = 0
+    UNION ALL
+    SELECT s.symbol, s.timeframe, s.idx, s.close_price, s.volume,
+           (2.0 / 11) * s.close_price + (1 - 2.0 / 11) * a.ema10,
+           (2.0 / 51) * s.close_price + (1 - 2.0 / 51) * a.ema50,
+           (2.0 / 201) * s.close_price + (1 - 2.0 / 201) * a.ema200,
+           (2.0 / 13) * s.close_price + (1 - 2.0 / 13) * a.ema12,
+           (2.0 / 27) * s.close_price + (1 - 2.0 / 27) * a.ema26,
+           (2.0 / 10) * (((2.0 / 13) * s.close_price + (1 - 2.0 / 13) * a.ema12)
+                         - ((2.0 / 27) * s.close_price + (1 - 2.0 / 27) * a.ema26))
+             + (1 - 2.0 / 10) * a.macd_signal,
+           (2.0 / 10) * (100 * (((2.0 / 13) * s.close_price + (1 - 2.0 / 13) * a.ema12)
+                                - ((2.0 / 27) * s.close_price + (1 - 2.0 / 27) * a.ema26))
+                         / ((2.0 / 27) * s.close_price + (1 - 2.0 / 27) * a.ema26))
+             + (1 - 2.0 / 10) * a.ppo_signal,
+           CASE WHEN a.idx = 0 THEN (s.close_price - a.close_price) * s.volume
+                ELSE (2.0 / 14) * ((s.close_price - a.close_price) * s.volume) + (1 - 2.0 / 14) * a.fi END,
+           CASE WHEN s.volume < a.volume THEN a.nvi * s.close_price / a.close_price ELSE a.nvi END
+    FROM averages a JOIN series s
+      ON s.symbol = a.symbol AND s.timeframe = a.timeframe AND s.idx = a.idx + 1)
+"""
+
+EMA_CLOSE_SQL = CANDLE_AVERAGES_CTE + """
+SELECT s.symbol, s.timeframe, s.ts, a.ema10, a.ema50, a.ema200
+FROM series s JOIN averages a USING (symbol, timeframe, idx)
+"""
+
+EMA_PAIR_SQL = CANDLE_AVERAGES_CTE + """
+SELECT s.symbol, s.timeframe, s.ts, a.ema12 AS ema_fast, a.ema26 AS ema_slow
+FROM series s JOIN averages a USING (symbol, timeframe, idx)
+"""
+
+MACD_SQL = CANDLE_AVERAGES_CTE + """
+SELECT s.symbol, s.timeframe, s.ts, a.ema12 - a.ema26 AS macd, a.macd_signal AS signal,
+       a.ema12 - a.ema26 - a.macd_signal AS diff
+FROM series s JOIN averages a USING (symbol, timeframe, idx)
+"""
+
+PRICE_OSCILLATOR_SQL = CANDLE_AVERAGES_CTE + """
+SELECT s.symbol, s.timeframe, s.ts, 100 * (a.ema12 - a.ema26) / a.ema26 AS ppo, a.ppo_signal AS signal,
+       100 * (a.ema12 - a.ema26) / a.ema26 - a.ppo_signal AS hist
+FROM series s JOIN averages a USING (symbol, timeframe, idx)
+"""
+
+FORCE_INDEX_SQL = CANDLE_AVERAGES_CTE + """
+SELECT s.symbol, s.timeframe, s.ts, a.fi
+FROM series s JOIN averages a USING (symbol, timeframe, idx)
+"""
+
+NEGATIVE_VOLUME_INDEX_SQL = CANDLE_AVERAGES_CTE + """
+SELECT s.symbol, s.timeframe, s.ts, a.nvi
+FROM series s JOIN averages a USING (symbol, timeframe, idx)
+"""

@@ -53,3 +53,94 @@ def arrival_signals(ticks):
     t = ticks.filter(F.col("price").isNotNull()).select("tick_id", "symbol", "ts", "received_at", "price")
     s = ordinal(t, TICK_SERIES, ["received_at", "tick_id"], time_col="received_at", bucket="hour")
     return ticks_mod.ten_tick_signals(s)
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL (DuckDB dialect) over the ``trade_ticks`` table stating what the jobs above return; tests
+# run them beside the jobs and compare.
+
+TICK_SERIES_CTE = """
+WITH ticks AS (
+    SELECT DISTINCT tick_id, symbol, ts, price, size FROM trade_ticks),
+series AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, tick_id) - 1 AS r,
+           count(*) OVER (PARTITION BY symbol) AS n
+    FROM ticks)
+"""
+
+FORWARD_FILL_TICKS_SQL = TICK_SERIES_CTE + """
+SELECT tick_id, symbol, ts,
+       coalesce(price, last_value(price IGNORE NULLS) OVER w) AS price,
+       coalesce(size, last_value(size IGNORE NULLS) OVER w) AS size
+FROM series
+WINDOW w AS (PARTITION BY symbol ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+FILL_TICK_GAPS_SQL = TICK_SERIES_CTE + """
+SELECT tick_id, symbol, ts,
+       coalesce(price, last_value(price IGNORE NULLS) OVER w, first_value(price IGNORE NULLS) OVER whole, 0)
+         AS price,
+       coalesce(size, last_value(size IGNORE NULLS) OVER w, first_value(size IGNORE NULLS) OVER whole, 0) AS size
+FROM series
+WINDOW w AS (PARTITION BY symbol ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+       whole AS (PARTITION BY symbol ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+# Prices are compared as the decimals they are written as (a double's text form), so a block whose
+# last price equals its mean is SELL however the doubles round.
+TICK_SIGNALS_BATCH_SQL = """
+WITH ticks AS (
+    SELECT DISTINCT tick_id, symbol, ts, price FROM trade_ticks WHERE price IS NOT NULL),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY symbol ORDER BY ts, tick_id) - 1 AS r FROM ticks),
+blocks AS (
+    SELECT symbol, r // 10 AS window_no, count(*) AS ticks_in_block,
+           arg_min(ts, r) AS first_ts, arg_max(ts, r) AS last_ts, arg_max(price, r) AS last_price,
+           sum(CAST(CAST(price AS VARCHAR) AS DECIMAL(38, 12))) AS price_sum
+    FROM numbered GROUP BY symbol, r // 10)
+SELECT symbol, window_no, first_ts, last_ts, last_price, CAST(price_sum / 10 AS DOUBLE) AS mean_price,
+       CASE WHEN CAST(CAST(last_price AS VARCHAR) AS DECIMAL(38, 12)) * 10 > price_sum THEN 'BUY' ELSE 'SELL' END
+         AS action
+FROM blocks
+WHERE ticks_in_block = 10
+"""
+
+BARRIER_LABEL_AUDIT_SQL = TICK_SERIES_CTE + """
+, filled AS (
+    SELECT symbol, r, n,
+           coalesce(price, last_value(price IGNORE NULLS) OVER w, first_value(price IGNORE NULLS) OVER whole, 0) AS p
+    FROM series
+    WINDOW w AS (PARTITION BY symbol ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW),
+           whole AS (PARTITION BY symbol ORDER BY r ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)),
+returns AS (
+    SELECT *, CASE WHEN lag(p) OVER w <> 0 THEN p / lag(p) OVER w - 1 END AS ret
+    FROM filled WINDOW w AS (PARTITION BY symbol ORDER BY r)),
+vols AS (
+    SELECT *, CASE WHEN count(ret) OVER f = 100 THEN stddev_samp(ret) OVER f ELSE 0 END AS vol
+    FROM returns WINDOW f AS (PARTITION BY symbol ORDER BY r ROWS BETWEEN 99 PRECEDING AND CURRENT ROW)),
+anchors AS (
+    SELECT *, p * (1 + CASE WHEN vol = 0 THEN 0.0001 ELSE vol END * CAST(2 AS DOUBLE)) AS upper,
+              p * (1 - CASE WHEN vol = 0 THEN 0.0001 ELSE vol END * CAST(2 AS DOUBLE)) AS lower
+    FROM vols WHERE r >= 59 AND r <= n - 32),
+hits AS (
+    SELECT a.symbol, a.r,
+           min(CASE WHEN f.p >= a.upper THEN f.r END) AS up_at,
+           min(CASE WHEN f.p <= a.lower THEN f.r END) AS down_at
+    FROM anchors a JOIN filled f ON f.symbol = a.symbol AND f.r BETWEEN a.r + 1 AND a.r + 30
+    GROUP BY a.symbol, a.r),
+labels AS (
+    SELECT symbol, CASE WHEN up_at IS NOT NULL AND (down_at IS NULL OR up_at < down_at) THEN 1
+                        WHEN down_at IS NOT NULL THEN 2 ELSE 0 END AS label
+    FROM hits),
+counts AS (
+    SELECT s.symbol, count(l.label) AS samples, count_if(l.label = 0) AS timeout, count_if(l.label = 1) AS profit,
+           count_if(l.label = 2) AS stop_loss
+    FROM (SELECT DISTINCT symbol FROM series) s LEFT JOIN labels l USING (symbol)
+    GROUP BY s.symbol)
+SELECT symbol, samples, timeout, profit, stop_loss,
+       CASE WHEN samples > 0 THEN 100.0 * timeout / samples END AS timeout_pct,
+       CASE WHEN samples > 0 THEN 100.0 * profit / samples END AS profit_pct,
+       CASE WHEN samples > 0 THEN 100.0 * stop_loss / samples END AS stop_loss_pct,
+       coalesce(samples > 0 AND 100.0 * timeout / samples > 60, false) AS imbalanced
+FROM counts
+"""
