@@ -43,3 +43,81 @@ def forecast_error_report(spark, tables_dir):
 def regression_loss(spark, tables_dir, batch_size: int = 2048):
     """Plain and batch-mean squared error of each model against the next bar's price."""
     return fc.regression_loss(_forecasts(spark, tables_dir), batch_size)
+
+
+# ---------------------------------------------------------------- SQL statements of the same results
+# Plain SQL (DuckDB dialect) over the ``forecasts`` table stating what the jobs above return; tests run
+# them beside the jobs and compare.  Band tests compare the prices as the decimals they are written as.
+
+DIRECTION_SIGNAL_SQL = """
+SELECT forecast_id, model, symbol, ts, predicted_price - current_price AS move,
+       CASE WHEN predicted_price IS NULL THEN NULL
+            WHEN predicted_price - current_price > 0 THEN 'BUY' ELSE 'SELL' END AS signal
+FROM forecasts
+"""
+
+THRESHOLD_SIGNAL_SQL = """
+WITH exact AS (
+    SELECT *, CAST(CAST(predicted_price AS VARCHAR) AS DECIMAL(38, 10)) AS p,
+              CAST(CAST(current_price AS VARCHAR) AS DECIMAL(38, 10)) AS c
+    FROM forecasts)
+SELECT forecast_id, model, symbol, ts, (predicted_price - current_price) / current_price * 100 AS expected_pct,
+       CASE WHEN predicted_price IS NULL THEN NULL
+            WHEN p > c * 1.005 THEN 'BUY'
+            WHEN p < c * 0.995 THEN 'SELL'
+            ELSE 'HOLD' END AS signal
+FROM exact
+"""
+
+LATEST_FORECAST_SIGNALS_SQL = """
+WITH newest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY model ORDER BY ts DESC, scored_at DESC, forecast_id DESC) AS rn
+        FROM forecasts)
+    WHERE rn = 1)
+SELECT model, symbol, ts, current_price, predicted_price,
+       CASE WHEN predicted_price IS NULL THEN NULL
+            WHEN CAST(CAST(predicted_price AS VARCHAR) AS DECIMAL(38, 10))
+                 > CAST(CAST(current_price AS VARCHAR) AS DECIMAL(38, 10)) * 1.005 THEN 'BUY'
+            WHEN CAST(CAST(predicted_price AS VARCHAR) AS DECIMAL(38, 10))
+                 < CAST(CAST(current_price AS VARCHAR) AS DECIMAL(38, 10)) * 0.995 THEN 'SELL'
+            ELSE 'HOLD' END AS signal
+FROM newest
+"""
+
+SCORED_FORECASTS_CTE = """
+WITH kept AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY model, ts ORDER BY scored_at DESC, forecast_id DESC) AS rn
+        FROM forecasts)
+    WHERE rn = 1),
+paired AS (
+    SELECT *, lead(current_price) OVER (PARTITION BY model ORDER BY ts) AS actual FROM kept),
+used AS (
+    SELECT *, row_number() OVER (PARTITION BY model ORDER BY ts) - 1 AS k
+    FROM paired WHERE predicted_price IS NOT NULL AND actual IS NOT NULL),
+models AS (
+    SELECT DISTINCT model FROM forecasts)
+"""
+
+FORECAST_ERROR_REPORT_SQL = SCORED_FORECASTS_CTE + """
+SELECT m.model, count(u.model) AS n,
+       avg((u.predicted_price - u.actual) * (u.predicted_price - u.actual)) AS mse,
+       avg(abs(u.predicted_price - u.actual)) AS mae,
+       avg(CASE WHEN (u.predicted_price - u.current_price > 0) = (u.actual - u.current_price > 0) THEN 1.0
+                ELSE 0.0 END) AS hit_rate
+FROM models m LEFT JOIN used u USING (model)
+GROUP BY m.model
+"""
+
+REGRESSION_LOSS_SQL = SCORED_FORECASTS_CTE + """
+, batches AS (
+    SELECT model, k // 2048 AS batch, avg((predicted_price - actual) * (predicted_price - actual)) AS batch_mse
+    FROM used GROUP BY model, k // 2048),
+totals AS (
+    SELECT model, count(*) AS n, avg((predicted_price - actual) * (predicted_price - actual)) AS mse
+    FROM used GROUP BY model)
+SELECT m.model, coalesce(t.n, 0) AS n, t.mse, (SELECT avg(b.batch_mse) FROM batches b WHERE b.model = m.model)
+       AS batched_mse
+FROM models m LEFT JOIN totals t USING (model)
+"""
