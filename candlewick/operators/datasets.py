@@ -17,6 +17,7 @@ from candlewick.operators import indicators as ind
 from candlewick.operators import labels as lab
 from candlewick.operators import scaling
 from candlewick.operators.bars import SERIES
+from candlewick.operators.frames import finite_or_zero
 from candlewick.operators.series import halo, ordinal
 from candlewick.session import cut_lineage
 
@@ -222,8 +223,6 @@ def all_indicator_columns(series: DataFrame, keys: Sequence[str] = SERIES) -> Da
         name = fn.__name__
         d = fn(d, keys=keys)
         for c in cols:
-            v = F.col(c).cast("double")
-            clean = F.when(v.isNull() | F.isnan(v) | (F.abs(v) == float("inf")), F.lit(0.0)).otherwise(v)
-            d = d.withColumn(f"ta_{name}_{c}", clean)
+            d = d.withColumn(f"ta_{name}_{c}", finite_or_zero(F.col(c).cast("double")))
         d = d.select(*base, *[c for c in d.columns if c.startswith("ta_")])
     return d

@@ -104,3 +104,63 @@ def export_samples(samples: DataFrame, path: str) -> None:
     out = samples.withColumn("x", F.col("x").cast("array<array<float>>"))
     partition = ["split"] if "split" in samples.columns else []
     write_table(out, path, partition_by=partition)
+
+
+def file_headers(spark: SparkSession, glob: str) -> DataFrame:
+    """The first line of every file under ``glob``: ``file_path, header`` (one small row per file)."""
+    text = spark.read.text(glob).select(
+        F.col("_metadata.file_path").alias("file_path"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_order"),
+        "value",
+    )
+    first_block = text.filter(F.col("_start") == 0)
+    return first_block.groupBy("file_path").agg(F.min_by("value", "_order").alias("header"))
+
+
+def append_csv_folder(spark: SparkSession, glob: str, table: str) -> DataFrame:
+    """Append every headed CSV under ``glob`` to the Parquet table at ``table``.
+
+    Files are grouped by their header line and each group is read with its
+    own header and inferred types, so columns are matched by name even when
+    files order or choose them differently; a column a file lacks is null.
+    A rerun appends the same rows again, as a plain append does.  Returns the
+    appended rows.
+    """
+    groups: dict[str, list[str]] = {}
+    for row in file_headers(spark, glob).collect():
+        groups.setdefault(row["header"], []).append(row["file_path"])
+    if not groups:
+        raise FileNotFoundError(f"no files under {glob}")
+    parts = [spark.read.option("header", True).option("inferSchema", True).csv(sorted(paths))
+             for _, paths in sorted(groups.items())]
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    rows.write.mode("append").parquet(table)
+    return rows
+
+
+CANDLE_TABLE_SCHEMA = ("candle_id bigint, symbol string, ts timestamp_ntz, timeframe string, open_price double, "
+                       "high_price double, low_price double, close_price double, volume double")
+TICK_TABLE_SCHEMA = ("tick_id bigint, symbol string, ts timestamp_ntz, received_at timestamp_ntz, price double, "
+                     "size double, side string")
+TRADE_TABLE_SCHEMA = ("log_id bigint, trade_id string, symbol string, ts timestamp_ntz, action string, "
+                      "price double, size double, confidence_score double, regime string")
+
+
+def ensure_tables(spark: SparkSession, location: str) -> dict[str, str]:
+    """Create the empty ``candles``, ``trade_ticks`` and ``trade_log`` Parquet tables under ``location``
+    if they are absent; existing tables are left as they are.  Returns each table's path.
+
+    Column rules (not-null, length, uniqueness) are checked by the constraint
+    reports rather than enforced on write.
+    """
+    paths = {}
+    for name, schema in (("candles", CANDLE_TABLE_SCHEMA), ("trade_ticks", TICK_TABLE_SCHEMA),
+                         ("trade_log", TRADE_TABLE_SCHEMA)):
+        path = f"{location.rstrip('/')}/{name}.parquet"
+        if not table_exists(spark, path):
+            spark.createDataFrame([], schema).write.parquet(path)
+        paths[name] = path
+    return paths
