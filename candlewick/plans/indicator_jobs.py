@@ -683,3 +683,101 @@ NEGATIVE_VOLUME_INDEX_SQL = CANDLE_AVERAGES_CTE + """
 SELECT s.symbol, s.timeframe, s.ts, a.nvi
 FROM series s JOIN averages a USING (symbol, timeframe, idx)
 """
+
+# Wilder and chained exponential averages, also stated as the recurrence, one recursive step per bar.
+SMOOTHED_AVERAGES_CTE = CANDLE_SERIES_CTE.replace("WITH kept", "WITH RECURSIVE kept", 1) + """
+, bars AS (
+    SELECT *, close_price - lag(close_price) OVER w AS m,
+           CASE WHEN idx = 0 THEN high_price - low_price
+                ELSE greatest(high_price, lag(close_price) OVER w) - least(low_price, lag(close_price) OVER w) END
+             AS tr
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+seeded AS (
+    SELECT *, avg(tr) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+             AS tr_seed
+    FROM bars),
+smooth(symbol, timeframe, idx, gain, loss, atr, e1, e2, e3, m25, m13, a25, a13, v12, v26, pvo_signal, r1, r2) AS (
+    SELECT symbol, timeframe, idx, CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+           CASE WHEN idx = 9 THEN tr_seed END,
+           close_price, close_price, close_price,
+           CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE), CAST(NULL AS DOUBLE),
+           volume, volume, CASE WHEN volume <> 0 THEN CAST(0 AS DOUBLE) END,
+           high_price - low_price, high_price - low_price
+    FROM seeded WHERE idx = 0
+    UNION ALL
+    SELECT s.symbol, s.timeframe, s.idx,
+           CASE WHEN s.idx = 1 THEN greatest(s.m, 0) ELSE (1.0 / 14) * greatest(s.m, 0) + (1 - 1.0 / 14) * p.gain END,
+           CASE WHEN s.idx = 1 THEN greatest(-s.m, 0) ELSE (1.0 / 14) * greatest(-s.m, 0) + (1 - 1.0 / 14) * p.loss END,
+           CASE WHEN s.idx = 9 THEN s.tr_seed WHEN s.idx > 9 THEN (p.atr * 9 + s.tr) / 10 END,
+           (2.0 / 16) * s.close_price + (1 - 2.0 / 16) * p.e1,
+           (2.0 / 16) * ((2.0 / 16) * s.close_price + (1 - 2.0 / 16) * p.e1) + (1 - 2.0 / 16) * p.e2,
+           (2.0 / 16) * ((2.0 / 16) * ((2.0 / 16) * s.close_price + (1 - 2.0 / 16) * p.e1) + (1 - 2.0 / 16) * p.e2)
+             + (1 - 2.0 / 16) * p.e3,
+           CASE WHEN s.idx = 1 THEN s.m ELSE (2.0 / 26) * s.m + (1 - 2.0 / 26) * p.m25 END,
+           CASE WHEN s.idx = 1 THEN s.m
+                ELSE (2.0 / 14) * ((2.0 / 26) * s.m + (1 - 2.0 / 26) * p.m25) + (1 - 2.0 / 14) * p.m13 END,
+           CASE WHEN s.idx = 1 THEN abs(s.m) ELSE (2.0 / 26) * abs(s.m) + (1 - 2.0 / 26) * p.a25 END,
+           CASE WHEN s.idx = 1 THEN abs(s.m)
+                ELSE (2.0 / 14) * ((2.0 / 26) * abs(s.m) + (1 - 2.0 / 26) * p.a25) + (1 - 2.0 / 14) * p.a13 END,
+           (2.0 / 13) * s.volume + (1 - 2.0 / 13) * p.v12,
+           (2.0 / 27) * s.volume + (1 - 2.0 / 27) * p.v26,
+           (2.0 / 10) * (100 * (((2.0 / 13) * s.volume + (1 - 2.0 / 13) * p.v12)
+                                - ((2.0 / 27) * s.volume + (1 - 2.0 / 27) * p.v26))
+                         / ((2.0 / 27) * s.volume + (1 - 2.0 / 27) * p.v26))
+             + (1 - 2.0 / 10) * p.pvo_signal,
+           (2.0 / 10) * (s.high_price - s.low_price) + (1 - 2.0 / 10) * p.r1,
+           (2.0 / 10) * ((2.0 / 10) * (s.high_price - s.low_price) + (1 - 2.0 / 10) * p.r1) + (1 - 2.0 / 10) * p.r2
+    FROM smooth p JOIN seeded s
+      ON s.symbol = p.symbol AND s.timeframe = p.timeframe AND s.idx = p.idx + 1),
+smoothed AS (
+    SELECT s.*, b.ts FROM smooth s JOIN series b USING (symbol, timeframe, idx))
+"""
+
+RSI_WILDER_SQL = SMOOTHED_AVERAGES_CTE + """
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 14 AND gain + loss <> 0 THEN 100 * gain / (gain + loss) END AS rsi
+FROM smoothed
+"""
+
+AVERAGE_TRUE_RANGE_SQL = SMOOTHED_AVERAGES_CTE + """
+SELECT symbol, timeframe, ts, atr FROM smoothed
+"""
+
+TRIX_SQL = SMOOTHED_AVERAGES_CTE + """
+SELECT symbol, timeframe, ts,
+       100 * (e3 / lag(e3) OVER (PARTITION BY symbol, timeframe ORDER BY idx) - 1) AS trix
+FROM smoothed
+"""
+
+TRUE_STRENGTH_SQL = SMOOTHED_AVERAGES_CTE + """
+SELECT symbol, timeframe, ts, CASE WHEN idx >= 1 AND a13 <> 0 THEN 100 * m13 / a13 END AS tsi
+FROM smoothed
+"""
+
+VOLUME_OSCILLATOR_SQL = SMOOTHED_AVERAGES_CTE + """
+SELECT symbol, timeframe, ts, CASE WHEN v26 <> 0 THEN 100 * (v12 - v26) / v26 END AS pvo,
+       pvo_signal AS signal, CASE WHEN v26 <> 0 THEN 100 * (v12 - v26) / v26 END - pvo_signal AS hist
+FROM smoothed
+"""
+
+MASS_INDEX_SQL = SMOOTHED_AVERAGES_CTE + """
+SELECT symbol, timeframe, ts,
+       CASE WHEN idx >= 24 AND count_if(r2 = 0) OVER f = 0 THEN sum(r1 / CASE WHEN r2 <> 0 THEN r2 END) OVER f END
+         AS mass
+FROM smoothed
+WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 24 PRECEDING AND CURRENT ROW)
+"""
+
+STOCHASTIC_RSI_SQL = SMOOTHED_AVERAGES_CTE + """
+, rsi AS (
+    SELECT *, CASE WHEN idx >= 14 AND gain + loss <> 0 THEN 100 * gain / (gain + loss) END AS rsi FROM smoothed),
+ranged AS (
+    SELECT *, CASE WHEN count(rsi) OVER f = 14 AND max(rsi) OVER f <> min(rsi) OVER f
+                   THEN (rsi - min(rsi) OVER f) / (max(rsi) OVER f - min(rsi) OVER f) END AS srsi
+    FROM rsi WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+k AS (
+    SELECT *, CASE WHEN count(srsi) OVER f = 3 THEN avg(srsi) OVER f END AS k
+    FROM ranged WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT symbol, timeframe, ts, srsi, k, CASE WHEN count(k) OVER f = 3 THEN avg(k) OVER f END AS d
+FROM k WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+"""
