@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.operators.series import ordinal, running
+from candlewick.session import cut_lineage
 
 SERIES = ("symbol", "timeframe")
 TICK_SERIES = ("symbol",)
@@ -34,14 +35,20 @@ def candle_series(candles: DataFrame) -> DataFrame:
     return ordinal(c, SERIES, ["ts", "candle_id"], dedup_on="ts")
 
 
-def tick_series(ticks: DataFrame, drop_null_price: bool = False) -> DataFrame:
+def tick_series(ticks: DataFrame, drop_null_price: bool = False, bucket: str = "minute") -> DataFrame:
     """One row per ``tick_id`` (delivered copies are identical), numbered per
-    symbol in trade-time order ``(ts, tick_id)``."""
-    t = ticks.select("tick_id", "symbol", "ts", "price", "size")
-    t = t.dropDuplicates(["tick_id"])
+    symbol in trade-time order ``(ts, tick_id)``.
+
+    Copies are removed with a plain distinct (a hash aggregate with map-side
+    combining), and rows are ranked inside per-minute buckets, so a hot
+    symbol's ticks spread over many small window partitions.  The numbered
+    series is checkpointed once: the fills, carries and label frames that
+    follow read it several times.
+    """
+    t = ticks.select("tick_id", "symbol", "ts", "price", "size").distinct()
     if drop_null_price:
         t = t.filter(F.col("price").isNotNull())
-    return ordinal(t, TICK_SERIES, ["ts", "tick_id"], bucket="hour")
+    return cut_lineage(ordinal(t, TICK_SERIES, ["ts", "tick_id"], bucket=bucket))
 
 
 def fill_gaps(df: DataFrame, keys: Sequence[str], cols: Sequence[str]) -> DataFrame:
