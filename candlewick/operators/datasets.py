@@ -19,6 +19,7 @@ from candlewick.operators import scaling
 from candlewick.operators.bars import SERIES
 from candlewick.operators.frames import finite_or_zero
 from candlewick.operators.series import halo, ordinal
+from candlewick.operators.stops import parabolic_sar
 from candlewick.session import cut_lineage
 
 BAR_FEATURES = ("close", "open", "high", "low", "volume")
@@ -195,7 +196,10 @@ def indicator_dataset(series: DataFrame, length: int = 14, steps: int = 2, fract
 
 
 def all_indicator_columns(series: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
-    """The whole indicator set as ``ta_*`` columns, non-finite and missing values as 0."""
+    """The whole indicator set as ``ta_*`` columns, non-finite and missing values as 0.
+
+    Includes the parabolic stop-and-reverse levels and reversal flags.
+    """
     steps = [
         (ind.accumulation_distribution, ["adl"]), (ind.on_balance_volume, ["obv"]),
         (ind.chaikin_money_flow, ["cmf"]), (ind.force_index, ["fi"]),
@@ -225,4 +229,9 @@ def all_indicator_columns(series: DataFrame, keys: Sequence[str] = SERIES) -> Da
         for c in cols:
             d = d.withColumn(f"ta_{name}_{c}", finite_or_zero(F.col(c).cast("double")))
         d = d.select(*base, *[c for c in d.columns if c.startswith("ta_")])
-    return d
+    # The stop-and-reverse runs its own passes over row blocks; its levels and flags join back by position.
+    sar = parabolic_sar(series, keys=keys).select(
+        *keys, "idx",
+        *[finite_or_zero(F.col(c).cast("double")).alias(f"ta_parabolic_sar_{c}")
+          for c in ("psar_up", "psar_down", "psar_up_ind", "psar_down_ind")])
+    return d.join(sar, [*keys, "idx"], "left")

@@ -1,3 +1,4 @@
+import math
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -49,3 +50,35 @@ def test_close_dataset_windows(spark):
     row = samples.filter("sample_idx = 0").first()
     assert [v[0] for v in row.x][:5] == pytest.approx([0, 0.25, 0.5, 0.75, 1.0])
     assert row.y == pytest.approx(0.0)
+
+
+def test_all_indicator_columns_are_finite_and_include_the_stop(spark):
+    import random
+
+    from candlewick.operators.bars import candle_series
+    from candlewick.operators.datasets import all_indicator_columns
+    from candlewick.operators.stops import parabolic_sar
+    from tests.conftest import candles_frame
+
+    rnd = random.Random(5)
+    rows, price = [], 50.0
+    for i in range(120):
+        o = price
+        price = max(1.0, price + rnd.gauss(0, 1.0))
+        # A flat bar with zero volume every 17th row: divisions by zero must come out as 0.
+        flat = i % 17 == 0
+        rows.append(("AAA", "1h", i, price if not flat else o, o, max(o, price) + 0.3, min(o, price) - 0.3,
+                     0.0 if flat else 10.0 + i))
+    series = candle_series(candles_frame(spark, rows))
+    got = all_indicator_columns(series).orderBy("idx").collect()
+    assert len(got) == 120
+    ta = [c for c in got[0].asDict() if c.startswith("ta_")]
+    assert {"ta_parabolic_sar_psar_up", "ta_parabolic_sar_psar_down", "ta_parabolic_sar_psar_up_ind",
+            "ta_parabolic_sar_psar_down_ind"} <= set(ta)
+    for r in got:
+        for c in ta:
+            assert r[c] is not None and math.isfinite(r[c]), (c, r["idx"])
+    sar = {r["idx"]: r for r in parabolic_sar(series).collect()}
+    for r in got:
+        want = sar[r["idx"]]["psar_up"]
+        assert r["ta_parabolic_sar_psar_up"] == (want if want is not None else 0.0)
