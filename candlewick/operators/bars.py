@@ -32,7 +32,7 @@ def candle_series(candles: DataFrame) -> DataFrame:
         F.col("close_price").alias("close"),
         "volume",
     )
-    return ordinal(c, SERIES, ["ts", "candle_id"], dedup_on="ts")
+    return cut_lineage(ordinal(c, SERIES, ["ts", "candle_id"], dedup_on="ts"))
 
 
 def tick_series(ticks: DataFrame, drop_null_price: bool = False, bucket: str = "minute") -> DataFrame:

@@ -20,6 +20,12 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.bars import SERIES
 from candlewick.operators.series import affine, ema_terms, halo, running, span_alpha
+from candlewick.session import cut_lineage
+
+# Materialise a recurrence's output before another recurrence reads it: each
+# recurrence reads its input twice (block summaries and the rows), so chained
+# ones would otherwise recompute everything upstream once per level and branch.
+settle = cut_lineage
 
 
 def _frame(w: Window, n: int) -> Window:
@@ -143,7 +149,7 @@ def ema_pair(df: DataFrame, fast: int = 12, slow: int = 26, keys: Sequence[str]
 def macd(df: DataFrame, fast: int = 12, slow: int = 26, sign: int = 9, keys: Sequence[str] = SERIES) -> DataFrame:
     """MACD line, its signal EMA and their difference."""
     d = ema(df, {"_ef": (F.col("close"), span_alpha(fast)), "_es": (F.col("close"), span_alpha(slow))}, keys)
-    d = d.withColumn("macd", F.col("_ef") - F.col("_es")).drop("_ef", "_es")
+    d = settle(d.withColumn("macd", F.col("_ef") - F.col("_es")).drop("_ef", "_es"))
     d = ema(d, {"signal": (F.col("macd"), span_alpha(sign))}, keys)
     return d.withColumn("diff", F.col("macd") - F.col("signal"))
 
@@ -153,7 +159,7 @@ def price_oscillator(df: DataFrame, fast: int = 12, slow: int = 26, sign: int =
     """Percentage oscillator of two EMAs of ``source``, its signal EMA and histogram."""
     x = F.col(source)
     d = ema(df, {"_ef": (x, span_alpha(fast)), "_es": (x, span_alpha(slow))}, keys)
-    d = d.withColumn(name, 100 * F.try_divide(F.col("_ef") - F.col("_es"), F.col("_es"))).drop("_ef", "_es")
+    d = settle(d.withColumn(name, 100 * F.try_divide(F.col("_ef") - F.col("_es"), F.col("_es"))).drop("_ef", "_es"))
     d = _ema_after_first_valid(d, "signal", name, span_alpha(sign), keys)
     return d.withColumn("hist", F.col(name) - F.col("signal"))
 
@@ -166,8 +172,8 @@ def volume_oscillator(df: DataFrame, fast: int = 12, slow: int = 26, sign: int =
 def trix(df: DataFrame, span: int = 15, keys: Sequence[str] = SERIES) -> DataFrame:
     """Percent change of a triple EMA of the close."""
     a = span_alpha(span)
-    d = ema(df, {"_e1": (F.col("close"), a)}, keys)
-    d = ema(d, {"_e2": (F.col("_e1"), a)}, keys)
+    d = settle(ema(df, {"_e1": (F.col("close"), a)}, keys))
+    d = settle(ema(d, {"_e2": (F.col("_e1"), a)}, keys))
     d = ema(d, {"_e3": (F.col("_e2"), a)}, keys)
 
     def build(x, w):
@@ -180,7 +186,7 @@ def mass_index(df: DataFrame, span: int = 9, n: int = 25, keys: Sequence[str] =
     """Sum over ``n`` rows of EMA(range) / EMA(EMA(range))."""
     a = span_alpha(span)
     d = df.withColumn("_r", F.col("high") - F.col("low"))
-    d = ema(d, {"_e1": (F.col("_r"), a)}, keys)
+    d = settle(ema(d, {"_e1": (F.col("_r"), a)}, keys))
     d = ema(d, {"_e2": (F.col("_e1"), a)}, keys)
 
     def build(x, w):
@@ -369,7 +375,7 @@ def schaff_trend_cycle(df: DataFrame, fast: int = 23, slow: int = 50, cycle: int
                        smooth1: int = 3, smooth2: int = 3, keys: Sequence[str] = SERIES) -> DataFrame:
     """MACD line through a ``cycle``-row stochastic and EMA, twice."""
     d = ema(df, {"_ef": (F.col("close"), span_alpha(fast)), "_es": (F.col("close"), span_alpha(slow))}, keys)
-    d = d.withColumn("_macd", F.col("_ef") - F.col("_es"))
+    d = settle(d.withColumn("_macd", F.col("_ef") - F.col("_es")))
 
     def stoch(src, out):
         def build(x, w):
@@ -381,7 +387,7 @@ def schaff_trend_cycle(df: DataFrame, fast: int = 23, slow: int = 50, cycle: int
         return build
 
     d = halo(d, keys, stoch("_macd", "_k1"), back=cycle - 1)
-    d = _ema_after_first_valid(d, "_d1", "_k1", span_alpha(smooth1), keys)
+    d = settle(_ema_after_first_valid(d, "_d1", "_k1", span_alpha(smooth1), keys))
     d = halo(d, keys, stoch("_d1", "_k2"), back=cycle - 1)
     d = _ema_after_first_valid(d, "stc", "_k2", span_alpha(smooth2), keys)
     return d.drop("_ef", "_es", "_macd", "_k1", "_d1", "_k2")
@@ -410,7 +416,7 @@ def adx(df: DataFrame, n: int = 14, keys: Sequence[str] = SERIES) -> DataFrame:
         g = F.when(F.col("idx") == n, F.col(f"{c}_seed")).when(F.col("idx") > n, F.col(c)).otherwise(F.lit(0.0))
         lg = F.when(F.col("idx") > n, F.lit(math.log(decay))).otherwise(F.lit(0.0))
         terms[f"{c}_s"] = (g, lg, -math.log(decay))
-    d = affine(d, keys, terms)
+    d = settle(affine(d, keys, terms))
     ok = F.col("idx") >= n
     d = d.withColumn("pdi", F.when(ok, 100 * F.try_divide(F.col("_pdm_s"), F.col("_tr_s")))).withColumn(
         "ndi", F.when(ok, 100 * F.try_divide(F.col("_ndm_s"), F.col("_tr_s")))
@@ -516,7 +522,8 @@ def true_strength(df: DataFrame, slow: int = 25, fast: int = 13, keys: Sequence[
     m = F.col("close") - F.col("prev_close")
     d = d.withColumn("_m", m).withColumn("_am", F.abs(m))
     at1 = {"_s1": F.col("idx") == 1, "_a1": F.col("idx") == 1}
-    d = ema(d, {"_s1": (F.col("_m"), span_alpha(slow)), "_a1": (F.col("_am"), span_alpha(slow))}, keys, start=at1)
+    d = settle(ema(d, {"_s1": (F.col("_m"), span_alpha(slow)), "_a1": (F.col("_am"), span_alpha(slow))}, keys,
+                   start=at1))
     at1 = {"_s2": F.col("idx") == 1, "_a2": F.col("idx") == 1}
     d = ema(d, {"_s2": (F.col("_s1"), span_alpha(fast)), "_a2": (F.col("_a1"), span_alpha(fast))}, keys, start=at1)
     d = d.withColumn("tsi", 100 * F.try_divide(F.col("_s2"), F.col("_a2")))

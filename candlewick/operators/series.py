@@ -14,14 +14,15 @@ helpers here keep every window bounded:
   few edge rows that bounded frames reach into the neighbouring block, so that
   ``lag``/``lead`` and sliding frames run per ``(series, block)``.
 * :func:`running` computes exact running sums, maxima and last-non-null values
-  per block and adds the carry from earlier blocks (a scan over one summary row
-  per block).
+  per block and adds the carry from earlier blocks (a two-level scan over one
+  summary row per block, so even a series with billions of rows never puts
+  its block summaries into one task).
 * :func:`affine` evaluates linear recurrences ``y[t] = g[t] + d[t] * y[t-1]``
   (exponential and Wilder averages, KAMA) the same way, without any UDF.
 
 Block sizes come from the session configuration so a deployment can tune them
 (``candlewick.series.haloRows``, ``candlewick.series.carryRows``,
-``candlewick.series.bucket``); results never depend on them.
+``candlewick.series.carryFanout``, ``candlewick.series.bucket``); results never depend on them.
 """
 
 from __future__ import annotations
@@ -34,10 +35,12 @@ from pyspark.sql import functions as F
 
 HALO_ROWS_KEY = "candlewick.series.haloRows"
 CARRY_ROWS_KEY = "candlewick.series.carryRows"
+CARRY_FANOUT_KEY = "candlewick.series.carryFanout"
 BUCKET_KEY = "candlewick.series.bucket"
 
 DEFAULT_HALO_ROWS = 4096
 DEFAULT_CARRY_ROWS = 512
+DEFAULT_CARRY_FANOUT = 1024
 DEFAULT_BUCKET = "day"
 
 # Relative weight below which earlier blocks no longer change a double result.
@@ -160,22 +163,55 @@ def running(
         "min": lambda c: F.min(c),
         "last": lambda c: F.max_by(c, F.when(c.isNotNull(), F.col("idx"))),
     }
-    prior = Window.partitionBy(*keys).orderBy("_cblk").rowsBetween(_UNB, -1)
     scan = {
-        "sum": lambda c: F.sum(c).over(prior),
-        "prod": lambda c: F.product(c).over(prior),
-        "max": lambda c: F.max(c).over(prior),
-        "min": lambda c: F.min(c).over(prior),
-        "last": lambda c: F.last(c, ignorenulls=True).over(prior),
+        "sum": lambda c, w: F.sum(c).over(w),
+        "prod": lambda c, w: F.product(c).over(w),
+        "max": lambda c, w: F.max(c).over(w),
+        "min": lambda c, w: F.min(c).over(w),
+        "last": lambda c, w: F.last(c, ignorenulls=True).over(w),
     }
+    # Earlier-block carries are a two-level scan: over super-blocks of ``fanout``
+    # blocks per series, then over the blocks inside each super-block, so no
+    # window partition holds more than about n / (rows * fanout) summary rows.
+    fanout = _conf(df, CARRY_FANOUT_KEY, DEFAULT_CARRY_FANOUT)
     summary = d.groupBy(*keys, "_cblk").agg(
         *[block[k](F.col(f"_v_{o}")).alias(f"_b_{o}") for o, (k, _) in specs.items()]
+    ).withColumn("_sblk", F.expr(f"_cblk div {fanout}"))
+    regroup = {
+        "sum": lambda c: F.sum(c),
+        "prod": lambda c: F.product(c),
+        "max": lambda c: F.max(c),
+        "min": lambda c: F.min(c),
+        "last": lambda c: F.max_by(c, F.when(c.isNotNull(), F.col("_cblk"))),
+    }
+    upper = summary.groupBy(*keys, "_sblk").agg(
+        *[regroup[k](F.col(f"_b_{o}")).alias(f"_s_{o}") for o, (k, _) in specs.items()]
     )
-    summary = summary.select(
-        *keys,
-        "_cblk",
-        *[scan[k](F.col(f"_b_{o}")).alias(f"_c_{o}") for o, (k, _) in specs.items()],
+    before_super = Window.partitionBy(*keys).orderBy("_sblk").rowsBetween(_UNB, -1)
+    upper = upper.select(
+        *keys, "_sblk", *[scan[k](F.col(f"_s_{o}"), before_super).alias(f"_u_{o}") for o, (k, _) in specs.items()]
     )
+    before_block = Window.partitionBy(*keys, "_sblk").orderBy("_cblk").rowsBetween(_UNB, -1)
+    summary = summary.select(
+        *keys, "_cblk", "_sblk",
+        *[scan[k](F.col(f"_b_{o}"), before_block).alias(f"_w_{o}") for o, (k, _) in specs.items()],
+    ).join(upper, [*keys, "_sblk"], "left")
+    carries = []
+    for o, (k, _) in specs.items():
+        inside, outside = F.col(f"_w_{o}"), F.col(f"_u_{o}")
+        either = inside.isNotNull() | outside.isNotNull()
+        if k == "sum":
+            c = F.when(either, F.coalesce(inside, F.lit(0.0)) + F.coalesce(outside, F.lit(0.0)))
+        elif k == "prod":
+            c = F.when(either, F.coalesce(inside, F.lit(1.0)) * F.coalesce(outside, F.lit(1.0)))
+        elif k == "max":
+            c = F.greatest(inside, outside)
+        elif k == "min":
+            c = F.least(inside, outside)
+        else:
+            c = F.coalesce(inside, outside)
+        carries.append(c.alias(f"_c_{o}"))
+    summary = summary.select(*keys, "_cblk", *carries)
     for out, (kind, _) in specs.items():
         d = d.withColumn(f"_l_{out}", local[kind](F.col(f"_v_{out}")))
     d = d.join(summary, [*keys, "_cblk"])
@@ -243,17 +279,22 @@ def affine(
             for o in specs
         ]
     )
-    cols = []
-    for out, (_, _, min_decay) in specs.items():
-        k = lags_needed(min_decay, size)
-        prior = Window.partitionBy(*keys).orderBy("_cblk").rowsBetween(-k, -1)
-        carried = F.aggregate(
-            F.collect_list(f"_e_{out}").over(prior),
-            F.lit(0.0),
-            lambda acc, e: e["z"] + F.exp(e["l"]) * acc,
-        )
-        cols.append(carried.alias(f"_c_{out}"))
-    summary = summary.select(*keys, "_cblk", *cols)
+    lags = {out: lags_needed(min_decay, size) for out, (_, _, min_decay) in specs.items()}
+
+    def carry(x, w):
+        # Fold the few earlier block ends whose weight is still visible, oldest first.
+        for out, k in lags.items():
+            x = x.withColumn(f"_c_{out}", F.aggregate(
+                F.collect_list(f"_e_{out}").over(w.rowsBetween(-k, -1)),
+                F.lit(0.0),
+                lambda acc, e: e["z"] + F.exp(e["l"]) * acc,
+            ))
+        return x
+
+    # The block summaries are themselves a series (one row per block), cut into
+    # bounded partitions the same way as the rows.
+    summary = halo(summary.withColumn("idx", F.col("_cblk")), keys, carry, back=max(lags.values()))
+    summary = summary.select(*keys, "_cblk", *[f"_c_{o}" for o in specs])
     d = d.join(summary, [*keys, "_cblk"])
     for out in specs:
         d = d.withColumn(out, F.col(f"_z_{out}") + F.exp(f"_L_{out}") * F.col(f"_c_{out}"))

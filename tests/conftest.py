@@ -24,6 +24,7 @@ def spark():
     # Small blocks so every series spans several blocks and the carries are exercised.
     s.conf.set("candlewick.series.haloRows", "64")
     s.conf.set("candlewick.series.carryRows", "32")
+    s.conf.set("candlewick.series.carryFanout", "3")
     yield s
     s.stop()
 

@@ -35,12 +35,18 @@ def test_ordinal_matches_row_number_across_buckets(spark):
 def test_running_and_affine_match_sequential(spark):
     rows = _walk(400, 2)
     s = candle_series(candles_frame(spark, rows))
+    gappy = F.when(F.col("idx") % 37 < 30, F.col("close"))
     d = running(s, ["symbol"], {"cs": ("sum", F.col("close")), "cm": ("max", F.col("close")),
-                                "cp": ("prod", F.lit(1.0) + F.col("close") / 1e4)})
+                                "cp": ("prod", F.lit(1.0) + F.col("close") / 1e4),
+                                "cn": ("min", F.col("close")), "cl": ("last", gappy)})
     a = 2 / 11
     d = affine(d, ["symbol"], {"e": ema_terms(F.col("close"), a, F.col("idx") == 0)})
-    pdf = d.select("symbol", "idx", "close", "cs", "cm", "cp", "e").toPandas().sort_values(["symbol", "idx"])
+    pdf = d.select("symbol", "idx", "close", "cs", "cm", "cp", "cn", "cl", "e").toPandas()
+    pdf = pdf.sort_values(["symbol", "idx"])
     for _, g in pdf.groupby("symbol"):
+        assert np.allclose(g.cn, g.close.cummin())
+        last = g.close.where(g.idx % 37 < 30).ffill()
+        assert np.allclose(g.cl, last)
         assert np.allclose(g.cs, g.close.cumsum(), rtol=1e-12)
         assert np.allclose(g.cm, g.close.cummax())
         assert np.allclose(g.cp, (1 + g.close / 1e4).cumprod(), rtol=1e-12)
