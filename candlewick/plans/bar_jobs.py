@@ -196,7 +196,7 @@ SELECT m.symbol, m.timeframe, m.ts, m.open_price AS open, m.high_price AS high,
 FROM means m JOIN averages a USING (symbol, timeframe, idx)
 """
 
-TRIPLE_BARRIER_LABELS_SQL = CANDLE_SERIES_CTE + """
+BARRIER_LABELS_CTE = CANDLE_SERIES_CTE + """
 , returns AS (
     SELECT *, CASE WHEN lag(close_price) OVER w <> 0 THEN close_price / lag(close_price) OVER w - 1 END AS ret
     FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
@@ -214,9 +214,35 @@ hits AS (
     FROM anchors a JOIN series f
       ON f.symbol = a.symbol AND f.timeframe = a.timeframe AND f.idx BETWEEN a.idx + 1 AND a.idx + 30
     GROUP BY a.symbol, a.timeframe, a.idx)
+"""
+
+TRIPLE_BARRIER_LABELS_SQL = BARRIER_LABELS_CTE + """
 SELECT a.symbol, a.timeframe, a.idx - 59 AS sample_idx, a.ts, a.upper, a.lower,
        CAST(CASE WHEN h.up_at IS NOT NULL AND (h.down_at IS NULL OR h.up_at < h.down_at) THEN 1
                  WHEN h.down_at IS NOT NULL THEN 2 ELSE 0 END AS INTEGER) AS label
 FROM anchors a JOIN hits h USING (symbol, timeframe, idx)
 """
 
+CLASS_WEIGHTS_SQL = BARRIER_LABELS_CTE + """
+, labelled AS (
+    SELECT a.symbol, a.timeframe, a.idx - 59 AS sample_idx, a.n,
+           CASE WHEN h.up_at IS NOT NULL AND (h.down_at IS NULL OR h.up_at < h.down_at) THEN 1
+                WHEN h.down_at IS NOT NULL THEN 2 ELSE 0 END AS label
+    FROM anchors a JOIN hits h USING (symbol, timeframe, idx)),
+train AS (
+    SELECT * FROM labelled WHERE sample_idx < floor(0.8 * greatest(n - 90, 0))),
+counts AS (
+    SELECT symbol, timeframe, label, count(*) AS count FROM train GROUP BY symbol, timeframe, label)
+SELECT symbol, timeframe, CAST(label AS INTEGER) AS label, count,
+       sum(count) OVER s / (count(*) OVER s * count) AS weight
+FROM counts
+WINDOW s AS (PARTITION BY symbol, timeframe)
+"""
+
+SELECT_BARS_SQL = """
+SELECT candle_id, symbol, timeframe, ts, open_price, high_price, low_price, close_price, volume
+FROM candles
+WHERE symbol IN ('ORX-USD', 'VLT-USD', 'BPRZ-USD') AND timeframe = '1h'
+  AND ts >= TIMESTAMP '2023-11-28 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00'
+"""
+

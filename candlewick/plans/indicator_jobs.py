@@ -781,3 +781,37 @@ k AS (
 SELECT symbol, timeframe, ts, srsi, k, CASE WHEN count(k) OVER f = 3 THEN avg(k) OVER f END AS d
 FROM k WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
 """
+
+ADX_SQL = CANDLE_SERIES_CTE.replace("WITH kept", "WITH RECURSIVE kept", 1) + """
+, moves AS (
+    SELECT *, high_price - lag(high_price) OVER w AS up, lag(low_price) OVER w - low_price AS dn,
+           greatest(high_price, lag(close_price) OVER w) - least(low_price, lag(close_price) OVER w) AS tr
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+directed AS (
+    SELECT *, CASE WHEN up > dn AND up > 0 THEN up ELSE 0 END AS pdm,
+              CASE WHEN dn > up AND dn > 0 THEN dn ELSE 0 END AS ndm
+    FROM moves WHERE idx >= 1),
+seeds AS (
+    SELECT *, sum(pdm) OVER f AS pdm_seed, sum(ndm) OVER f AS ndm_seed, sum(tr) OVER f AS tr_seed
+    FROM directed WINDOW f AS (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)),
+wilder(symbol, timeframe, idx, sp, sn, st) AS (
+    SELECT symbol, timeframe, idx, pdm_seed, ndm_seed, tr_seed FROM seeds WHERE idx = 14
+    UNION ALL
+    SELECT s.symbol, s.timeframe, s.idx, w.sp - w.sp / 14 + s.pdm, w.sn - w.sn / 14 + s.ndm, w.st - w.st / 14 + s.tr
+    FROM wilder w JOIN seeds s ON s.symbol = w.symbol AND s.timeframe = w.timeframe AND s.idx = w.idx + 1),
+indicators AS (
+    SELECT *, 100 * sp / st AS pdi, 100 * sn / st AS ndi FROM wilder),
+dx AS (
+    SELECT *, CASE WHEN pdi + ndi = 0 THEN 0 ELSE 100 * abs(pdi - ndi) / (pdi + ndi) END AS dx,
+           avg(CASE WHEN pdi + ndi = 0 THEN 0 ELSE 100 * abs(pdi - ndi) / (pdi + ndi) END)
+             OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS dx_seed
+    FROM indicators),
+average(symbol, timeframe, idx, adx) AS (
+    SELECT symbol, timeframe, idx, dx_seed FROM dx WHERE idx = 27
+    UNION ALL
+    SELECT d.symbol, d.timeframe, d.idx, (a.adx * 13 + d.dx) / 14
+    FROM average a JOIN dx d ON d.symbol = a.symbol AND d.timeframe = a.timeframe AND d.idx = a.idx + 1)
+SELECT s.symbol, s.timeframe, s.ts, i.pdi, i.ndi, a.adx
+FROM series s LEFT JOIN indicators i USING (symbol, timeframe, idx) LEFT JOIN average a USING (symbol, timeframe, idx)
+"""
+
