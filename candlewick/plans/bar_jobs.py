@@ -99,6 +99,19 @@ def barrier_sweep(spark, tables_dir, last_n: int = 500_000):
                       "timeout_share", "profit_share", "stop_loss_share")
 
 
+def label_distribution(spark, tables_dir, length: int = 60, horizon: int = 30, pt: float = 2.0, sl: float = 2.0):
+    """Per candle series, counts and shares of timeout, profit and stop-loss labels.
+
+    A series is flagged imbalanced when more than 60 percent of its samples
+    time out, which says the barriers are too wide for its volatility.
+    """
+    s = load_series(spark, tables_dir)
+    rows = labels.barrier_rows(s, SERIES, length=length, horizon=horizon, pt=pt, sl=sl)
+    return labels.label_distribution(rows, SERIES).select(
+        "symbol", "timeframe", "samples", "timeout", "profit", "stop_loss", "timeout_pct", "profit_pct",
+        "stop_loss_pct", "imbalanced")
+
+
 def class_weights(spark, tables_dir, fraction: float = 0.8):
     """Balanced label weights over each series' training samples."""
     s = load_series(spark, tables_dir)
@@ -246,3 +259,22 @@ WHERE symbol IN ('ORX-USD', 'VLT-USD', 'BPRZ-USD') AND timeframe = '1h'
   AND ts >= TIMESTAMP '2023-11-28 00:00:00' AND ts < TIMESTAMP '2025-01-01 00:00:00'
 """
 
+LABEL_DISTRIBUTION_SQL = BARRIER_LABELS_CTE + """
+, labelled AS (
+    SELECT a.symbol, a.timeframe,
+           CASE WHEN h.up_at IS NOT NULL AND (h.down_at IS NULL OR h.up_at < h.down_at) THEN 1
+                WHEN h.down_at IS NOT NULL THEN 2 ELSE 0 END AS label
+    FROM anchors a JOIN hits h USING (symbol, timeframe, idx)),
+counts AS (
+    SELECT s.symbol, s.timeframe, count(l.label) AS samples, count_if(l.label = 0) AS timeout,
+           count_if(l.label = 1) AS profit, count_if(l.label = 2) AS stop_loss
+    FROM (SELECT DISTINCT symbol, timeframe FROM series) s LEFT JOIN labelled l USING (symbol, timeframe)
+    GROUP BY s.symbol, s.timeframe)
+SELECT symbol, timeframe, samples, timeout, profit, stop_loss,
+       CASE WHEN samples > 0 THEN 100.0 * timeout / samples END AS timeout_pct,
+       CASE WHEN samples > 0 THEN 100.0 * profit / samples END AS profit_pct,
+       CASE WHEN samples > 0 THEN 100.0 * stop_loss / samples END AS stop_loss_pct,
+       coalesce(samples > 0 AND 100.0 * timeout / samples > 60, false) AS imbalanced
+FROM counts
+"""
+
