@@ -219,19 +219,27 @@ def all_indicator_columns(series: DataFrame, keys: Sequence[str] = SERIES) -> Da
         (ind.price_oscillator, ["ppo", "signal", "hist"]), (ind.volume_oscillator, ["pvo", "signal", "hist"]),
         (ind.kama, ["kama"]), (ind.return_features, ["dr", "dlr", "cr"]),
     ]
+    # Indicators run in small groups on the narrow series, each group's columns are
+    # checkpointed, and the groups join back by position: planning forty chained
+    # steps over an ever wider frame costs the driver more than the data costs the cluster.
     base = series.columns
-    d = series
-    for k, (fn, cols) in enumerate(steps):
-        if k and k % 4 == 0:
-            d = cut_lineage(d)
-        name = fn.__name__
-        d = fn(d, keys=keys)
-        for c in cols:
-            d = d.withColumn(f"ta_{name}_{c}", finite_or_zero(F.col(c).cast("double")))
-        d = d.select(*base, *[c for c in d.columns if c.startswith("ta_")])
-    # The stop-and-reverse runs its own passes over row blocks; its levels and flags join back by position.
-    sar = parabolic_sar(series, keys=keys).select(
-        *keys, "idx",
+    key_idx = [*keys, "idx"]
+    groups = []
+    for start in range(0, len(steps), 4):
+        part = series
+        for fn, cols in steps[start:start + 4]:
+            name = fn.__name__
+            part = fn(part, keys=keys)
+            for c in cols:
+                part = part.withColumn(f"ta_{name}_{c}", finite_or_zero(F.col(c).cast("double")))
+            part = part.select(*base, *[c for c in part.columns if c.startswith("ta_")])
+        groups.append(cut_lineage(part.select(*key_idx, *[c for c in part.columns if c.startswith("ta_")])))
+    # The stop-and-reverse runs its own passes over row blocks.
+    groups.append(parabolic_sar(series, keys=keys).select(
+        *key_idx,
         *[finite_or_zero(F.col(c).cast("double")).alias(f"ta_parabolic_sar_{c}")
-          for c in ("psar_up", "psar_down", "psar_up_ind", "psar_down_ind")])
-    return d.join(sar, [*keys, "idx"], "left")
+          for c in ("psar_up", "psar_down", "psar_up_ind", "psar_down_ind")]))
+    out = series
+    for g in groups:
+        out = out.join(g, key_idx, "left")
+    return out
