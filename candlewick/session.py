@@ -35,14 +35,20 @@ def build_session(master: str | None = None, app: str = "candlewick", shuffle_pa
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder named by ``spark.checkpoint.dir``.
 
-    Only when the setting is absent (a local test session) is a fresh temporary
-    folder created; either way it becomes the context's checkpoint directory.
+    The context's checkpoint folder is set once: Spark makes a fresh
+    subfolder under the folder it is given, so setting it again on every call
+    would nest the folders deeper with each checkpoint.  Only when the setting
+    is absent (a local test session) is a fresh temporary folder created.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current
+    path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = tempfile.mkdtemp(prefix="candlewick-ckpt-")
-    spark.sparkContext.setCheckpointDir(path)
-    return spark.sparkContext.getCheckpointDir() or path
+    sc.setCheckpointDir(path)
+    return sc.getCheckpointDir() or path
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
