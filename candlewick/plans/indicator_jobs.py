@@ -815,3 +815,24 @@ SELECT s.symbol, s.timeframe, s.ts, i.pdi, i.ndi, a.adx
 FROM series s LEFT JOIN indicators i USING (symbol, timeframe, idx) LEFT JOIN average a USING (symbol, timeframe, idx)
 """
 
+
+KAMA_SQL = CANDLE_SERIES_CTE.replace("WITH kept", "WITH RECURSIVE kept", 1) + """
+, moves AS (
+    SELECT *, abs(close_price - lag(close_price, 10) OVER w) AS direction,
+           abs(close_price - lag(close_price) OVER w) AS step
+    FROM series WINDOW w AS (PARTITION BY symbol, timeframe ORDER BY idx)),
+ratios AS (
+    SELECT *, sum(step) OVER (PARTITION BY symbol, timeframe ORDER BY idx ROWS BETWEEN 9 PRECEDING AND CURRENT ROW)
+             AS noise
+    FROM moves),
+factors AS (
+    SELECT *, pow(CASE WHEN noise = 0 THEN 0 ELSE direction / noise END * (2.0 / 3 - 2.0 / 31) + 2.0 / 31, 2) AS sc
+    FROM ratios),
+adaptive(symbol, timeframe, idx, kama) AS (
+    SELECT symbol, timeframe, idx, close_price FROM factors WHERE idx = 9
+    UNION ALL
+    SELECT f.symbol, f.timeframe, f.idx, a.kama + f.sc * (f.close_price - a.kama)
+    FROM adaptive a JOIN factors f ON f.symbol = a.symbol AND f.timeframe = a.timeframe AND f.idx = a.idx + 1)
+SELECT s.symbol, s.timeframe, s.ts, a.kama
+FROM series s LEFT JOIN adaptive a USING (symbol, timeframe, idx)
+"""
