@@ -17,6 +17,7 @@ import heapq
 from array import array
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 import regex
@@ -28,7 +29,7 @@ from candlewick.session import ship_package
 #: How the rank files' texts are split into words before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Words whose ids a worker keeps between slices; beyond it starts afresh.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 300_000
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:
@@ -36,57 +37,82 @@ def read_ranks(content: bytes) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, content.splitlines()) if token}
 
 
-def replay_merges(words: Iterable[bytes], ranks: dict[bytes, int]) -> list[array]:
-    """The ids of each word, with all merges applied in rank order across the words."""
-    words = list(words)
-    token: list[bytes | None] = []
+def merge_table(ranks: dict[bytes, int]) -> dict[int, int]:
+    """The rank of every pair of tokens that merges into one, keyed by both ids in 32 bits each."""
+    table = {}
+    for token, rank in ranks.items():
+        for k in range(1, len(token)):
+            left, right = ranks.get(token[:k]), ranks.get(token[k:])
+            if left is not None and right is not None:
+                table[left << 32 | right] = rank
+    return table
+
+
+def replay_merges(words: Iterable[bytes], byte_ids: list[int], merges: dict[int, int]) -> list[array]:
+    """The ids of each word, with all merges applied in rank order across the words.
+
+    ``byte_ids`` holds the id of each single byte, ``merges`` comes from ``merge_table``.
+    """
+    token: list[int] = []  # -1 where a token was merged into the one before it
     after: list[int] = []
     before: list[int] = []
-    starts = []
-    for word in words:
-        starts.append(len(token))
-        for k in range(len(word)):
-            at = len(token)
-            token.append(word[k:k + 1])
-            before.append(at - 1 if k else -1)
-            after.append(at + 1 if k + 1 < len(word) else -1)
+    starts, rank_of = [], merges.get
     places: dict[int, list[int]] = defaultdict(list)  # rank of a pair -> positions of its left token
-    for at, right in enumerate(after):
-        if right >= 0 and (rank := ranks.get(token[at] + token[right])) is not None:
-            places[rank].append(at)
+    for word in words:
+        at = len(token)
+        starts.append(at)
+        if word:
+            ids = [byte_ids[b] for b in word]
+            token += ids
+            before += range(at - 1, at + len(ids) - 1)
+            after += range(at + 1, at + len(ids) + 1)
+            before[at] = after[-1] = -1
+            for left, right in zip(ids, ids[1:]):
+                if (rank := rank_of(left << 32 | right)) is not None:
+                    places[rank].append(at)
+                at += 1
     pending = list(places)
     heapq.heapify(pending)
     while pending:
-        rank = pending[0]
-        here = places[rank]
-        if not here:
-            heapq.heappop(pending)
-            del places[rank]
-            continue
-        at = heapq.heappop(here)
-        right = after[at]
-        if token[at] is None or right < 0 or ranks.get(token[at] + token[right]) != rank:
-            continue  # a neighbour was merged meanwhile
-        token[at] += token[right]
-        token[right] = None
-        after[at] = after[right]
-        if after[at] >= 0:
-            before[after[at]] = at
-        for left in (before[at], at):
-            if left >= 0 and after[left] >= 0 and (new := ranks.get(token[left] + token[after[left]])) is not None:
+        rank = heapq.heappop(pending)
+        here = sorted(places.pop(rank))
+        for k, at in enumerate(here):
+            right = after[at]
+            if right < 0 or token[at] < 0 or rank_of(token[at] << 32 | token[right]) != rank:
+                continue  # a neighbour was merged meanwhile
+            token[at], token[right] = rank, -1
+            after[at] = beyond = after[right]
+            lowest = rank
+            if beyond >= 0:
+                before[beyond] = at
+                if (new := rank_of(rank << 32 | token[beyond])) is not None:
+                    if new not in places:
+                        heapq.heappush(pending, new)
+                    places[new].append(at)
+                    lowest = min(lowest, new)
+            left = before[at]
+            if left >= 0 and (new := rank_of(token[left] << 32 | rank)) is not None:
                 if new not in places:
                     heapq.heappush(pending, new)
-                heapq.heappush(places[new], left)
+                places[new].append(left)
+                lowest = min(lowest, new)
+            if lowest < rank and k + 1 < len(here):  # the new pair comes first
+                places[rank] = here[k + 1:]
+                heapq.heappush(pending, rank)
+                break
     out = []
-    for start, word in zip(starts, words):
-        ids, at = array("I"), start if word else -1
-        while at >= 0:
-            ids.append(ranks[token[at]])
-            at = after[at]
-        out.append(ids)
+    for start, end in zip(starts, [*starts[1:], len(token)]):
+        out.append(array("I", [t for t in token[start:end] if t >= 0]))
     return out
 
 
+@lru_cache(1)
+def _vocabulary(content: bytes) -> tuple[list[int], dict[int, int], dict[str, bytes]]:
+    """Byte ids, merges and the words encoded so far, which a worker keeps from task to task."""
+    ranks = read_ranks(content)
+    return [ranks[bytes([b])] for b in range(256)], merge_table(ranks), {}
+
+
 def encode_documents(docs: DataFrame, ranks: bytes | None = None, id_col: str = "doc_id",
                      text_col: str = "text") -> DataFrame:
     """``doc_id, token_ids`` for every row of ``docs``, repeated rows included.
@@ -99,15 +125,17 @@ def encode_documents(docs: DataFrame, ranks: bytes | None = None, id_col: str =
     held = spark.sparkContext.broadcast(ranks or tokenizer_file("byte_bpe_50k.tiktoken"))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_token, find = read_ranks(held.value), regex.compile(SPLIT_PATTERN).findall
-        known: dict[str, bytes] = {}
+        byte_ids, merges, known = _vocabulary(held.value)
+        find = regex.compile(SPLIT_PATTERN).findall
         for part in text_slices(batches):
             split = [find(text) for text in part.column("text").to_pylist()]
             fresh = set().union(*split).difference(known)
             if len(known) + len(fresh) > KEPT_WORDS:
-                known, fresh = {}, set().union(*split)
+                known.clear()
+                fresh = set().union(*split)
             fresh = list(fresh)
-            known.update(zip(fresh, map(array.tobytes, replay_merges(map(str.encode, fresh), by_token))))
+            encoded = replay_merges(map(str.encode, fresh), byte_ids, merges)
+            known.update(zip(fresh, map(array.tobytes, encoded)))
             ids = [b"".join(map(known.__getitem__, words)) for words in split]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 

@@ -9,12 +9,15 @@ helping.  A task packs at most ``ITEMS_PER_TASK`` items at a time.
 
 from __future__ import annotations
 
+import json
 import re
 from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
@@ -34,12 +37,61 @@ _KEPT_CONTROLS = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile(r"[ \t-\r]+")
 
 
+def _byte_letters() -> list[str]:
+    """The character that stands for each byte in a byte-level vocabulary: itself if printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = iter(range(256, 512))
+    return [chr(b if b in printable else next(rest)) for b in range(256)]
+
+
+class WordIds:
+    """Token ids of white-space separated words, by a lower-casing byte-level tokenizer.
+
+    A worker keeps the words it has encoded from task to task.  Words of Latin letters
+    need no normalising but lower case, so they go straight to the tokenizer's model, which
+    is several times faster than its whole chain; all others take the chain.
+    """
+
+    def __init__(self, content: bytes):
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(content.decode())
+        self.tokenizer.encode_special_tokens = True
+        self.model = self.tokenizer.model
+        self.split = regex.compile(json.loads(content)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        self.letters = dict(enumerate(_byte_letters()))
+        self.known: dict[str, bytes] = {}
+
+    def latin(self, word: str) -> bytes:
+        ids = array("I")
+        for part in [word.lower()] if word.isalpha() else self.split(word.lower()):
+            if not part.isascii():
+                part = part.encode().decode("latin-1").translate(self.letters)
+            ids.extend([token.id for token in self.model.tokenize(part)])
+        return ids.tobytes()
+
+    def learn(self, split: list[list[str]]) -> dict[str, bytes]:
+        """The ids of at least the words in ``split``."""
+        fresh = set().union(*split).difference(self.known)
+        if len(self.known) + len(fresh) > KEPT_WORDS:
+            self.known.clear()
+            fresh = set().union(*split)
+        other = [word for word in fresh if not word.isascii() and max(word) >= "\u0300"]
+        self.known.update((word, self.latin(word)) for word in fresh.difference(other))
+        for word, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
+            self.known[word] = array("I", e.ids).tobytes()
+        return self.known
+
+
+word_ids = lru_cache(1)(WordIds)
+
+
 def cut_documents(docs: DataFrame, tokenizer: bytes | None = None, end_id: int = 1, capacity: int = CAPACITY,
                   id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc_id, piece, start, length, token_ids`` of every document's tokens and the ``end_id`` after them.
 
-    ``tokenizer`` is the content of a ``tokenizers`` JSON file whose tokens never
-    cross white space, by default ``word_bpe_49k.json``.  Only documents longer than
+    ``tokenizer`` is the content of a ``tokenizers`` JSON file that lower-cases, drops white
+    space and splits words by one pattern, by default ``word_bpe_49k.json``.  Only documents longer than
     ``capacity`` are cut; a null or empty text is a piece of one token.  Ids are
     packed little-endian unsigned 32-bit integers.
     """
@@ -48,21 +100,10 @@ def cut_documents(docs: DataFrame, tokenizer: bytes | None = None, end_id: int =
     held = spark.sparkContext.broadcast(tokenizer or tokenizer_file("word_bpe_49k.json"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        model = Tokenizer.from_str(held.value.decode())
-        model.encode_special_tokens = True
-        known: dict[str, bytes] = {}
+        words_of = word_ids(held.value)
         for part in text_slices(batches):
             split = [_SPACES.split(t) if _KEPT_CONTROLS.search(t) else t.split() for t in part.column("text").to_pylist()]
-            fresh = set().union(*split).difference(known)
-            if len(known) + len(fresh) > KEPT_WORDS:
-                known, fresh = {}, set().union(*split)
-            fresh = list(fresh)
-            for k in range(0, len(fresh), 10_000):
-                some = fresh[k:k + 10_000]
-                known.update((word, array("I", e.ids).tobytes())
-                             for word, e in zip(some, model.encode_batch(some, add_special_tokens=False)))
+            known = words_of.learn(split)
             row, piece, start, ids = [], [], [], []
             for i, words in enumerate(split):
                 whole = b"".join([*map(known.__getitem__, words), array("I", [end_id]).tobytes()])
