@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.session import checkpoint_dir
@@ -34,7 +34,7 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into runs of rows holding about ``SLICE_BYTES`` of text."""
     for batch in batches:
-        sizes = pc.binary_length(batch.column(column)).to_pylist()
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
         for i, size in enumerate(sizes):
             if held and held + size > SLICE_BYTES:
@@ -65,3 +65,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = run_folder(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def located() -> list[Column]:
+    """Columns ``file, row``: where each row of a table read from files stands in them."""
+    return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]
+
+
+def keep_located(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The rows of ``docs``, a table read from files, whose ``file, row`` are in ``kept``; columns as they are."""
+    at = [c.alias(f"_{name}") for c, name in zip(located(), ("file", "row"))]
+    same = (F.col("_file") == kept["file"]) & (F.col("_row") == kept["row"])
+    return docs.select("*", *at).join(kept.select("file", "row"), same, "left_semi").select(*docs.columns)

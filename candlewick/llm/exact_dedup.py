@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.corpus import run_folder
+from candlewick.llm.corpus import keep_located, located, run_folder
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LANDED = "digest string, kept struct<doc_id: bigint, file: string, row: bigint>"
@@ -29,9 +29,7 @@ def land_digests(docs: DataFrame, folder: str, digest: Callable[[Column], Column
                  text_col: str = "text") -> None:
     """Append digest, identifier and location of every row of ``docs``, a table read from files, to ``folder``."""
     text = F.coalesce(F.col(text_col), F.lit(""))
-    docs.select(digest(text).cast("string").alias("digest"), F.struct(
-        F.col(id_col).cast("bigint").alias("doc_id"), F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row")).alias("kept")).write.mode("append").parquet(folder)
+    docs.select(digest(text).cast("string").alias("digest"), F.struct(F.col(id_col).cast("bigint").alias("doc_id"), *located()).alias("kept")).write.mode("append").parquet(folder)
 
 
 def update_state(spark: SparkSession, folder: str, checkpoint: str) -> None:
@@ -67,9 +65,7 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256, id
 
     # Equal texts are merged before they are shuffled, so a text with many copies doesn't pile up in one task.
     text = F.coalesce(F.col(text_col), F.lit(""))
-    texts = docs.select(digest(text).cast("string").alias("digest"), text.alias("text"), F.struct(
-        F.col(id_col).cast("bigint").alias("doc_id"), F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.row_index").alias("row")).alias("own"))
+    texts = docs.select(digest(text).cast("string").alias("digest"), text.alias("text"), F.struct(F.col(id_col).cast("bigint").alias("doc_id"), *located()).alias("own"))
     hits = texts.join(groups.filter("group_size > 1").select("digest"), "digest", "left_semi")
     differing = hits.groupBy("digest", "text").agg(F.max("own").alias("kept"), F.count("*").alias("group_size"))
     collided = differing.groupBy("digest").agg(F.count("*").alias("texts")).filter("texts > 1").select("digest")
@@ -89,8 +85,4 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256, id
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
     """The rows of ``docs``, a table read from files, that stay; columns as they are."""
-    kept = deduplicate(docs).filter("kept").select("file", "row")
-    at = [F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row")]
-    located = docs.select("*", *at)
-    return located.join(kept, (F.col("_file") == kept["file"]) & (F.col("_row") == kept["row"]), "left_semi").drop(
-        "_file", "_row")
+    return keep_located(docs, deduplicate(docs).filter("kept"))

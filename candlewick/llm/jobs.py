@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import byte_bpe, exact_dedup, quality_rules, sequence_packing, url_filter
+from candlewick.llm import byte_bpe, exact_dedup, language_id, personal_data, quality_rules
+from candlewick.llm import repeated_passages, sequence_packing, simhash, url_filter
 from candlewick.llm.corpus import read_table
 
 #: Host, path and verdict of the sites and language sections that a crawl keeps or leaves out.
@@ -47,3 +48,39 @@ def judge_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality_rules.judge(read_table(spark, tables_dir, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept",
         "n_stop_words", "n_lines")
+
+
+def held_out(doc_id):
+    """True for the quarter of the documents, by a checksum of their id, that no language model learns from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
+
+
+def identify_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Learn languages from three quarters of the labelled documents and identify that of every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    model = language_id.learn(docs.filter(~held_out(F.col("doc_id"))))
+    return language_id.identify(docs, *model).select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score")
+
+
+def group_near_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The SimHash fingerprint of every document and the smallest id among its near copies."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return simhash.label(docs, F.col("doc_id")).select(
+        "doc_id", simhash.hexadecimal(F.col("fingerprint")).alias("fingerprint"), F.col("first").alias("component_id"))
+
+
+def find_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stretches of 50 and more words that stand in several documents."""
+    return repeated_passages.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and positions of personal data in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    found = personal_data.find_spans(docs, personal_data.learn(docs))
+    base = F.filter("spans", lambda s: s["base"])
+    counts = [F.expr(f"size(filter(base, s -> s.kind = '{kind}'))").cast("bigint").alias(f"n_{kind}")
+              for kind in personal_data.KINDS]
+    return found.withColumn("base", base).select(
+        "doc_id", *counts, F.sha2(personal_data.joined(F.col("base")), 256).alias("base_sha256"),
+        personal_data.joined(F.col("spans")).alias("spans"))

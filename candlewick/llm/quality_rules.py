@@ -94,5 +94,14 @@ def judge(docs: DataFrame, thresholds: Sequence[tuple[str, float | None, float |
     whatever the thresholds say; so does a null or empty text.
     """
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
+    # The row number is never negative; being tied to the row, it keeps a later filter on ``kept`` from being
+    # pushed below the measuring steps, which would then be worked out again wherever the filter names a count.
+    evaluated_here = F.monotonically_increasing_id() >= 0
     return measure(docs, id_col, text_col).withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & ~outside(thresholds))
+        "kept", ~F.col("base_failed") & ~outside(thresholds) & evaluated_here)
+
+
+def passing(docs: DataFrame, thresholds: Sequence[tuple[str, float | None, float | None]] = THRESHOLDS) -> DataFrame:
+    """The rows of ``docs`` that ``judge`` keeps; columns as they are."""
+    row = docs.select(F.struct(*docs.columns).alias("row"), "text")
+    return judge(row, thresholds, id_col="row").filter("kept").select("doc_id.*")

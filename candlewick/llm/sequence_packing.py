@@ -31,6 +31,8 @@ CAPACITY = 4096
 SLACK = 1 / 512
 #: Items that one task packs at a time.
 ITEMS_PER_TASK = 200_000
+#: Bytes of items, with all that they carry, that a task holds at a time.
+BYTES_PER_TASK = 64 << 20
 
 #: str.split() also parts words at these control characters, which a tokenizer keeps.
 _KEPT_CONTROLS = re.compile("[\x1c-\x1f]")
@@ -65,7 +67,7 @@ class WordIds:
     def latin(self, word: str) -> bytes:
         ids = array("I")
         for part in [word.lower()] if word.isalpha() else self.split(word.lower()):
-            if not part.isascii():
+            if not (part.isascii() and part.isprintable()):
                 part = part.encode().decode("latin-1").translate(self.letters)
             ids.extend([token.id for token in self.model.tokenize(part)])
         return ids.tobytes()
@@ -76,14 +78,16 @@ class WordIds:
         if len(self.known) + len(fresh) > KEPT_WORDS:
             self.known.clear()
             fresh = set().union(*split)
-        other = [word for word in fresh if not word.isascii() and max(word) >= "\u0300"]
+        other = [word for word in fresh if not word.isascii() and max(word) >= "\u0100"]
         self.known.update((word, self.latin(word)) for word in fresh.difference(other))
         for word, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
             self.known[word] = array("I", e.ids).tobytes()
         return self.known
 
 
-word_ids = lru_cache(1)(WordIds)
+@lru_cache(1)
+def word_ids(content: bytes) -> WordIds:
+    return WordIds(content)
 
 
 def cut_documents(docs: DataFrame, tokenizer: bytes | None = None, end_id: int = 1, capacity: int = CAPACITY,
@@ -158,13 +162,13 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     schema = f"length bigint, members array<{row_type}>"
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, rows = [], 0
+        held, rows, size = [], 0, 0
         for batch in batches:
             held.append(batch)
-            rows += batch.num_rows
-            if rows >= ITEMS_PER_TASK:
+            rows, size = rows + batch.num_rows, size + batch.nbytes
+            if rows >= ITEMS_PER_TASK or size >= BYTES_PER_TASK:
                 yield from packed(held)
-                held, rows = [], 0
+                held, rows, size = [], 0, 0
         if rows:
             yield from packed(held)
 
