@@ -36,6 +36,8 @@ def update_state(spark: SparkSession, folder: str, checkpoint: str) -> None:
     """Take what has landed in ``folder`` since the last call into the state under ``checkpoint``."""
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Else every partition's store reserves megabytes on disk however little it holds.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     groups = (session.readStream.schema(LANDED).parquet(folder)
               .groupBy("digest").agg(F.max("kept").alias("kept"), F.count("*").alias("group_size")))
