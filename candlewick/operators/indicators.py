@@ -215,8 +215,8 @@ def kama(df: DataFrame, n: int = 10, fast: int = 2, slow: int = 30, keys: Sequen
     first = F.col("idx") == n - 1
     g = F.when(first, F.col("close")).when(F.col("idx") > n - 1, F.col("_sc") * F.col("close")).otherwise(F.lit(0.0))
     lg = F.when(F.col("idx") > n - 1, F.log1p(-F.col("_sc"))).otherwise(F.lit(0.0))
-    min_decay = -math.log1p(-slow_sc * slow_sc)
-    d = affine(d, keys, {"kama": (g, lg, min_decay)})
+    max_decay = -math.log1p(-fast_sc * fast_sc)
+    d = affine(d, keys, {"kama": (g, lg, max_decay)})
     return d.withColumn("kama", F.when(F.col("idx") >= n - 1, F.col("kama"))).drop("_sc")
 
 
@@ -445,7 +445,8 @@ def commodity_channel(df: DataFrame, n: int = 20, keys: Sequence[str] = SERIES)
         d = d.withColumn("_m", F.avg("_tp").over(f)).withColumn("_tps", F.collect_list("_tp").over(f))
         mad = F.aggregate("_tps", F.lit(0.0), lambda acc, x: acc + F.abs(x - F.col("_m"))) / n
         cci = F.try_divide(F.col("_tp") - F.col("_m"), 0.015 * mad)
-        return d.withColumn("cci", F.when((F.col("idx") >= n - 1) & (mad != 0), cci))
+        uneven = F.array_max("_tps") > F.array_min("_tps")  # the mean of equal values may be rounded off them
+        return d.withColumn("cci", F.when((F.col("idx") >= n - 1) & uneven, cci))
 
     return halo(df, keys, build, back=n - 1).drop("_tp", "_m", "_tps")
 
@@ -660,9 +661,9 @@ def negative_volume_index(df: DataFrame, keys: Sequence[str] = SERIES) -> DataFr
     """From 1000, compound the close's return on bars whose volume fell."""
     d = with_previous(df, keys)
     ratio = F.try_divide(F.col("close"), F.col("prev_close"))
-    step = F.when(F.col("volume") < F.col("prev_volume"), F.log(ratio)).otherwise(F.lit(0.0))
-    d = running(d, keys, {"_lognvi": ("sum", step)})
-    return d.withColumn("nvi", 1000.0 * F.exp("_lognvi")).drop("_lognvi")
+    step = F.when(F.col("volume") < F.col("prev_volume"), ratio)
+    d = running(d, keys, {"_growth": ("prod", step)})
+    return d.withColumn("nvi", 1000.0 * F.col("_growth")).drop("_growth")
 
 
 # ---------------------------------------------------------------- composites

@@ -43,8 +43,8 @@ DEFAULT_CARRY_ROWS = 512
 DEFAULT_CARRY_FANOUT = 1024
 DEFAULT_BUCKET = "day"
 
-# Relative weight below which earlier blocks no longer change a double result.
-_NEGLIGIBLE_LOG = 42.0
+# Greatest sum of log decays in a block; ``exp`` of a double overflows beyond 709.
+_LARGEST_EXPONENT = 600.0
 
 _UNB = Window.unboundedPreceding
 
@@ -232,10 +232,36 @@ def running(
     return d.drop("_cblk", *helpers)
 
 
-def lags_needed(min_neg_log_decay: float, rows: int) -> int:
-    """Number of earlier blocks whose carry still matters in double precision."""
-    per_block = max(min_neg_log_decay, 1e-12) * rows
-    return max(1, math.ceil(_NEGLIGIBLE_LOG / per_block))
+def _end(z: Column, l: Column) -> Column:
+    return F.struct(z.alias("z"), l.alias("l"))
+
+
+def _carry_step(name: str) -> Callable[[Column, Column], Column]:
+    """Remember what has reached a block, then add the block's own end to it."""
+
+    def step(acc: Column, row: Column) -> Column:
+        end, own = acc["end"], row[name]
+        return F.struct(F.array_append(acc["seen"], end).alias("seen"),
+                        _end(own["z"] + F.exp(own["l"]) * end["z"], end["l"] + own["l"]).alias("end"))
+
+    return step
+
+
+def _carried(ends: DataFrame, group: Sequence[str], order: str, outs: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Carry the end values of consecutive blocks forward inside each group.
+
+    ``ends`` has one row per block with structs ``_e_<out>`` of end value ``z`` and log
+    decay ``l``.  Returns what reaches each block from the group's earlier ones, as
+    ``_b_<out>``, and the same structs for each group as a whole.
+    """
+    rows = ends.groupBy(*group).agg(F.array_sort(F.collect_list(F.struct(order, *[f"_e_{o}" for o in outs]))).alias("_rows"))
+    for out in outs:
+        start = F.struct(F.array().cast("array<struct<z:double,l:double>>").alias("seen"),
+                         _end(F.lit(0.0), F.lit(0.0)).alias("end"))
+        rows = rows.withColumn(f"_f_{out}", F.aggregate("_rows", start, _carry_step(f"_e_{out}")))
+    seen = F.arrays_zip(F.col(f"_rows.{order}").alias(order), *[F.col(f"_f_{o}.seen").alias(f"_b_{o}") for o in outs])
+    before = rows.select(*group, F.explode(seen).alias("_x")).select(*group, "_x.*")
+    return before, rows.select(*group, *[F.col(f"_f_{o}.end").alias(f"_e_{o}") for o in outs])
 
 
 def affine(
@@ -246,18 +272,19 @@ def affine(
 ) -> DataFrame:
     """Linear recurrences ``y[t] = g[t] + exp(l[t]) * y[t-1]`` with ``y[-1] = 0``.
 
-    ``specs`` maps an output column to ``(g, l, min_decay)``: ``l`` is the log
-    of the decay factor (``<= 0``), and ``min_decay`` a lower bound of ``-l`` on
-    ordinary rows, which fixes how many earlier blocks the carry reads.  A row
+    ``specs`` maps an output column to ``(g, l, max_decay)``: ``l`` is the log
+    of the decay factor (``<= 0``), and ``max_decay`` the greatest ``-l``.  A row
     with ``g = x`` and ``l = 0`` restarts nothing but passes the value through,
     so an exponential average seeded with its first input is ``g = x, l = 0`` on
     the first row and ``g = a*x, l = log(1-a)`` afterwards.
 
     Within a block of ``rows`` rows the result is ``exp(L[j]) * sum(g[k] *
-    exp(-L[k]))`` with ``L`` the running log decay, so ``rows * max(-l)`` must
-    stay below about 700.
+    exp(-L[k]))`` with ``L`` the running log decay.  Blocks are short enough for
+    ``exp`` not to overflow.  Every earlier block counts, however far back: blocks
+    are carried forward inside super-blocks, and those along the series.
     """
-    size = rows or _conf(df, CARRY_ROWS_KEY, DEFAULT_CARRY_ROWS)
+    steepest = max(max_decay for _, _, max_decay in specs.values())
+    size = max(1, min(rows or _conf(df, CARRY_ROWS_KEY, DEFAULT_CARRY_ROWS), int(_LARGEST_EXPONENT / steepest)))
     keys = list(keys)
     d = df.withColumn("_cblk", F.expr(f"idx div {size}"))
     w = Window.partitionBy(*keys, "_cblk").orderBy("idx").rowsBetween(_UNB, 0)
@@ -279,22 +306,12 @@ def affine(
             for o in specs
         ]
     )
-    lags = {out: lags_needed(min_decay, size) for out, (_, _, min_decay) in specs.items()}
-
-    def carry(x, w):
-        # Fold the few earlier block ends whose weight is still visible, oldest first.
-        for out, k in lags.items():
-            x = x.withColumn(f"_c_{out}", F.aggregate(
-                F.collect_list(f"_e_{out}").over(w.rowsBetween(-k, -1)),
-                F.lit(0.0),
-                lambda acc, e: e["z"] + F.exp(e["l"]) * acc,
-            ))
-        return x
-
-    # The block summaries are themselves a series (one row per block), cut into
-    # bounded partitions the same way as the rows.
-    summary = halo(summary.withColumn("idx", F.col("_cblk")), keys, carry, back=max(lags.values()))
-    summary = summary.select(*keys, "_cblk", *[f"_c_{o}" for o in specs])
+    fanout = _conf(df, CARRY_FANOUT_KEY, DEFAULT_CARRY_FANOUT)
+    inside, ends = _carried(summary.withColumn("_sblk", F.expr(f"_cblk div {fanout}")), [*keys, "_sblk"], "_cblk", list(specs))
+    outside, _ = _carried(ends, keys, "_sblk", list(specs))
+    outside = outside.select(*keys, "_sblk", *[F.col(f"_b_{o}.z").alias(f"_u_{o}") for o in specs])
+    summary = inside.join(outside, [*keys, "_sblk"]).select(*keys, "_cblk", *[
+        (F.col(f"_b_{o}.z") + F.exp(f"_b_{o}.l") * F.col(f"_u_{o}")).alias(f"_c_{o}") for o in specs])
     d = d.join(summary, [*keys, "_cblk"])
     for out in specs:
         d = d.withColumn(out, F.col(f"_z_{out}") + F.exp(f"_L_{out}") * F.col(f"_c_{out}"))

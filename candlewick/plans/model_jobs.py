@@ -60,19 +60,23 @@ def fit_barrier_model_job(spark, tables_dir, model_path: str, embargo: int = 500
     return m.asDict() if m else {}
 
 
-def classification_metrics(spark, tables_dir, embargo: int = 10, weighted: bool = True):
-    """Per series: arg-max accuracy and class-weighted cross-entropy on validation windows."""
+def classification_metrics(spark, tables_dir, embargo: int = 90, weighted: bool = True):
+    """Per series: arg-max accuracy and cross-entropy, class-weighted if asked, on validation windows.
+
+    Windows span 60 bars and labels look 30 ahead, so 90 bars between the splits keep them apart.
+    """
     samples = _barrier_samples(spark, tables_dir, embargo)
     train = samples.filter(F.col("split") == "train")
     model = models.fit_barrier_model(train, weighted=weighted)
     scored = models.predict_barrier(model, samples.filter(F.col("split") == "validate"))
-    from candlewick.operators.labels import class_weights
+    if weighted:
+        from candlewick.operators.labels import class_weights
 
-    w = class_weights(train.withColumn("label", F.col("y")), [])
-    scored = scored.join(w.select(F.col("label").alias("y"), "weight"), "y", "left")
+        w = class_weights(train.withColumn("label", F.col("y")), [])
+        scored = scored.join(w.select(F.col("label").alias("y"), "weight"), "y", "left")
     logits = F.transform(F.array("p0", "p1", "p2"), lambda p: F.log(p))
     return models.classification_metrics(scored, SERIES, logits, F.col("y"),
-                                         F.coalesce(F.col("weight"), F.lit(1.0)))
+                                         F.coalesce(F.col("weight"), F.lit(1.0)) if weighted else None)
 
 
 def score_sequences(spark, tables_dir):

@@ -3,6 +3,7 @@ and sample shards."""
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,8 @@ def read_raw_csv(spark: SparkSession, glob: str, width: int | None = None) -> Da
     """
     if width is None:
         text = spark.read.text(glob)
-        width = text.select(F.max(F.size(F.split("value", ","))).alias("w")).first()["w"]
+        unquoted = F.regexp_replace("value", r'"[^"]*"', "")  # commas inside quotes part nothing
+        width = text.select(F.max(F.size(F.split(unquoted, ","))).alias("w")).first()["w"]
         if width is None:
             raise FileNotFoundError(f"no rows under {glob}")
     schema = T.StructType([T.StructField(f"column_{i + 1}", T.StringType()) for i in range(width)])
@@ -37,12 +39,17 @@ def read_raw_csv(spark: SparkSession, glob: str, width: int | None = None) -> Da
 
 
 def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Minute dumps in either dialect, one text read; missing files are skipped.
+    """Minute dumps in either dialect, one text read; missing files are skipped with a warning.
 
     Returns the same columns as :func:`landing.parse_dump_lines`, with the
     source file name; the dialect is chosen per line.
     """
-    text = spark.read.option("ignoreMissingFiles", True).text(list(paths))
+    found = [path for path in paths if table_exists(spark, path)]
+    if not found:
+        raise FileNotFoundError(f"none of the {len(paths)} dump files exists")
+    if len(found) < len(paths):
+        warnings.warn(f"skipped missing dump files: {sorted(set(paths) - set(found))}", stacklevel=2)
+    text = spark.read.text(found)
     lines = text.select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_name").alias("file_name"),

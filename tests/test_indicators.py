@@ -108,3 +108,10 @@ def test_all_indicators_zero_non_finite(spark):
     row = d.select(*[F.sum(F.when(F.col(c).isNull() | F.isnan(c), 1).otherwise(0)).alias(c) for c in cols]).first()
     assert all(v == 0 for v in row)
     assert not math.isnan(d.agg(F.sum("ta_average_true_range_atr")).first()[0])
+
+
+def test_flat_bars_have_no_channel_index_and_a_zero_close_empties_the_volume_index(spark):
+    flat = ind.commodity_channel(_series(spark, [0.1] * 25)).select("cci").distinct().collect()
+    assert [r.cci for r in flat] == [None]
+    d = ind.negative_volume_index(_series(spark, [10, 0, 5], vols=[5, 4, 6]))
+    assert [r.nvi for r in d.orderBy("idx").collect()] == [1000.0, 0.0, 0.0]

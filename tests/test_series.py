@@ -1,5 +1,6 @@
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators.bars import candle_series
@@ -93,3 +94,21 @@ def test_ordinal_global_series(spark):
         "ts", F.timestamp_add("HOUR", F.col("v") * 7, F.lit("2024-01-01").cast("timestamp_ntz")))
     got = ordinal(df, [], ["ts"]).select("v", "idx", "n").collect()
     assert all(r.v == r.idx and r.n == 50 for r in got)
+
+
+@pytest.mark.parametrize("rows", [32, 512, 2048])
+def test_averages_keep_their_ratio_through_a_long_flat_run(spark, rows):
+    """300 moving bars, then 2,700 flat ones: gains and losses shrink together and must not vanish."""
+    gains = [0.5 + (k % 7) / 10 if k < 300 and k % 2 else 0.0 for k in range(3000)]
+    losses = [0.3 + (k % 5) / 10 if k < 300 and k % 2 == 0 else 0.0 for k in range(3000)]
+    d = spark.createDataFrame([("A", k, g, l) for k, (g, l) in enumerate(zip(gains, losses))],
+                              "symbol string, idx bigint, gain double, loss double")
+    first = F.col("idx") == 0
+    for alpha in (1 / 14, 0.5):
+        got = affine(d, ["symbol"], {"g": ema_terms(F.col("gain"), alpha, first), "l": ema_terms(F.col("loss"), alpha, first)}, rows)
+        got = {r.idx: (r.g, r.l) for r in got.select("idx", "g", "l").collect()}
+        g, l = gains[0], losses[0]
+        for k in range(1, 3000):
+            g, l = alpha * gains[k] + (1 - alpha) * g, alpha * losses[k] + (1 - alpha) * l
+            if l > 1e-290:
+                assert got[k][0] == pytest.approx(g, rel=1e-9) and got[k][1] == pytest.approx(l, rel=1e-9)
