@@ -6,10 +6,10 @@ choice depends on nothing but the words around, so every passage of ``MIN_WORDS`
 words keeps the same suffix wherever it stands.  The suffixes are sorted, neighbours
 with the same opening words are compared, and the match is extended to both sides.
 
-A suffix whose neighbours fall short may still share a passage with a suffix that
-sorts further away.  For these few, and those at the edges of sorted partitions, every
-passage of ``MIN_WORDS`` words around them is looked up among the suffixes with the
-same opening, so no repeat is missed however many texts share a part of it.
+Where a match ends near a suffix, one that sorts further away may share more on the other
+side.  For these few, and those at the edges of sorted partitions, every passage of
+``MIN_WORDS`` words around them is looked up among the suffixes with the same opening, so
+no repeat is missed however many texts share a part of it.
 """
 
 from __future__ import annotations
@@ -172,14 +172,15 @@ def repeated_passages(docs: DataFrame) -> DataFrame:
     kept = suffixes(docs.filter("doc_id is not null")).repartitionByRange(*order).sortWithinPartitions(*order)
     near = stored(compare_neighbours(kept), "suffixes")
     enough = F.col("left") + F.col("right") >= SIDE
-    unsure = near.filter(~enough)
+    whole = (F.col("left") == F.col("room_left")) & (F.col("right") == F.col("room_right"))
+    unsure = near.filter(~whole)
 
     # Every passage of MIN_WORDS words around an unsure suffix, told by the words it takes from both sides.
     takes = F.sequence(F.lit(0), F.lit(SIDE))
     fits = F.filter(takes, lambda k: (k <= F.col("room_left")) & (SIDE - k <= F.col("room_right")))
     passages = near.join(unsure.select("opening").distinct(), "opening", "left_semi").select(
         "*", F.explode(fits).alias("taken")).select(
-        "opening", "doc_id", "at", enough.alias("sure"), "taken", F.xxhash64(
+        "opening", "doc_id", "at", whole.alias("sure"), "taken", F.xxhash64(
             "taken", F.expr("substring(before, 1, 2 * taken)"), F.expr(f"substring(beyond, 1, 2 * ({SIDE} - taken))")).alias("passage"))
     shared = passages.groupBy("opening", "passage").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")).filter("low < high")
     more = passages.filter("not sure").join(shared, ["opening", "passage"]).select(

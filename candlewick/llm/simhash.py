@@ -146,7 +146,7 @@ def label(docs: DataFrame, order: Column, shingle_words: int = SHINGLE_WORDS, ma
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     values = marked.groupBy("fingerprint").agg(F.min(order).alias("low"))
-    roots = components(link(values, max_bits)).withColumnRenamed("node", "fingerprint")
+    roots = components(stored(link(values, max_bits), "links")).withColumnRenamed("node", "fingerprint")
     rooted = stored(values.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "roots")
     first = rooted.groupBy("root").agg(F.min("low").alias("first"))
     return marked.join(rooted.select("fingerprint", "root"), "fingerprint").join(first, "root").drop("root")
