@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,11 +19,12 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.llm.byte_bpe import KEPT_WORDS
 from candlewick.llm.corpus import text_slices, texts, tokenizer_file
 from candlewick.session import ship_package
 
 UNKNOWN = "und"
+#: Scored words that a worker keeps, at under 200 bytes each; beyond it starts afresh.
+KEPT_WORDS = 800_000
 #: Added to every piece's count, so that a piece not seen in a language is only unlikely.
 SMOOTHING = 0.5
 #: Letters in a row that count as a word; longer runs are cut, so a word's cost is bounded.
@@ -84,22 +86,27 @@ class Scorer:
     def __init__(self, vocabulary: bytes, counts: np.ndarray):
         _, pieces = _pieces(vocabulary)
         share = (counts + SMOOTHING) / (counts + SMOOTHING).sum(axis=0)
-        self.piece = {text: share[k] for text, k in pieces.items()}
-        self.longest = max(map(len, self.piece))
+        self.piece = pieces
+        self.longest = max(map(len, pieces))
+        self.share = np.concatenate([share, np.zeros((1, share.shape[1]))])  # the last row is for no piece
         self.unseen = share.min(axis=0)  # for a letter that the vocabulary lacks
         self.known: dict[str, int] = {}
         self.logs = np.zeros((0, counts.shape[1]))
 
-    def word(self, word: str) -> np.ndarray:
-        """The forward algorithm: ``sums[k]`` is the probability of the first ``k`` letters over all their cuts."""
-        marked, find = "▁" + word, self.piece.get
-        sums: list = [1.0]
-        for end in range(1, len(marked) + 1):
-            total = 0.0
+    def words(self, words: list[str]) -> np.ndarray:
+        """The forward algorithm, for all words of one length together.
+
+        ``sums[k]`` is the probability of each word's first ``k`` letters over all their cuts.
+        """
+        marked, find, none = ["▁" + word for word in words], self.piece.get, len(self.share) - 1
+        sums = [np.ones((len(words), self.share.shape[1]))]
+        for end in range(1, len(marked[0]) + 1):
+            total = np.zeros_like(sums[0])
             for start in range(max(0, end - self.longest), end):
-                if (share := find(marked[start:end])) is not None:
-                    total = total + sums[start] * share
-            sums.append(sums[end - 1] * self.unseen if isinstance(total, float) else total)
+                ids = np.array([find(word[start:end], none) for word in marked])
+                hit = np.flatnonzero(ids != none)
+                total[hit] += sums[start][hit] * self.share[ids[hit]]
+            sums.append(np.where(total > 0, total, sums[end - 1] * self.unseen))
         return np.log(sums[-1])
 
     def score(self, split: list[list[str]]) -> np.ndarray:
@@ -108,9 +115,10 @@ class Scorer:
         if len(self.known) + len(fresh) > KEPT_WORDS:
             self.known, self.logs, fresh = {}, self.logs[:0], set().union(*split)
         if fresh:
-            fresh = list(fresh)
+            fresh = sorted(fresh, key=len)
             self.known.update(zip(fresh, range(len(self.logs), len(self.logs) + len(fresh))))
-            self.logs = np.concatenate([self.logs, [self.word(w) for w in fresh]])
+            alike = [list(words) for _, words in groupby(fresh, key=len)]
+            self.logs = np.concatenate([self.logs, *map(self.words, alike)])
         of = self.known.__getitem__
         return np.array([self.logs[np.fromiter(map(of, words), np.int64, len(words))].sum(axis=0) for words in split])
 

@@ -54,9 +54,9 @@ def test_the_forward_algorithm_sums_all_segmentations(tokenizers_dir):
     scorer = language_id.Scorer(vocabulary, np.random.default_rng(2).integers(0, 9, (size, 2)).astype(float))
 
     def total(rest):
-        return 1.0 if not rest else sum(scorer.piece[rest[:k]] * total(rest[k:]) for k in range(1, len(rest) + 1) if rest[:k] in scorer.piece)
+        return 1.0 if not rest else sum(scorer.share[scorer.piece[rest[:k]]] * total(rest[k:]) for k in range(1, len(rest) + 1) if rest[:k] in scorer.piece)
 
-    np.testing.assert_allclose(scorer.word("water"), np.log(total("▁water")))
+    np.testing.assert_allclose(scorer.words(["water", "earth"]), np.log([total("▁water"), total("▁earth")]))
 
 
 def test_windows_keep_to_the_budget_and_give_every_turn_back(spark):
