@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from candlewick.operators.labels import class_weights
+from candlewick.operators.series import ordinal
 
 
 def flat_features(x: Column) -> Column:
@@ -68,21 +69,51 @@ def predict_barrier(model, samples: DataFrame) -> DataFrame:
     )
 
 
+def loss_and_hit(logits: Column, label: Column) -> tuple[Column, Column]:
+    """Cross-entropy of a sample, and whether its largest logit (the lowest label on ties) is the label's."""
+    m = F.array_max(logits)
+    lse = m + F.log(F.aggregate(logits, F.lit(0.0), lambda acc, z: acc + F.exp(z - m)))
+    return lse - F.element_at(logits, label.cast("int") + 1), (F.array_position(logits, m) - 1) == label
+
+
 def classification_metrics(scored: DataFrame, keys: Sequence[str], logits: Column, label: Column,
                            weight: Column | None = None) -> DataFrame:
     """Arg-max accuracy in percent and mean (optionally weighted) cross-entropy of logits."""
-    m = F.array_max(logits)
-    lse = m + F.log(F.aggregate(logits, F.lit(0.0), lambda acc, z: acc + F.exp(z - m)))
-    loss = lse - F.element_at(logits, label.cast("int") + 1)
-    hit = ((F.array_position(logits, m) - 1) == label).cast("double")
+    loss, hit = loss_and_hit(logits, label)
     w = weight if weight is not None else F.lit(1.0)
     return scored.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n"),
-        (100 * F.avg(hit)).alias("accuracy_pct"),
+        (100 * F.avg(hit.cast("double"))).alias("accuracy_pct"),
         (F.sum(w * loss) / F.sum(w)).alias("cross_entropy"),
     )
 
 
+def compare_models(scores: DataFrame, batch_size: int = 1024, classes: int = 3) -> DataFrame:
+    """Per model: samples, accuracy in percent, mean loss, its mean over labels and its mean over batches.
+
+    ``scores`` holds ``score_id, model, sample_idx, label, logits``.  Rows without a valid label or
+    without a number for every class are left out; of a sample's others the last scored counts.
+    Batches are consecutive samples.
+    """
+    numbers = F.forall("logits", lambda z: z.isNotNull() & ~F.isnan(z))
+    valid = scores.filter(F.col("label").between(0, classes - 1) & (F.size("logits") == classes) & numbers)
+    last = valid.groupBy("model", "sample_idx").agg(F.max_by(F.struct("label", "logits"), "score_id").alias("last"))
+    loss, hit = loss_and_hit(F.col("last.logits"), F.col("last.label"))
+    rows = last.select("model", "sample_idx", F.col("last.label").alias("label"), loss.alias("loss"), hit.alias("hit"))
+    rows = ordinal(rows, ["model"], ["sample_idx"], bucket=F.floor(F.col("sample_idx") / 65536))
+    of = lambda k: F.col("label") == k
+    batches = rows.groupBy("model", F.expr(f"idx div {batch_size}").alias("batch")).agg(
+        F.count("*").alias("n"), F.sum("loss").alias("sum"), F.count_if("hit").alias("hits"),
+        *(F.count_if(of(k)).alias(f"n{k}") for k in range(classes)),
+        *(F.sum(F.when(of(k), F.col("loss"))).alias(f"sum{k}") for k in range(classes)))
+    means = F.filter(F.array(*(F.try_divide(F.sum(f"sum{k}"), F.sum(f"n{k}")) for k in range(classes))), lambda x: x.isNotNull())
+    return batches.groupBy("model").agg(
+        F.sum("n").alias("samples"), (100 * F.sum("hits") / F.sum("n")).alias("accuracy"),
+        (F.sum("sum") / F.sum("n")).alias("loss"),
+        (F.aggregate(means, F.lit(0.0), lambda acc, x: acc + x) / F.size(means)).alias("balanced_loss"),
+        F.avg(F.col("sum") / F.col("n")).alias("batch_loss"))
+
+
 def score_sequences(samples: DataFrame, make_predict_fn: Callable, input_size: int, outputs: int = 1,
                     batch_size: int = 1024) -> DataFrame:
     """Apply a supplied model to each window in Arrow batches.

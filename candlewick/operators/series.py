@@ -62,7 +62,7 @@ def ordinal(
     order: Sequence[str],
     time_col: str = "ts",
     dedup_on: str | None = None,
-    bucket: str | None = None,
+    bucket: str | Column | None = None,
 ) -> DataFrame:
     """Add ``idx`` (0-based position in the series) and ``n`` (series length).
 
@@ -70,10 +70,13 @@ def ordinal(
     first row (by ``order``) of each value of that column is kept, which is how
     a candle series keeps the smallest ``candle_id`` per ``ts``; the column must
     be constant within a time bucket (it is the time column itself in practice).
+    ``bucket`` is a calendar unit or, for series not ordered by time, a column that
+    never falls along the series.
     """
-    unit = bucket or _conf(df, BUCKET_KEY, DEFAULT_BUCKET)
+    if not isinstance(bucket, Column):
+        bucket = F.date_trunc(bucket or _conf(df, BUCKET_KEY, DEFAULT_BUCKET), F.col(time_col))
     keys = list(keys)
-    d = df.withColumn("_bkt", F.date_trunc(unit, F.col(time_col)))
+    d = df.withColumn("_bkt", bucket)
     w = Window.partitionBy(*keys, "_bkt").orderBy(*order)
     if dedup_on is not None:
         d = d.withColumn("_prev", F.lag(dedup_on).over(w))

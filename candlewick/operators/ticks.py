@@ -45,6 +45,24 @@ def ten_tick_signals(series: DataFrame, keys: Sequence[str] = ("symbol",), n: in
     )
 
 
+def candles_from_ticks(ticks: DataFrame) -> DataFrame:
+    """Hourly and daily candles per symbol from the raw trade feed.
+
+    Copies of a trade count once, trades without a price above 0 don't count, and a missing size
+    counts as 0.  Days are put together from their hours, so the feed is grouped only once.
+    """
+    trades = ticks.filter("price > 0").select("tick_id", "symbol", "ts", "price", "size").distinct()
+    order = F.struct("ts", "tick_id")
+    hours = trades.groupBy("symbol", F.date_trunc("hour", "ts").cast("timestamp_ntz").alias("hour")).agg(
+        F.min_by("price", order).alias("open"), F.max_by("price", order).alias("close"), F.max("price").alias("high"),
+        F.min("price").alias("low"), F.sum(F.coalesce("size", F.lit(0.0))).alias("size"), F.count("*").alias("n"))
+    periods = F.array(F.struct(F.lit("1h").alias("timeframe"), F.col("hour").alias("ts")),
+                      F.struct(F.lit("1d").alias("timeframe"), F.date_trunc("day", "hour").cast("timestamp_ntz").alias("ts")))
+    return hours.select("*", F.inline(periods)).groupBy("symbol", "timeframe", "ts").agg(
+        F.min_by("open", "hour").alias("open_price"), F.max("high").alias("high_price"), F.min("low").alias("low_price"),
+        F.max_by("close", "hour").alias("close_price"), F.sum("size").alias("volume"), F.sum("n").alias("trades"))
+
+
 def signal_message(symbol: Column, action: Column, confidence: Column) -> Column:
     """JSON text ``{"symbol":..,"action":..,"confidence":..}`` with confidence rounded to 4 places."""
     return F.to_json(F.struct(symbol.alias("symbol"), action.alias("action"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from candlewick.operators import forecasts as fc
-from candlewick.operators.portfolio import direction_signal as _direction, threshold_signal as _threshold
+from candlewick.operators.portfolio import backtest, direction_signal as _direction, threshold_signal as _threshold
 from candlewick.sources.tables import read_table
 
 
@@ -45,6 +45,11 @@ def regression_loss(spark, tables_dir, batch_size: int = 2048):
     return fc.regression_loss(_forecasts(spark, tables_dir), batch_size)
 
 
+def backtest_forecasts(spark, tables_dir):
+    """Trades, final net worth and worst drawdown of following each model's forecasts."""
+    return backtest(_forecasts(spark, tables_dir))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 # Plain SQL (DuckDB dialect) over the ``forecasts`` table stating what the jobs above return; tests run
 # them beside the jobs and compare.  Band tests compare the prices as the decimals they are written as.
@@ -121,3 +126,28 @@ SELECT m.model, coalesce(t.n, 0) AS n, t.mse, (SELECT avg(b.batch_mse) FROM batc
        AS batched_mse
 FROM models m LEFT JOIN totals t USING (model)
 """
+
+BACKTEST_FORECASTS_SQL = """
+WITH exact AS (
+    SELECT *, CAST(CAST(predicted_price AS VARCHAR) AS DECIMAL(38, 10)) AS f,
+              CAST(CAST(current_price AS VARCHAR) AS DECIMAL(38, 10)) AS c
+    FROM (SELECT *, row_number() OVER (PARTITION BY model, symbol, ts ORDER BY scored_at, forecast_id) AS rn FROM forecasts)
+    WHERE rn = 1),
+held AS (
+    SELECT model, symbol, ts, current_price AS p, coalesce(last_value(
+               CASE WHEN f > c * 1.005 THEN true WHEN f < c * 0.995 THEN false END IGNORE NULLS) OVER w, false) AS hold
+    FROM exact WINDOW w AS (PARTITION BY model, symbol ORDER BY ts)),
+steps AS (
+    SELECT *, coalesce(lag(hold) OVER w, false) AS was, p - lag(p) OVER w AS step
+    FROM held WINDOW w AS (PARTITION BY model, symbol ORDER BY ts)),
+worth AS (
+    SELECT *, 100000 + coalesce(sum(CASE WHEN was THEN 0.1 * step END) OVER w, 0) AS nw,
+           last_value(CASE WHEN hold AND NOT was THEN p END IGNORE NULLS) OVER w AS paid
+    FROM steps WINDOW w AS (PARTITION BY model, symbol ORDER BY ts)),
+peaks AS (
+    SELECT *, greatest(100000, max(nw) OVER (PARTITION BY model, symbol ORDER BY ts)) AS peak FROM worth)
+SELECT model, symbol, count(*) AS bars, count(*) FILTER (hold AND NOT was) AS buys, count(*) FILTER (was AND NOT hold) AS sells,
+       count(*) FILTER (was AND NOT hold AND p > paid) AS wins, max_by(nw, ts) AS final_nw, max((peak - nw) / peak) AS max_drawdown
+FROM peaks
+GROUP BY model, symbol
+"""

@@ -55,6 +55,11 @@ def arrival_signals(ticks):
     return ticks_mod.ten_tick_signals(s)
 
 
+def candles_from_ticks(spark, tables_dir):
+    """Hourly and daily candles per symbol, ready for the candle table."""
+    return ticks.candles_from_ticks(read_table(spark, tables_dir, "trade_ticks", TICK_COLUMNS))
+
+
 # ---------------------------------------------------------------- SQL statements of the same results
 # Plain SQL (DuckDB dialect) over the ``trade_ticks`` table stating what the jobs above return; tests
 # run them beside the jobs and compare.
@@ -144,3 +149,17 @@ SELECT symbol, samples, timeout, profit, stop_loss,
        coalesce(samples > 0 AND 100.0 * timeout / samples > 60, false) AS imbalanced
 FROM counts
 """
+
+CANDLES_FROM_TICKS_SQL = """
+WITH trades AS (
+    SELECT DISTINCT tick_id, symbol, ts, price, size FROM trade_ticks WHERE price > 0),
+placed AS (
+    SELECT *, '1h' AS timeframe, date_trunc('hour', ts) AS period FROM trades
+    UNION ALL
+    SELECT *, '1d', date_trunc('day', ts) FROM trades)
+SELECT symbol, timeframe, CAST(period AS TIMESTAMP) AS ts, arg_min(price, (ts, tick_id)) AS open_price,
+       max(price) AS high_price, min(price) AS low_price, arg_max(price, (ts, tick_id)) AS close_price,
+       sum(coalesce(size, 0)) AS volume, count(*) AS trades
+FROM placed
+GROUP BY symbol, timeframe, period
+"""
