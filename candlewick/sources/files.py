@@ -5,6 +5,7 @@ from __future__ import annotations
 
 import warnings
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -68,10 +69,33 @@ def read_positional_csv(spark: SparkSession, glob: str, usecols: Sequence[int] =
     return raw.select(*[F.col(f"_c{i}").alias(n) for i, n in zip(usecols, names)])
 
 
-def load_symbol_files(spark: SparkSession, directory: str, suffix: str = "_1min.csv") -> DataFrame:
-    """Headed per-symbol files; ``symbol`` is the file name up to the first ``_``."""
-    df = spark.read.option("header", True).option("pathGlobFilter", f"*{suffix}").csv(directory)
-    return df.withColumn("symbol", landing.symbol_from_file(F.col("_metadata.file_name")))
+SYMBOL_BARS = {"date": "timestamp_ntz", "symbol": "string", "open": "double", "high": "double", "low": "double",
+               "close": "double", "volume": "double"}
+
+
+def load_symbol_files(spark: SparkSession, directory: str, table: str, suffix: str = "_1min.csv") -> DataFrame:
+    """Replace the bars in ``table`` with every row of the headed files in ``directory`` that end in ``suffix``.
+
+    The symbol is the file name up to the first ``_``; columns are matched by name.  Each load
+    is a partition of its own, of which :func:`newest_load` reads the last, so a load that fails
+    leaves the earlier one in place.  Returns ``symbol, loaded``: the rows of each symbol.
+    """
+    parts = []
+    for paths in _paths_by_header(spark, directory, f"*{suffix}"):
+        rows = spark.read.option("header", True).csv(paths).withColumn("symbol", landing.symbol_from_file(F.col("_metadata.file_name")))
+        parts.append(rows.select(*(F.col(c).cast(kind).alias(c) for c, kind in SYMBOL_BARS.items())))
+    number = 1 + (_newest_number(spark, table) or 0 if table_exists(spark, table) else 0)
+    reduce(DataFrame.unionByName, parts).withColumn("load", F.lit(number)).write.mode("append").partitionBy("load").parquet(table)
+    return newest_load(spark, table).groupBy("symbol").agg(F.count("*").alias("loaded"))
+
+
+def _newest_number(spark: SparkSession, table: str) -> int | None:
+    return spark.read.parquet(table).agg(F.max("load")).first()[0]
+
+
+def newest_load(spark: SparkSession, table: str) -> DataFrame:
+    """The bars that the last :func:`load_symbol_files` put into ``table``."""
+    return spark.read.parquet(table).filter(F.col("load") == _newest_number(spark, table)).select(*SYMBOL_BARS)
 
 
 def read_table_at(spark: SparkSession, location: str, fmt: str = "parquet",
@@ -113,9 +137,9 @@ def export_samples(samples: DataFrame, path: str) -> None:
     write_table(out, path, partition_by=partition)
 
 
-def file_headers(spark: SparkSession, glob: str) -> DataFrame:
-    """The first line of every file under ``glob``: ``file_path, header`` (one small row per file)."""
-    text = spark.read.text(glob).select(
+def file_headers(spark: SparkSession, glob: str, names: str = "*") -> DataFrame:
+    """The first line of every file under ``glob`` with a name like ``names``: ``file_path, header`` (one row per file)."""
+    text = spark.read.option("pathGlobFilter", names).text(glob).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_order"),
@@ -125,6 +149,16 @@ def file_headers(spark: SparkSession, glob: str) -> DataFrame:
     return first_block.groupBy("file_path").agg(F.min_by("value", "_order").alias("header"))
 
 
+def _paths_by_header(spark: SparkSession, glob: str, names: str = "*") -> list[list[str]]:
+    """The files under ``glob``, those with the same header line together."""
+    groups: dict[str, list[str]] = {}
+    for row in file_headers(spark, glob, names).collect():
+        groups.setdefault(row["header"], []).append(row["file_path"])
+    if not groups:
+        raise FileNotFoundError(f"no files under {glob}")
+    return [sorted(paths) for _, paths in sorted(groups.items())]
+
+
 def append_csv_folder(spark: SparkSession, glob: str, table: str) -> DataFrame:
     """Append every headed CSV under ``glob`` to the Parquet table at ``table``.
 
@@ -134,13 +168,8 @@ def append_csv_folder(spark: SparkSession, glob: str, table: str) -> DataFrame:
     A rerun appends the same rows again, as a plain append does.  Returns the
     appended rows.
     """
-    groups: dict[str, list[str]] = {}
-    for row in file_headers(spark, glob).collect():
-        groups.setdefault(row["header"], []).append(row["file_path"])
-    if not groups:
-        raise FileNotFoundError(f"no files under {glob}")
-    parts = [spark.read.option("header", True).option("inferSchema", True).csv(sorted(paths))
-             for _, paths in sorted(groups.items())]
+    parts = [spark.read.option("header", True).option("inferSchema", True).csv(paths)
+             for paths in _paths_by_header(spark, glob)]
     rows = parts[0]
     for part in parts[1:]:
         rows = rows.unionByName(part, allowMissingColumns=True)
