@@ -39,25 +39,27 @@ def read_raw_csv(spark: SparkSession, glob: str, width: int | None = None) -> Da
     return spark.read.schema(schema).option("mode", "PERMISSIVE").csv(glob)
 
 
-def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Minute dumps in either dialect, one text read; missing files are skipped with a warning.
+def dump_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of minute dumps as ``line_id, file_name, line_no, line``; missing files are skipped with a warning.
 
-    Returns the same columns as :func:`landing.parse_dump_lines`, with the
-    source file name; the dialect is chosen per line.
+    ``line_no`` puts a file's lines in order: the byte at which the block read by a task starts,
+    then the line's place in that task.
     """
     found = [path for path in paths if table_exists(spark, path)]
     if not found:
         raise FileNotFoundError(f"none of the {len(paths)} dump files exists")
     if len(found) < len(paths):
         warnings.warn(f"skipped missing dump files: {sorted(set(paths) - set(found))}", stacklevel=2)
-    text = spark.read.text(found)
-    lines = text.select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_name").alias("file_name"),
-        F.lit(None).cast("int").alias("line_no"),
-        F.col("value").alias("line"),
-    )
-    return landing.parse_dump_lines(lines)
+    row = F.monotonically_increasing_id()
+    return spark.read.text(found).select(
+        row.alias("line_id"), F.col("_metadata.file_name").alias("file_name"),
+        F.struct(F.col("_metadata.file_block_start").alias("block"), row.alias("row")).alias("line_no"),
+        F.col("value").alias("line"))
+
+
+def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Minute dumps in either dialect, chosen per line, as :func:`landing.parse_dump_lines` gives them."""
+    return landing.parse_dump_lines(dump_lines(spark, paths))
 
 
 def read_positional_csv(spark: SparkSession, glob: str, usecols: Sequence[int] = (0, 2, 3, 4, 5, 6),
