@@ -4,32 +4,36 @@ The feed is a file stream of trade ticks with a declared schema.  Both jobs
 write through checkpointed file sinks, so a stopped query resumes where it
 left off without losing or repeating rows.
 
-The signal keeps, per symbol, the prices of the current partial block of ten
-and the next window number in ``applyInPandasWithState`` state.  Within a
-micro-batch a symbol's ticks are taken in arrival order ``(received_at,
-tick_id)``; every complete block emits one message.  State per symbol is
-under ten prices however long the stream runs.
+Files need not come in order of arrival, so the signal first lands the ticks
+it counts and closes a block of ten only when no earlier arrival can follow.
+All tasks together then number the arrivals of each symbol.  Such a step
+leaves, per symbol, the number of its next window and the ticks of blocks
+still open, and the next step continues from these.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
-from collections.abc import Iterator, Sequence
-from decimal import ROUND_HALF_UP, Decimal
+from collections.abc import Sequence
+from datetime import timedelta
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from candlewick.operators.ticks import BLOCK, CONFIDENCE, signal_message
-from candlewick.session import checkpoint_dir, ship_package
+from candlewick.operators.bars import TICK_SERIES
+from candlewick.operators.series import ordinal
+from candlewick.operators.ticks import BLOCK, CONFIDENCE, signal_message, ten_tick_signals
+from candlewick.session import checkpoint_dir, cut_lineage
 
 TICK_SCHEMA = ("tick_id bigint, symbol string, ts timestamp_ntz, received_at timestamp_ntz, price double, "
                "size double, side string")
-SIGNAL_SCHEMA = "symbol string, window_no bigint, action string"
-STATE_SCHEMA = "next_window bigint, prices array<double>"
-_CENT = Decimal("1e-12")
+COUNTED_SCHEMA = "symbol string, received_at timestamp_ntz, tick_id bigint, price double"
+#: Rows of a step: signals have an action, open ticks a price, and a symbol's next window number neither.
+STEP_SCHEMA = f"{COUNTED_SCHEMA}, window_no bigint, action string"
+#: How far behind the newest arrival a tick may land while a stream goes on.
+LATENESS = timedelta(hours=1)
+PAUSE_SECONDS = 10
 
 
 def read_tick_stream(spark: SparkSession, source: str, symbols: Sequence[str] | None = None,
@@ -51,49 +55,83 @@ def land_ticks(ticks: DataFrame, table_path: str, checkpoint_path: str, availabl
     return w.start(table_path)
 
 
-def _exact(p: float) -> Decimal:
-    return Decimal(repr(float(p))).quantize(_CENT, rounding=ROUND_HALF_UP)
-
-
-def _blocks(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Append a symbol's ticks to its partial block and emit every complete block."""
-    (symbol,) = key
-    if state.exists:
-        next_window, prices = state.get
-        prices = list(prices)
-    else:
-        next_window, prices = 0, []
-    frames = [b for b in batches if len(b)]
-    if frames:
-        rows = pd.concat(frames).sort_values(["received_at", "tick_id"], kind="mergesort")
-        prices.extend(float(p) for p in rows["price"])
-    out = []
-    while len(prices) >= BLOCK:
-        block, prices = prices[:BLOCK], prices[BLOCK:]
-        total = sum((_exact(p) for p in block), Decimal(0))
-        action = "BUY" if _exact(block[-1]) * BLOCK > total else "SELL"
-        out.append((symbol, next_window, action))
-        next_window += 1
-    state.update((next_window, prices))
-    yield pd.DataFrame(out, columns=["symbol", "window_no", "action"]).astype({"window_no": "int64"})
+def tick_signals(ticks: DataFrame) -> DataFrame:
+    """The ticks that count for the ten-tick signal: every delivery with a price.
 
+    ``write_signals`` puts them into blocks and writes the signals.
+    """
+    return ticks.filter(F.col("price").isNotNull()).select("symbol", "received_at", "tick_id", "price")
 
-def tick_signals(ticks: DataFrame) -> DataFrame:
-    """Ten-tick signals of a tick stream: ``symbol, window_no, action, confidence, message``."""
-    ship_package(ticks.sparkSession)
-    counted = ticks.filter(F.col("price").isNotNull()).select("symbol", "received_at", "tick_id", "price")
-    signals = counted.groupBy("symbol").applyInPandasWithState(
-        _blocks, SIGNAL_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    conf = F.lit(CONFIDENCE)
-    return signals.select("symbol", "window_no", "action", conf.alias("confidence"),
-                          signal_message(F.col("symbol"), F.col("action"), conf).alias("message"))
 
+def close_blocks(before: DataFrame, landed: DataFrame, lateness: timedelta | None = None) -> DataFrame:
+    """The rows of the next step, from those of the step before and the ticks landed since.
 
-def write_signals(signals: DataFrame, path: str, checkpoint_path: str, available_now: bool = True):
-    """Write signal rows (with their JSON message) through a checkpointed sink."""
-    w = signals.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
-    return w.start(path)
+    With a ``lateness``, blocks stay open until their last tick is further than that behind the newest.
+    """
+    ticks = landed.unionByName(before.filter("price is not null").select(landed.columns))
+    series = cut_lineage(ordinal(ticks, TICK_SERIES, ["received_at", "tick_id", "price"], "received_at", bucket="minute"))
+    final = F.lit(True) if lateness is None else F.col("received_at") < F.col("newest") - F.lit(lateness)
+    newest = series.agg(F.max("received_at").alias("newest"))
+    # The ticks that nothing can precede any more are the first of their symbol.
+    closed = series.crossJoin(F.broadcast(newest)).groupBy("symbol").agg(
+        F.floor(F.count_if(final) / BLOCK).alias("closed"))
+    first = before.filter("price is null and action is null").select("symbol", F.col("window_no").alias("first"))
+    symbols = closed.join(first, "symbol", "full").select(
+        "symbol", F.coalesce("first", F.lit(0)).alias("first"),
+        (F.coalesce("first", F.lit(0)) + F.coalesce("closed", F.lit(0))).alias("next"))
+    numbered = series.join(F.broadcast(symbols), "symbol").withColumn("idx", F.col("idx") + F.col("first") * BLOCK)
+    done = F.col("idx") < F.col("next") * BLOCK
+    signals = ten_tick_signals(numbered.filter(done).withColumnRenamed("received_at", "ts"))
+    return (numbered.filter(~done).select(landed.columns)
+            .unionByName(signals.select("symbol", "window_no", "action"), allowMissingColumns=True)
+            .unionByName(symbols.select("symbol", F.col("next").alias("window_no")), allowMissingColumns=True))
+
+
+def _read_feed(ticks: DataFrame, path: str, checkpoint_path: str, lateness: timedelta | None):
+    """Land the files that are there, take one step and write its signals; returns the finished query."""
+    spark = ticks.sparkSession
+    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    steps = to_path(f"{checkpoint_path}/steps")
+    fs = steps.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.mkdirs(steps)
+    last = max((int(f.getPath().getName()) for f in fs.listStatus(steps)), default=0)
+    # Ticks of a run that stopped before its step carry the same number and join this one.
+    (ticks.withColumn("step", F.lit(last + 1)).writeStream.format("parquet").partitionBy("step")
+     .option("checkpointLocation", f"{checkpoint_path}/landing").trigger(availableNow=True)
+     .start(f"{checkpoint_path}/ticks").awaitTermination())
+    landed = (spark.read.schema(f"{COUNTED_SCHEMA}, step int").parquet(f"{checkpoint_path}/ticks")
+              .filter(F.col("step") == last + 1).drop("step"))
+    if not last or lateness is None or not landed.isEmpty():
+        before = (spark.read.schema(STEP_SCHEMA).parquet(f"{checkpoint_path}/steps/{last}") if last
+                  else spark.createDataFrame([], STEP_SCHEMA))
+        # A step shows up whole or not at all, so one that was cut short is simply taken again.
+        fresh = f"{checkpoint_path}/step-{uuid.uuid4().hex}"
+        close_blocks(before, landed, lateness).write.parquet(fresh)
+        if not fs.rename(to_path(fresh), to_path(f"{checkpoint_path}/steps/{last + 1}")):
+            raise OSError(f"could not move {fresh} to {checkpoint_path}/steps/{last + 1}")
+    conf = F.lit(CONFIDENCE)
+    signals = spark.readStream.schema(STEP_SCHEMA).parquet(f"{checkpoint_path}/steps/*").filter("action is not null").select(
+        "symbol", "window_no", "action", conf.alias("confidence"),
+        signal_message(F.col("symbol"), F.col("action"), conf).alias("message"))
+    query = (signals.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_path}/signals")
+             .outputMode("append").trigger(availableNow=True).start(path))
+    query.awaitTermination()
+    return query
+
+
+def write_signals(ticks: DataFrame, path: str, checkpoint_path: str, available_now: bool = True,
+                  lateness: timedelta | None = None):
+    """Write ``symbol, window_no, action, confidence, message`` of every complete block through a checkpointed sink.
+
+    Reads the files that are there and returns the finished query.  Without a ``lateness`` no earlier
+    arrival may land afterwards, and all complete blocks are written.  With one, a block waits until
+    ticks that arrived more than ``lateness`` after it have landed; a later run writes it.
+    If not ``available_now``, goes on reading new files until interrupted.
+    """
+    while not available_now:
+        _read_feed(ticks, path, checkpoint_path, LATENESS if lateness is None else lateness)
+        time.sleep(PAUSE_SECONDS)
+    return _read_feed(ticks, path, checkpoint_path, lateness)
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:

@@ -1,4 +1,5 @@
 import shutil
+from datetime import timedelta
 
 from pyspark.sql import functions as F
 
@@ -30,6 +31,27 @@ def test_stream_signals_equal_batch_twin_across_restart(spark, data_dir, tmp_pat
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_stream_signals_do_not_depend_on_how_files_are_read(spark, data_dir, tmp_path):
+    ticks = read_table(spark, f"{data_dir.rstrip('/')}/sf0.001", "trade_ticks")
+    want = tick_jobs.arrival_signals(ticks).select("symbol", "window_no", "action")
+    # Arrival times of the three files interleave; the last one, with recent ticks only, lands after a stop.
+    feed, out, ck = (str(tmp_path / name) for name in ("feed", "signals", "ck"))
+    wait = timedelta(days=90)
+    recent = F.col("received_at") >= ticks.agg(F.max("received_at")).first()[0] - wait
+    part = F.when(recent & (F.col("tick_id") % 3 == 2), 2).otherwise(F.col("tick_id") % 2)
+    parts = [ticks.filter(part == k).coalesce(1) for k in range(3)]
+    for rows in parts[:2]:
+        rows.write.mode("append").parquet(feed)
+    stream = S.tick_signals(S.read_tick_stream(spark, feed, max_files_per_trigger=1))
+    S.write_signals(stream, out, ck, lateness=wait)
+    early = spark.read.parquet(out).count()
+    parts[2].write.mode("append").parquet(feed)
+    S.write_signals(stream, out, ck)
+    got = spark.read.parquet(out).select("symbol", "window_no", "action")
+    assert 0 < early < got.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_landing_keeps_every_selected_row(spark, data_dir):
     root = f"{data_dir.rstrip('/')}/sf0.001"
     got = S.tick_stream_landing(spark, root, ["ORX-USD"])
