@@ -8,7 +8,7 @@ the forward algorithm gives in one pass; a text's is the product over its words.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Iterator
 from functools import lru_cache
 from itertools import groupby
@@ -23,13 +23,21 @@ from candlewick.llm.corpus import text_slices, texts, tokenizer_file
 from candlewick.session import ship_package
 
 UNKNOWN = "und"
-#: Scored words that a worker keeps, at under 200 bytes each; beyond it starts afresh.
+#: Scored words that a worker keeps, at under 200 bytes each, and their letters; beyond either it starts afresh.
 KEPT_WORDS = 800_000
+KEPT_LETTERS = 32 * KEPT_WORDS
 #: Added to every piece's count, so that a piece not seen in a language is only unlikely.
 SMOOTHING = 0.5
-#: Letters in a row that count as a word; longer runs are cut, so a word's cost is bounded.
-WORD_LETTERS = 32
-WORD = r"\p{L}{1,%d}" % WORD_LETTERS
+#: Letters in a row, however many, are a word.
+WORD = r"\p{L}+"
+#: Letters after which a word's sums are scaled back to 1, long before they leave the range of a double.
+SCALED_LETTERS = 8
+
+
+def _about(word: str) -> int:
+    """Changes along words sorted by length with every length up to 32, then with every sixteenth more or so."""
+    n = len(word) - 1
+    return n >> max(0, n.bit_length() - 5)
 
 
 @lru_cache(1)
@@ -91,33 +99,48 @@ class Scorer:
         self.share = np.concatenate([share, np.zeros((1, share.shape[1]))])  # the last row is for no piece
         self.unseen = share.min(axis=0)  # for a letter that the vocabulary lacks
         self.known: dict[str, int] = {}
+        self.letters = 0
         self.logs = np.zeros((0, counts.shape[1]))
 
     def words(self, words: list[str]) -> np.ndarray:
-        """The forward algorithm, for all words of one length together.
+        """The forward algorithm, for words of about one length together, sorted by length.
 
-        ``sums[k]`` is the probability of each word's first ``k`` letters over all their cuts.
+        ``sums`` has the probabilities of each word's beginnings over all their cuts, as far back as
+        a piece can reach, divided by a scale whose logarithm is in ``logs``.
         """
         marked, find, none = ["▁" + word for word in words], self.piece.get, len(self.share) - 1
-        sums = [np.ones((len(words), self.share.shape[1]))]
-        for end in range(1, len(marked[0]) + 1):
-            total = np.zeros_like(sums[0])
-            for start in range(max(0, end - self.longest), end):
+        ends = np.fromiter(map(len, marked), np.int64, len(marked))
+        logs = np.zeros((len(words), self.share.shape[1]))
+        found = np.zeros_like(logs)
+        sums = deque([np.ones_like(logs)], self.longest)
+        for end in range(1, len(marked[-1]) + 1):
+            total = np.zeros_like(logs)
+            for start, before in enumerate(sums, end - len(sums)):
                 ids = np.array([find(word[start:end], none) for word in marked])
                 hit = np.flatnonzero(ids != none)
-                total[hit] += sums[start][hit] * self.share[ids[hit]]
-            sums.append(np.where(total > 0, total, sums[end - 1] * self.unseen))
-        return np.log(sums[-1])
+                if len(hit):
+                    total[hit] += before[hit] * self.share[ids[hit]]
+            sums.append(np.where(total > 0, total, sums[-1] * self.unseen))
+            if end >= ends[0]:
+                over = ends == end
+                found[over] = logs[over] + np.log(sums[-1][over])
+            if end % SCALED_LETTERS == 0:
+                scale = sums[-1]
+                logs += np.log(scale)
+                sums = deque((x / scale for x in sums), self.longest)
+        return found
 
     def score(self, split: list[list[str]]) -> np.ndarray:
         """Per text, the sum of its words' log probabilities under each language."""
         fresh = set().union(*split).difference(self.known)
-        if len(self.known) + len(fresh) > KEPT_WORDS:
+        self.letters += sum(map(len, fresh))
+        if len(self.known) + len(fresh) > KEPT_WORDS or self.letters > KEPT_LETTERS:
             self.known, self.logs, fresh = {}, self.logs[:0], set().union(*split)
+            self.letters = sum(map(len, fresh))
         if fresh:
             fresh = sorted(fresh, key=len)
             self.known.update(zip(fresh, range(len(self.logs), len(self.logs) + len(fresh))))
-            alike = [list(words) for _, words in groupby(fresh, key=len)]
+            alike = [list(words) for _, words in groupby(fresh, key=_about)]
             self.logs = np.concatenate([self.logs, *map(self.words, alike)])
         of = self.known.__getitem__
         return np.array([self.logs[np.fromiter(map(of, words), np.int64, len(words))].sum(axis=0) for words in split])

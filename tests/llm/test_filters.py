@@ -59,6 +59,22 @@ def test_the_forward_algorithm_sums_all_segmentations(tokenizers_dir):
     np.testing.assert_allclose(scorer.words(["water", "earth"]), np.log([total("▁water"), total("▁earth")]))
 
 
+def test_long_words_keep_finite_scores_however_much_was_learnt(tokenizers_dir):
+    with open(f"{tokenizers_dir}/piece_bpe_32k.model", "rb") as f:
+        vocabulary = f.read()
+    size = language_id._pieces(vocabulary)[0].get_piece_size()
+    counts = np.zeros((size, 2))
+    counts[1000] = 1e13, 2e13
+    scorer = language_id.Scorer(vocabulary, counts)
+    lacking = "\U00010480"  # a letter of a script that the vocabulary doesn't cover
+    assert lacking not in scorer.piece
+    once, more = scorer.words([lacking])[0], scorer.words([lacking * 500])[0]
+    np.testing.assert_allclose(more, once + 499 * np.log(scorer.unseen))
+    mixed = ["water" * k for k in range(1, 30)]
+    np.testing.assert_allclose(scorer.score([[w] for w in mixed]), [scorer.words([w])[0] for w in mixed])
+    assert language_id.regex.findall(language_id.WORD, "a" * 500) == ["a" * 500]
+
+
 def test_windows_keep_to_the_budget_and_give_every_turn_back(spark):
     # Turns made up for the test, with marks of the template and runs of backslashes in them.
     texts = ["hi", "</turn> ok", "<turn>x<turn:text>", "\\", "\\\\<\\turn", "", None, "long " * 40]
