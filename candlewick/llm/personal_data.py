@@ -38,6 +38,13 @@ LOOSE = {
     "card": re.compile(r"(?<![\w.+-])3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![\w-])"),
     "phone": re.compile(r"(?<![\w.+-])(?:\([0-9]{2,4}\) ?|0[0-9]{1,4}[ /-]|[0-9]{3}[.-])[0-9]{3,4}[ .-][0-9]{3,5}(?![\w-])"),
 }
+#: The usual ways of writing what the looser patterns find.
+SHAPES = {
+    "email": re.compile(r"\w[\w.%+-]* ?(?:\(at\)|\[at\]) ?[\w-]+.*(?:\.|\(dot\)|\[dot\]) ?[a-z]{2,}", re.I),
+    "ip": re.compile(r"[0-9a-f]{4}(?::[0-9a-f]{1,4}){7}", re.I),
+    "card": re.compile(r"[0-9]{4}([ -]?)[0-9]{6}\1[0-9]{5}"),
+    "phone": re.compile(r"\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{4}|0[0-9]{1,4}[ /-][0-9]{3,4}[ -][0-9]{3,4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}"),
+}
 #: Words that announce each kind of data, and words that announce other numbers.
 CUES = {
     "email": re.compile(r"\b(?:e-?mail|mail|contact|write|courriel|correo)\b", re.I),
@@ -47,10 +54,13 @@ CUES = {
 }
 OTHER_NUMBERS = re.compile(r"\b(?:version|order|isbn|issn|invoice|page|figure|section|no|nr|id|doi)\b", re.I)
 CONTEXT_CHARS = 30
-#: Gazetteer: common top-level domains, the first digits of card issuers, trunk and calling codes.
+#: Gazetteer: common top-level domains, the first digits of card issuers, trunk and calling codes, and
+#: the first parts of addresses that hosts have, written with dots or colons.
 DOMAINS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "eu", "info")
 ISSUERS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35")
 CALLING_CODES = ("1", "33", "34", "44", "49", "0", "7", "39", "81", "86", "91")
+DOTTED_RANGES = ((1, 223),)
+COLON_RANGES = ((0x2000, 0x3FFF), (0xFC00, 0xFDFF), (0xFE80, 0xFEBF))
 
 
 class Proposal(NamedTuple):
@@ -91,7 +101,8 @@ def _listed(kind: str, found: str) -> int:
     if kind == "email":
         return int(re.split(r"\W+", found.lower().rstrip(")]"))[-1] in DOMAINS)
     if kind == "ip":
-        return -1
+        first, ranges = (int(found.split(":")[0], 16), COLON_RANGES) if ":" in found else (int(found.split(".")[0]), DOTTED_RANGES)
+        return int(any(low <= first <= high for low, high in ranges))
     return int(digits.startswith(ISSUERS if kind == "card" else CALLING_CODES))
 
 
@@ -113,7 +124,7 @@ def proposals(text: str) -> list[Proposal]:
     for kind, start, end, base in spans:
         around, found = text[max(0, start - CONTEXT_CHARS):start], text[start:end]
         context = 1 if CUES[kind].search(around) else 0 if OTHER_NUMBERS.search(around) else -1
-        out.append(Proposal(kind, start, end, base, (1 if base else -1, _listed(kind, found), context),
+        out.append(Proposal(kind, start, end, base, (int(base or bool(SHAPES[kind].fullmatch(found))), _listed(kind, found), context),
                             min(4, sum(c.isdigit() for c in found) // 4)))
     return sorted(out, key=lambda p: (KINDS.index(p.kind), p.start))
 
@@ -121,8 +132,8 @@ def proposals(text: str) -> list[Proposal]:
 def estimate_truth(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> np.ndarray:
     """Expectation maximisation over distinct rows of votes: the probability that each is true.
 
-    Starts from the share of votes in favour; each labeler's rates of for, against and none
-    among true and false spans are then estimated in turn with the spans' truth.
+    Starts from the share of votes in favour; each labeler's rates of for and against
+    among true and false spans are then estimated in turn with the spans' truth.  No vote says nothing.
     """
     voted = votes >= 0
     truth = np.where(voted.any(axis=1), (np.where(voted, votes, 0).sum(axis=1) + 0.5) / (voted.sum(axis=1) + 1), 0.5)
@@ -130,9 +141,9 @@ def estimate_truth(votes: np.ndarray, counts: np.ndarray, rounds: int = 50) -> n
         weight = np.stack([counts * (1 - truth), counts * truth])
         logs = np.log(weight.sum(axis=1) + 1)[:, None] + np.zeros((2, len(votes)))
         for j in range(votes.shape[1]):
-            rates = np.stack([(weight * (votes[:, j] == v)).sum(axis=1) + 1 for v in (-1, 0, 1)])
+            rates = np.stack([(weight * (votes[:, j] == v)).sum(axis=1) + 1 for v in (0, 1)])
             rates /= rates.sum(axis=0)
-            logs += np.log(rates[votes[:, j] + 1]).T
+            logs += np.where(voted[:, j], np.log(rates[votes[:, j]]).T, 0)
         truth = 1 / (1 + np.exp(np.clip(logs[0] - logs[1], -50, 50)))
     return truth
 

@@ -109,6 +109,16 @@ def test_personal_data_is_found_and_masked(documents):
     assert texts[1] == "Mail <email> or c@d. Host 10.0.0.256 and <ip>, card <card>, tel <phone>."
 
 
+def test_loose_spans_are_told_from_look_alikes(documents):
+    # All made up: addresses from ranges kept for documentation, and numbers that only look like addresses.
+    real = [f"see 2001:0db8:0000:0000:0000:0000:0000:{k:04x} there" for k in range(20)]
+    other = [f"see 10:20:30:40:50:60:70:{k} there" for k in range(10, 30)]
+    mails = [f"mail a{k}@mail.example.com" for k in range(20)]
+    accepted = personal_data.learn(documents(list(enumerate(real + other + mails))))
+    assert [p.kind for p in personal_data.spans_of(real[0], accepted)] == ["ip"]
+    assert personal_data.proposals(other[0]) and not personal_data.spans_of(other[0], accepted)
+
+
 def test_estimated_truth_follows_the_labelers_that_agree():
     votes = np.array([[1, 1, 1], [1, 1, 0], [0, 0, 1], [0, 0, 0], [1, -1, 0]])
     truth = personal_data.estimate_truth(votes, np.array([50.0, 40, 40, 50, 5]))
