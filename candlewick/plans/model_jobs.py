@@ -3,6 +3,9 @@ score windows with a supplied model, and report and compare classification metri
 
 from __future__ import annotations
 
+import uuid
+import warnings
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,6 +13,7 @@ from candlewick.operators import datasets, models, scaling, supplied
 from candlewick.operators.bars import SERIES
 from candlewick.operators.portfolio import threshold_signal
 from candlewick.plans.indicator_jobs import load_series
+from candlewick.session import checkpoint_dir
 from candlewick.sources.tables import read_table
 
 SIX = ["close", "open", "high", "low", "volume", "change"]
@@ -121,9 +125,18 @@ def compare_barrier_models(spark, tables_dir):
 
 
 def daily_forecast(spark, tables_dir):
-    """Current and predicted price and a banded signal from every supplied daily model."""
+    """Current and predicted price and a banded signal from every supplied daily model.
+
+    Models whose symbol has too little history are written to a table of their own, which a warning names.
+    """
     history = supplied.daily_history(read_table(spark, tables_dir, "candle_history"))
-    return supplied.daily_forecasts(history, read_table(spark, tables_dir, "forecast_models"))
+    supplied_models = read_table(spark, tables_dir, "forecast_models")
+    skipped = f"{checkpoint_dir(spark).rstrip('/')}/daily-forecast-gaps-{uuid.uuid4().hex}"
+    supplied.short_histories(history, supplied_models).write.parquet(skipped)
+    count = spark.read.parquet(skipped).count()
+    if count:
+        warnings.warn(f"daily models skipped for too little history: {count}, listed in {skipped}", stacklevel=2)
+    return supplied.daily_forecasts(history, supplied_models)
 
 
 def daily_forecast_gaps(spark, tables_dir):
