@@ -77,3 +77,25 @@ def keep_located(docs: DataFrame, kept: DataFrame) -> DataFrame:
     at = [c.alias(f"_{name}") for c, name in zip(located(), ("file", "row"))]
     same = (F.col("_file") == kept["file"]) & (F.col("_row") == kept["row"])
     return docs.select("*", *at).join(kept.select("file", "row"), same, "left_semi").select(*docs.columns)
+
+
+#: Makes A-Z lower case and every ASCII character that is neither letter nor digit a space; UTF-8 bytes beyond ASCII stay.
+_FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
+
+
+def folded_words(text: bytes) -> list[bytes]:
+    """Words of ASCII letters and digits and of all characters beyond ASCII, with A-Z lower-cased."""
+    return text.translate(_FOLD).split()
+
+
+def blocks(items: DataFrame, id_col: str, text_col: str, limit: int) -> Iterator[pa.Table]:
+    """``id, text`` of ``items`` in parts of about ``limit`` bytes, small enough to travel with a job.
+
+    Usually that is one part.  Rows with the same id come together, repeated rows once,
+    and rows without a text are left out.
+    """
+    rows = items.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("text is not null").distinct()
+    size = rows.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 0
+    parts = -(-size // limit)
+    for k in range(parts):
+        yield rows.filter(F.pmod(F.xxhash64("id"), F.lit(parts)) == k).orderBy("id", "text").toArrow()

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm import byte_bpe, exact_dedup, language_id, personal_data, quality_rules
-from candlewick.llm import repeated_passages, sequence_packing, simhash, url_filter
+from candlewick.llm import byte_bpe, decontamination, exact_dedup, language_id, personal_data, quality_rules
+from candlewick.llm import ranked_search, repeated_passages, sequence_packing, simhash, url_filter, word_runs
 from candlewick.llm.corpus import read_table
 
 #: Host, path and verdict of the sites and language sections that a crawl keeps or leaves out.
@@ -84,3 +84,28 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.withColumn("base", base).select(
         "doc_id", *counts, F.sha2(personal_data.joined(F.col("base")), 256).alias("base_sha256"),
         personal_data.joined(F.col("spans")).alias("spans"))
+
+
+def rank_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item."""
+    return ranked_search.search(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def find_benchmark_items(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document, how many of its words stand in passages of benchmark items, and which items these are."""
+    found = decontamination.find_items(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    items = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("bigint").alias("n_items"),
+                        F.sha2(items, 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"), "spans")
+
+
+def run_digests(docs: DataFrame) -> DataFrame:
+    """Number of runs in every document, the longest one, and digests of all runs and of the text without their repeats."""
+    found = word_runs.find_runs(docs)
+    longest = F.expr("array_max(transform(runs, r -> struct(r.length, -r.start as before, -r.period as shortest, r)))")
+    lines = F.array_join(F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"])), "\n")
+    return found.withColumn("most", longest["r"]).select(
+        "doc_id", F.size("runs").cast("bigint").alias("n_runs"), "most.start", "most.length", "most.period",
+        F.expr("1000 * most.length div most.period").alias("exponent_milli"),
+        F.sha2(F.when(F.size("runs") > 0, F.concat(lines, F.lit("\n"))).otherwise(""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"))
