@@ -6,6 +6,7 @@ from __future__ import annotations
 import warnings
 from collections.abc import Sequence
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,18 +41,23 @@ def read_raw_csv(spark: SparkSession, glob: str, width: int | None = None) -> Da
 
 
 def dump_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """The lines of minute dumps as ``line_id, file_name, line_no, line``; missing files are skipped with a warning.
-
-    ``line_no`` puts a file's lines in order: the byte at which the block read by a task starts,
-    then the line's place in that task.
-    """
+    """The lines of minute dumps as ``line_id, file_name, line_no, line``; missing files are skipped with a warning."""
     found = [path for path in paths if table_exists(spark, path)]
     if not found:
         raise FileNotFoundError(f"none of the {len(paths)} dump files exists")
     if len(found) < len(paths):
         warnings.warn(f"skipped missing dump files: {sorted(set(paths) - set(found))}", stacklevel=2)
+    return _numbered_lines(spark.read.text(found))
+
+
+def _numbered_lines(text: DataFrame) -> DataFrame:
+    """``line_id, file_name, line_no, line`` of text files.
+
+    ``line_no`` puts a file's lines in order: the byte at which the block read by a task starts,
+    then the line's place in that task.
+    """
     row = F.monotonically_increasing_id()
-    return spark.read.text(found).select(
+    return text.select(
         row.alias("line_id"), F.col("_metadata.file_name").alias("file_name"),
         F.struct(F.col("_metadata.file_block_start").alias("block"), row.alias("row")).alias("line_no"),
         F.col("value").alias("line"))
@@ -62,6 +68,44 @@ def read_dump_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return landing.parse_dump_lines(dump_lines(spark, paths))
 
 
+def rebuild_dump_timeline(spark: SparkSession, folder: str, periods: Sequence[str], table: str) -> DataFrame:
+    """Rebuild the minute timeline from the dumps in ``folder`` and report what each expected file gave.
+
+    For every symbol in the folder and each of ``periods``, a file ``SYMBOL_1min_PERIOD`` ending in ``.txt`` or ``.csv``
+    is expected; other files aren't read.  The first line of a minute counts, by file name and place, and
+    gives a bar if it is complete.  The bars are written to ``table`` as Parquet, sorted by symbol and time,
+    with the file that each comes from.
+
+    Returns ``symbol, period, found, lines, bars, first_ts, last_ts``, one row per symbol and period; a missing file
+    has no lines and is named in a warning.  Raises ``FileNotFoundError`` if there is none of them.
+    """
+    # Spark lists the files on the driver for any scan; empty ones, which no scan shows, are there too.
+    names = [(unquote(path.rsplit("/", 1)[-1]),) for path in spark.read.text(folder).inputFiles()]
+    listed = spark.createDataFrame(names, "file_name string")
+    symbol = landing.symbol_from_file(F.col("file_name")).alias("symbol")
+    period = F.regexp_extract("file_name", r"^[^_]*_1min_(.*)\.(?:txt|csv)$", 1).alias("period")
+    listed = listed.select("file_name", symbol, period)
+    expected = listed.select("symbol").distinct().select("symbol", F.explode(F.array(*map(F.lit, periods))).alias("period"))
+    found = listed.filter(F.col("period").isin(*periods)).groupBy("symbol", "period").agg(F.count("*").alias("files"))
+    if found.isEmpty():
+        raise FileNotFoundError(f"no dump of the periods {', '.join(periods)} in {folder}")
+
+    expected_names = f"*_1min_{{{','.join(periods)}}}.{{txt,csv}}"
+    lines = _numbered_lines(spark.read.option("pathGlobFilter", expected_names).text(folder)).filter(period.isin(*periods))
+    landing.first_complete_bars(lines).orderBy("symbol", "ts").write.mode("overwrite").parquet(table)
+    bars = spark.read.parquet(table).groupBy("symbol", period).agg(
+        F.count("*").alias("bars"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    read = lines.groupBy(symbol, period).agg(F.count("*").alias("lines"))
+    key = ["symbol", "period"]
+    report = expected.join(found, key, "left").join(read, key, "left").join(bars, key, "left").select(
+        *key, F.col("files").isNotNull().alias("found"), *(F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("lines", "bars")),
+        "first_ts", "last_ts")
+    missing = expected.join(found, key, "left_anti").agg(F.count("*"), F.min(F.concat_ws("_1min_", *key))).first()
+    if missing[0]:
+        warnings.warn(f"missing dump files: {missing[0]}, the first {missing[1]}", stacklevel=2)
+    return report
+
+
 def read_positional_csv(spark: SparkSession, glob: str, usecols: Sequence[int] = (0, 2, 3, 4, 5, 6),
                         names: Sequence[str] = ("date", "open", "high", "low", "close", "volume")) -> DataFrame:
     """Pick columns by position and name them; unreadable files are skipped."""
