@@ -1,19 +1,19 @@
 """Live trade feed: landing and the ten-tick BUY/SELL signal.
 
 The feed is a file stream of trade ticks with a declared schema.  Both jobs
-write through checkpointed file sinks, so a stopped query resumes where it
+write through checkpointed sinks, so a stopped query resumes where it
 left off without losing or repeating rows.
 
 Files need not come in order of arrival, so the signal first lands the ticks
 it counts and closes a block of ten only when no earlier arrival can follow.
-All tasks together then number the arrivals of each symbol.  Such a step
-leaves, per symbol, the number of its next window and the ticks of blocks
-still open, and the next step continues from these.
+All tasks together number the arrivals of each symbol in a batch of landed ticks.  A
+batch leaves, per symbol, the number of its next window and the ticks of blocks
+still open, and the next batch continues from these.  All that a batch writes lies in folders
+named after its number, so one that is repeated after a stop replaces its own output.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 from datetime import timedelta
@@ -25,15 +25,17 @@ from candlewick.operators.bars import TICK_SERIES
 from candlewick.operators.series import ordinal
 from candlewick.operators.ticks import BLOCK, CONFIDENCE, signal_message, ten_tick_signals
 from candlewick.session import checkpoint_dir, cut_lineage
+from candlewick.sources.files import table_exists
 
 TICK_SCHEMA = ("tick_id bigint, symbol string, ts timestamp_ntz, received_at timestamp_ntz, price double, "
                "size double, side string")
 COUNTED_SCHEMA = "symbol string, received_at timestamp_ntz, tick_id bigint, price double"
-#: Rows of a step: signals have an action, open ticks a price, and a symbol's next window number neither.
-STEP_SCHEMA = f"{COUNTED_SCHEMA}, window_no bigint, action string"
+#: Rows that a batch leaves: signals have an action, open ticks a price, and a symbol's next window number neither.
+STATE_SCHEMA = f"{COUNTED_SCHEMA}, window_no bigint, action string"
 #: How far behind the newest arrival a tick may land while a stream goes on.
 LATENESS = timedelta(hours=1)
-PAUSE_SECONDS = 10
+PAUSE = "10 seconds"
+SIGNAL_SCHEMA = "symbol string, window_no bigint, action string, confidence double, message string"
 
 
 def read_tick_stream(spark: SparkSession, source: str, symbols: Sequence[str] | None = None,
@@ -51,7 +53,7 @@ def read_tick_stream(spark: SparkSession, source: str, symbols: Sequence[str] |
 def land_ticks(ticks: DataFrame, table_path: str, checkpoint_path: str, available_now: bool = True):
     """Append the stream to a Parquet table through a checkpointed sink."""
     w = ticks.writeStream.format("parquet").option("checkpointLocation", checkpoint_path).outputMode("append")
-    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="10 seconds")
+    w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=PAUSE)
     return w.start(table_path)
 
 
@@ -64,22 +66,21 @@ def tick_signals(ticks: DataFrame) -> DataFrame:
 
 
 def close_blocks(before: DataFrame, landed: DataFrame, lateness: timedelta | None = None) -> DataFrame:
-    """The rows of the next step, from those of the step before and the ticks landed since.
+    """The rows that a batch leaves, from those of the batch before and the ticks landed since.
 
     With a ``lateness``, blocks stay open until their last tick is further than that behind the newest.
     """
     ticks = landed.unionByName(before.filter("price is not null").select(landed.columns))
     series = cut_lineage(ordinal(ticks, TICK_SERIES, ["received_at", "tick_id", "price"], "received_at", bucket="minute"))
-    final = F.lit(True) if lateness is None else F.col("received_at") < F.col("newest") - F.lit(lateness)
-    newest = series.agg(F.max("received_at").alias("newest"))
+    newest = series.agg(F.max("received_at")).first()[0]
+    final = F.lit(True) if lateness is None or newest is None else F.col("received_at") < F.lit(newest - lateness)
     # The ticks that nothing can precede any more are the first of their symbol.
-    closed = series.crossJoin(F.broadcast(newest)).groupBy("symbol").agg(
-        F.floor(F.count_if(final) / BLOCK).alias("closed"))
+    closed = series.groupBy("symbol").agg(F.floor(F.count_if(final) / BLOCK).alias("closed"))
     first = before.filter("price is null and action is null").select("symbol", F.col("window_no").alias("first"))
     symbols = closed.join(first, "symbol", "full").select(
         "symbol", F.coalesce("first", F.lit(0)).alias("first"),
         (F.coalesce("first", F.lit(0)) + F.coalesce("closed", F.lit(0))).alias("next"))
-    numbered = series.join(F.broadcast(symbols), "symbol").withColumn("idx", F.col("idx") + F.col("first") * BLOCK)
+    numbered = series.join(symbols, "symbol").withColumn("idx", F.col("idx") + F.col("first") * BLOCK)
     done = F.col("idx") < F.col("next") * BLOCK
     signals = ten_tick_signals(numbered.filter(done).withColumnRenamed("received_at", "ts"))
     return (numbered.filter(~done).select(landed.columns)
@@ -87,51 +88,49 @@ def close_blocks(before: DataFrame, landed: DataFrame, lateness: timedelta | Non
             .unionByName(symbols.select("symbol", F.col("next").alias("window_no")), allowMissingColumns=True))
 
 
-def _read_feed(ticks: DataFrame, path: str, checkpoint_path: str, lateness: timedelta | None):
-    """Land the files that are there, take one step and write its signals; returns the finished query."""
-    spark = ticks.sparkSession
-    to_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    steps = to_path(f"{checkpoint_path}/steps")
-    fs = steps.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.mkdirs(steps)
-    last = max((int(f.getPath().getName()) for f in fs.listStatus(steps)), default=0)
-    # Ticks of a run that stopped before its step carry the same number and join this one.
-    (ticks.withColumn("step", F.lit(last + 1)).writeStream.format("parquet").partitionBy("step")
-     .option("checkpointLocation", f"{checkpoint_path}/landing").trigger(availableNow=True)
-     .start(f"{checkpoint_path}/ticks").awaitTermination())
-    landed = (spark.read.schema(f"{COUNTED_SCHEMA}, step int").parquet(f"{checkpoint_path}/ticks")
-              .filter(F.col("step") == last + 1).drop("step"))
-    if not last or lateness is None or not landed.isEmpty():
-        before = (spark.read.schema(STEP_SCHEMA).parquet(f"{checkpoint_path}/steps/{last}") if last
-                  else spark.createDataFrame([], STEP_SCHEMA))
-        # A step shows up whole or not at all, so one that was cut short is simply taken again.
-        fresh = f"{checkpoint_path}/step-{uuid.uuid4().hex}"
-        close_blocks(before, landed, lateness).write.parquet(fresh)
-        if not fs.rename(to_path(fresh), to_path(f"{checkpoint_path}/steps/{last + 1}")):
-            raise OSError(f"could not move {fresh} to {checkpoint_path}/steps/{last + 1}")
+def signals_of(state: DataFrame) -> DataFrame:
+    """The messages among the rows that a batch leaves."""
     conf = F.lit(CONFIDENCE)
-    signals = spark.readStream.schema(STEP_SCHEMA).parquet(f"{checkpoint_path}/steps/*").filter("action is not null").select(
+    return state.filter("action is not null").select(
         "symbol", "window_no", "action", conf.alias("confidence"),
         signal_message(F.col("symbol"), F.col("action"), conf).alias("message"))
-    query = (signals.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_path}/signals")
-             .outputMode("append").trigger(availableNow=True).start(path))
-    query.awaitTermination()
-    return query
 
 
 def write_signals(ticks: DataFrame, path: str, checkpoint_path: str, available_now: bool = True,
                   lateness: timedelta | None = None):
-    """Write ``symbol, window_no, action, confidence, message`` of every complete block through a checkpointed sink.
+    """Write ``symbol, window_no, action, confidence, message`` of every complete block below ``path``, by batch.
 
-    Reads the files that are there and returns the finished query.  Without a ``lateness`` no earlier
-    arrival may land afterwards, and all complete blocks are written.  With one, a block waits until
-    ticks that arrived more than ``lateness`` after it have landed; a later run writes it.
-    If not ``available_now``, goes on reading new files until interrupted.
+    If ``available_now``, reads the files that are there and returns the query that closes blocks.  Without a
+    ``lateness`` no earlier arrival may land afterwards, and all complete blocks are written.  With one, a
+    block waits until ticks that arrived more than ``lateness`` after it have landed.
+    If not ``available_now``, both queries go on until stopped, with a ``lateness`` of an hour by default.
     """
-    while not available_now:
-        _read_feed(ticks, path, checkpoint_path, LATENESS if lateness is None else lateness)
-        time.sleep(PAUSE_SECONDS)
-    return _read_feed(ticks, path, checkpoint_path, lateness)
+    spark = ticks.sparkSession
+    trigger = {"availableNow": True} if available_now else {"processingTime": PAUSE}
+    wait = lateness if available_now or lateness else LATENESS
+
+    def close(landed: DataFrame, batch: int) -> None:
+        session = landed.sparkSession
+        # Batches are numbered from 0 and follow each other, so the one before has left its rows.
+        before = (session.read.schema(STATE_SCHEMA).parquet(f"{checkpoint_path}/state/{batch - 1}") if batch
+                  else session.createDataFrame([], STATE_SCHEMA))
+        close_blocks(before, landed, wait).write.mode("overwrite").parquet(f"{checkpoint_path}/state/{batch}")
+        state = session.read.schema(STATE_SCHEMA).parquet(f"{checkpoint_path}/state/{batch}")
+        signals_of(state).write.mode("overwrite").parquet(f"{path}/batch={batch}")
+
+    landing = (ticks.writeStream.format("parquet").option("checkpointLocation", f"{checkpoint_path}/landing")
+               .trigger(**trigger).start(f"{checkpoint_path}/ticks"))
+    if available_now:
+        landing.awaitTermination()
+    landed = spark.readStream.schema(COUNTED_SCHEMA).parquet(f"{checkpoint_path}/ticks")
+    return landed.writeStream.option("checkpointLocation", f"{checkpoint_path}/closing").trigger(**trigger).foreachBatch(close).start()
+
+
+def read_signals(spark: SparkSession, path: str) -> DataFrame:
+    """The messages that :func:`write_signals` has written below ``path``."""
+    if not table_exists(spark, path):
+        return spark.createDataFrame([], SIGNAL_SCHEMA)
+    return spark.read.schema(SIGNAL_SCHEMA).parquet(path).drop("batch")
 
 
 def _run_folder(spark: SparkSession, name: str) -> str:
@@ -155,4 +154,4 @@ def tick_stream_signals(spark: SparkSession, tables_dir: str):
     run = _run_folder(spark, "tick_signals")
     ticks = read_tick_stream(spark, f"{tables_dir.rstrip('/')}/trade_ticks*.parquet")
     write_signals(tick_signals(ticks), f"{run}/signals", f"{run}/checkpoint").awaitTermination()
-    return spark.read.parquet(f"{run}/signals").select("symbol", "window_no", "action", "confidence", "message")
+    return read_signals(spark, f"{run}/signals")

@@ -25,7 +25,7 @@ def test_stream_signals_equal_batch_twin_across_restart(spark, data_dir, tmp_pat
             shutil.copy(f, feed / f"p{part}-{f.name}")
         stream = S.read_tick_stream(spark, str(feed))
         S.write_signals(S.tick_signals(stream), out, ck).awaitTermination()
-    got = spark.read.parquet(out).select("symbol", "window_no", "action")
+    got = S.read_signals(spark, out).select("symbol", "window_no", "action")
     want = tick_jobs.arrival_signals(ticks).select("symbol", "window_no", "action")
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
@@ -43,11 +43,11 @@ def test_stream_signals_do_not_depend_on_how_files_are_read(spark, data_dir, tmp
     for rows in parts[:2]:
         rows.write.mode("append").parquet(feed)
     stream = S.tick_signals(S.read_tick_stream(spark, feed, max_files_per_trigger=1))
-    S.write_signals(stream, out, ck, lateness=wait)
-    early = spark.read.parquet(out).count()
+    S.write_signals(stream, out, ck, lateness=wait).awaitTermination()
+    early = S.read_signals(spark, out).count()
     parts[2].write.mode("append").parquet(feed)
-    S.write_signals(stream, out, ck)
-    got = spark.read.parquet(out).select("symbol", "window_no", "action")
+    S.write_signals(stream, out, ck).awaitTermination()
+    got = S.read_signals(spark, out).select("symbol", "window_no", "action")
     assert 0 < early < got.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
@@ -57,3 +57,27 @@ def test_landing_keeps_every_selected_row(spark, data_dir):
     got = S.tick_stream_landing(spark, root, ["ORX-USD"])
     want = read_table(spark, root, "trade_ticks").filter(F.col("symbol") == "ORX-USD")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_a_repeated_batch_replaces_its_own_signals(spark, data_dir, tmp_path):
+    ticks = read_table(spark, f"{data_dir.rstrip('/')}/sf0.001", "trade_ticks")
+    feed, out, ck = (str(tmp_path / name) for name in ("feed", "signals", "ck"))
+    half = F.col("received_at") < F.lit("2024-07-01").cast("timestamp_ntz")
+    for rows in (ticks.filter(half), ticks.filter(~half)):
+        rows.coalesce(1).write.mode("append").parquet(feed)
+        S.write_signals(S.tick_signals(S.read_tick_stream(spark, feed)), out, ck).awaitTermination()
+    want = S.read_signals(spark, out).collect()
+    # As after a stop between the batch's output and its entry in the engine's log.
+    commit = tmp_path / "ck" / "closing" / "commits" / "1"
+    commit.unlink()
+    commit.with_name(".1.crc").unlink()
+    S.write_signals(S.tick_signals(S.read_tick_stream(spark, feed)), out, ck).awaitTermination()
+    assert commit.exists()
+    assert sorted(S.read_signals(spark, out).collect()) == sorted(want) and want
+
+
+def test_an_empty_feed_gives_no_signals(spark, tmp_path):
+    feed = str(tmp_path / "feed")
+    spark.createDataFrame([], S.TICK_SCHEMA).write.parquet(feed)
+    S.write_signals(S.tick_signals(S.read_tick_stream(spark, feed)), str(tmp_path / "out"), str(tmp_path / "ck")).awaitTermination()
+    assert S.read_signals(spark, str(tmp_path / "out")).isEmpty()
