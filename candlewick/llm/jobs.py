@@ -26,9 +26,7 @@ def encode_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def pack_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pack all documents into training sequences; one row per placed piece."""
-    pieces = sequence_packing.cut_documents(read_table(spark, tables_dir, "documents"))
-    return sequence_packing.pack(pieces.select("doc_id", "piece", "start", "length",
-                                               F.crc32("token_ids").alias("ids_crc32")))
+    return sequence_packing.pack_documents(read_table(spark, tables_dir, "documents"), digests=True)
 
 
 def mark_exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Packing documents into token sequences of a fixed capacity.
 
-Documents are tokenised and cut into pieces no longer than a sequence.  Each
+Documents are tokenised and cut into pieces no longer than a sequence.  In the same step each
 partition packs its pieces best-fit, longest first, and gives off the sequences
 that are nearly full.  The others go on as items of their own: as few partitions as
 can hold them pack them again, until one partition does or packing stops
@@ -11,18 +11,20 @@ from __future__ import annotations
 
 import json
 import re
+import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from candlewick.llm.byte_bpe import KEPT_WORDS
+from candlewick.llm.byte_bpe import KEPT_WORDS, SHORT_BYTES, ShortWords
 from candlewick.llm.corpus import stored, text_slices, texts, tokenizer_file
 from candlewick.session import ship_package
 
@@ -32,7 +34,7 @@ SLACK = 1 / 512
 #: Items that one task packs at a time.
 ITEMS_PER_TASK = 200_000
 #: Bytes of items, with all that they carry, that a task holds at a time.
-BYTES_PER_TASK = 64 << 20
+BYTES_PER_TASK = 32 << 20
 
 #: str.split() also parts words at these control characters, which a tokenizer keeps.
 _KEPT_CONTROLS = re.compile("[\x1c-\x1f]")
@@ -47,30 +49,31 @@ def _byte_letters() -> list[str]:
 
 
 class WordIds:
-    """Token ids of white-space separated words, by a lower-casing byte-level tokenizer.
+    """Token ids of texts, by a lower-casing byte-level tokenizer that marks the ends of words.
 
     A worker keeps the words it has encoded from task to task.  Words of Latin letters
-    need no normalising but lower case, so they go straight to the tokenizer's model, which
-    is several times faster than its whole chain; all others take the chain.
+    need no normalising but lower case, so their merges are applied here to all new ones side by side, which
+    is many times faster than the tokenizer's whole chain; all other words take the chain, and so do whole
+    texts that hold one of its special tokens.
     """
 
     def __init__(self, content: bytes):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(content.decode())
-        self.tokenizer.encode_special_tokens = True
-        self.model = self.tokenizer.model
-        self.split = regex.compile(json.loads(content)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
-        self.letters = dict(enumerate(_byte_letters()))
+        told = json.loads(content)
+        self.special = [token["content"] for token in told["added_tokens"]]
+        self.split = regex.compile(told["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
+        vocabulary, end = told["model"]["vocab"], told["model"]["end_of_word_suffix"]
+        pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in told["model"]["merges"]]
+        letters = _byte_letters()
+        self.short = ShortWords([vocabulary[c] for c in letters],
+                                {vocabulary[a] << 32 | vocabulary[b]: rank for rank, (a, b) in enumerate(pairs)},
+                                [vocabulary[c + end] for c in letters], [vocabulary[a + b] for a, b in pairs])
         self.known: dict[str, bytes] = {}
 
-    def latin(self, word: str) -> bytes:
-        ids = array("I")
-        for part in [word.lower()] if word.isalpha() else self.split(word.lower()):
-            if not (part.isascii() and part.isprintable()):
-                part = part.encode().decode("latin-1").translate(self.letters)
-            ids.extend([token.id for token in self.model.tokenize(part)])
-        return ids.tobytes()
+    def chain(self, texts: list[str]) -> list[bytes]:
+        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def learn(self, split: list[list[str]]) -> dict[str, bytes]:
         """The ids of at least the words in ``split``."""
@@ -78,52 +81,79 @@ class WordIds:
         if len(self.known) + len(fresh) > KEPT_WORDS:
             self.known.clear()
             fresh = set().union(*split)
-        other = [word for word in fresh if not word.isascii() and max(word) >= "\u0100"]
-        self.known.update((word, self.latin(word)) for word in fresh.difference(other))
-        for word, e in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[word] = array("I", e.ids).tobytes()
+        other = [word for word in fresh if len(word) > SHORT_BYTES or not word.isascii() and max(word) >= "\u0100"]
+        latin = list(fresh.difference(other))
+        parts = [[low] if (low := word.lower()).isalpha() else self.split(low) for word in latin]
+        encoded = iter(self.short.encode([part.encode() for own in parts for part in own]))
+        self.known.update((word, b"".join(islice(encoded, len(own)))) for word, own in zip(latin, parts))
+        self.known.update(zip(other, self.chain(other)))
         return self.known
 
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The packed ids of each text."""
+        whole = {k for k, text in enumerate(texts) if any(token in text for token in self.special)}
+        split = [[] if k in whole else _SPACES.split(t) if _KEPT_CONTROLS.search(t) else t.split() for k, t in enumerate(texts)]
+        known = self.learn(split)
+        return [self.chain([texts[k]])[0] if k in whole else b"".join(map(known.__getitem__, words)) for k, words in enumerate(split)]
+
 
 @lru_cache(1)
 def word_ids(content: bytes) -> WordIds:
     return WordIds(content)
 
 
-def cut_documents(docs: DataFrame, tokenizer: bytes | None = None, end_id: int = 1, capacity: int = CAPACITY,
-                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``doc_id, piece, start, length, token_ids`` of every document's tokens and the ``end_id`` after them.
-
-    ``tokenizer`` is the content of a ``tokenizers`` JSON file that lower-cases, drops white
-    space and splits words by one pattern, by default ``word_bpe_49k.json``.  Only documents longer than
-    ``capacity`` are cut; a null or empty text is a piece of one token.  Ids are
-    packed little-endian unsigned 32-bit integers.
-    """
-    spark = docs.sparkSession
+def _cutter(spark: SparkSession, tokenizer: bytes | None, end_id: int, capacity: int, digests: bool):
+    """A function that turns Arrow batches of ``doc_id, text`` into batches of pieces."""
     ship_package(spark)
     held = spark.sparkContext.broadcast(tokenizer or tokenizer_file("word_bpe_49k.json"))
+    end = array("I", [end_id]).tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words_of = word_ids(held.value)
         for part in text_slices(batches):
-            split = [_SPACES.split(t) if _KEPT_CONTROLS.search(t) else t.split() for t in part.column("text").to_pylist()]
-            known = words_of.learn(split)
             row, piece, start, ids = [], [], [], []
-            for i, words in enumerate(split):
-                whole = b"".join([*map(known.__getitem__, words), array("I", [end_id]).tobytes()])
+            for i, whole in enumerate(word_ids(held.value).encode(part.column("text").to_pylist())):
+                whole += end
                 for k, at in enumerate(range(0, len(whole), 4 * capacity)):
                     row.append(i)
                     piece.append(k)
                     start.append(at // 4)
                     ids.append(whole[at:at + 4 * capacity])
+            last = pa.array(map(zlib.crc32, ids), pa.int64()) if digests else pa.array(ids, pa.binary())
             yield pa.RecordBatch.from_arrays(
                 [part.column("doc_id").take(pa.array(row, pa.int64())), pa.array(piece, pa.int32()),
-                 pa.array(start, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(ids, pa.binary())],
-                ["doc_id", "piece", "start", "length", "token_ids"])
+                 pa.array(start, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), last],
+                ["doc_id", "piece", "start", "length", "ids_crc32" if digests else "token_ids"])
+
+    return cut
+
+
+def _piece_type(rows: DataFrame, digests: bool) -> StructType:
+    last = "ids_crc32 bigint" if digests else "token_ids binary"
+    return StructType([StructField("doc_id", rows.schema["doc_id"].dataType), *StructType.fromDDL(
+        f"piece int, start bigint, length bigint, {last}").fields])
+
+
+def cut_documents(docs: DataFrame, tokenizer: bytes | None = None, end_id: int = 1, capacity: int = CAPACITY,
+                  id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """``doc_id, piece, start, length, token_ids`` of every document's tokens and the ``end_id`` after them.
 
+    ``tokenizer`` is the content of a ``tokenizers`` JSON file that lower-cases, drops white
+    space, splits words by one pattern and marks their ends, by default ``word_bpe_49k.json``.  Its special tokens count
+    as such where a text holds them.  Only documents longer than ``capacity`` are cut; a null or empty text is a
+    piece of one token.  Ids are packed little-endian unsigned 32-bit integers.
+    """
     rows = texts(docs, id_col, text_col)
-    return rows.mapInArrow(cut, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, piece int, start bigint, "
-                                "length bigint, token_ids binary")
+    return rows.mapInArrow(_cutter(docs.sparkSession, tokenizer, end_id, capacity, False), _piece_type(rows, False))
+
+
+def pack_documents(docs: DataFrame, tokenizer: bytes | None = None, end_id: int = 1, capacity: int = CAPACITY,
+                   digests: bool = False) -> DataFrame:
+    """The pieces of :func:`cut_documents` with their place in a sequence, as :func:`pack` gives it.
+
+    Cutting and the first packing share one Python worker.  With ``digests``, ``ids_crc32`` takes the place of the ids.
+    """
+    rows = texts(docs)
+    return _pack(rows, _piece_type(rows, digests), capacity, _cutter(docs.sparkSession, tokenizer, end_id, capacity, digests))
 
 
 def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
@@ -155,11 +185,25 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     Every row is placed exactly once, without gaps inside a sequence; rows may
     repeat.  Columns of those two names in the input are replaced.
     """
-    spark = pieces.sparkSession
-    ship_package(spark)
-    pieces = pieces.drop("sequence_id", "offset")
-    names, row_type = pieces.columns, pieces.schema.simpleString()
-    schema = f"length bigint, members array<{row_type}>"
+    pieces = pieces.drop("sequence_id", "offset").withColumn("length", F.col("length").cast("bigint"))
+    return _pack(pieces, pieces.schema, capacity, iter)
+
+
+def _pack(rows: DataFrame, piece: StructType, capacity: int, cut) -> DataFrame:
+    """Pack the pieces that ``cut`` makes of the Arrow batches of ``rows``."""
+    ship_package(rows.sparkSession)
+    names = piece.names
+    schema = f"length bigint, members array<{piece.simpleString()}>"
+
+    def merge_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def items() -> Iterator[pa.RecordBatch]:
+            for batch in cut(batches):
+                whole = pa.StructArray.from_arrays(batch.columns, names)
+                ones = pa.ListArray.from_arrays(pa.array(range(batch.num_rows + 1), pa.int32()), whole)
+                yield pa.RecordBatch.from_arrays([batch.column("length"), ones], ["length", "members"])
+
+        yield from merge(items())
+        pa.default_memory_pool().release_unused()
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, rows, size = [], 0, 0
@@ -198,9 +242,8 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*rows.flatten(), pa.array(sequence), pa.array(offset)],
                                              [*names, "sequence_id", "offset"])
 
-    items = pieces.select(F.col("length").cast("bigint").alias("length"), F.array(F.struct("*")).alias("members"))
     full = F.col("length") >= int(capacity * (1 - SLACK))
-    current = stored(items.mapInArrow(merge, schema), "packing")
+    current = stored(rows.mapInArrow(merge_pieces, schema), "packing")
     bins, left = current.filter(full), current.filter(~full)
     count, tasks, before = left.count(), 0, 0
     while count > 1 and tasks != 1 and not (tasks and count > 0.98 * before):
@@ -209,5 +252,5 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
         bins, left = bins.unionByName(current.filter(full)), current.filter(~full)
         count = left.count()
     numbered = bins.unionByName(left).select(F.monotonically_increasing_id().alias("sequence_id"), "members")
-    return numbered.mapInArrow(unfold, StructType([*pieces.schema.fields, StructField("sequence_id", LongType()),
+    return numbered.mapInArrow(unfold, StructType([*piece.fields, StructField("sequence_id", LongType()),
                                                    StructField("offset", LongType())]))

@@ -1,6 +1,8 @@
 """Encoding, decoding and packing against the public tokenizer libraries."""
 
 import os
+import random
+import zlib
 from collections import defaultdict
 
 import numpy as np
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import byte_bpe, sequence_packing
 
-TEXTS = [None, "", " ", "a", "Hello  world's\n\n end ", "aaaaaaaaaaaaa", "naïve café — 12345 \x1c\u00a0x", "<|endoftext|> İSTANBUL Σας",
+TEXTS = [None, "", " ", "a", "Hello  world's\n\n end ", "aaaaaaaaaaaaa", "naïve café — 12345 \x1c\u00a0x", "<|endoftext|> İSTANBUL Σας", "a <|endoftext|> b",
          "日本語のテキスト " * 50, "the cat " * 6000, "x" * 5000]
 
 
@@ -31,8 +33,13 @@ def test_packing_places_every_token_once_without_gaps(spark, documents, tokenize
     from tokenizers import Tokenizer
 
     library = Tokenizer.from_file(os.path.join(tokenizers_dir, "word_bpe_49k.json"))
-    library.encode_special_tokens = True
-    placed = sequence_packing.pack(sequence_packing.cut_documents(documents(enumerate(TEXTS)), capacity=64), 64).collect()
+    docs = documents(enumerate(TEXTS))
+    placed = sequence_packing.pack_documents(docs, capacity=64).collect()
+    apart = sequence_packing.pack(sequence_packing.cut_documents(docs, capacity=64), 64)
+    piece = ["doc_id", "piece", "start", "length", "token_ids"]
+    assert sorted(r[:5] for r in placed) == sorted(map(tuple, apart.select(piece).collect()))
+    digests = sequence_packing.pack_documents(docs, capacity=64, digests=True).select("doc_id", "piece", "ids_crc32").collect()
+    assert sorted(map(tuple, digests)) == sorted((r.doc_id, r.piece, zlib.crc32(r.token_ids)) for r in placed)
     ids, sequences = defaultdict(dict), defaultdict(list)
     for r in placed:
         ids[r.doc_id][r.start] = np.frombuffer(r.token_ids, "<u4").tolist()
@@ -57,3 +64,15 @@ def test_items_that_fit_nowhere_together_end_the_rounds_and_empty_tables_pack_to
     pieces = spark.range(50).select("id", F.lit(60).cast("bigint").alias("length")).repartition(5)
     assert sequence_packing.pack(pieces, 100).agg(F.count_distinct("sequence_id")).first()[0] == 50
     assert sequence_packing.pack(pieces.limit(0), 100).count() == 0
+
+
+def test_latin_words_are_split_and_encoded_like_all_others(tokenizers_dir):
+    with open(os.path.join(tokenizers_dir, "byte_bpe_50k.tiktoken"), "rb") as f:
+        encoder = byte_bpe.Encoder(f.read())
+    rng = random.Random(7)
+    letters = [*map(chr, range(256)), *" \n'std"] * 2 + ["\u0101", "\u2028", "9"]
+    for _ in range(3000):
+        text = "".join(rng.choices(letters, k=rng.randint(0, 12)))
+        assert byte_bpe.split_words(text) == byte_bpe.regex.findall(byte_bpe.SPLIT_PATTERN, text)
+    words = ["".join(rng.choices("abtheing é", k=rng.randint(1, 14))) for _ in range(2000)]
+    assert encoder.short.encode([w.encode() for w in words]) == encoder.replay(words)
