@@ -38,7 +38,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Tokenise the documents and place them in sequences of 4096 tokens."""
-    return sequence_packing.pack(sequence_packing.cut_documents(docs))
+    return sequence_packing.pack_documents(docs)
 
 
 STAGES = [
