@@ -34,11 +34,11 @@ from candlewick.session import ship_package
 #: How the rank files' texts are split into words before any merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: The same split for texts of characters below U+0100, written with their letters, numbers and white space.
-_SPACE, _NUMBER = r"\t-\r \x85\xa0", "0-9\xb2\xb3\xb9\xbc-\xbe"
-_LETTER = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
-_LATIN = re.compile(f" ?[{_LETTER}]+|'(?:s|t|re|ve|m|ll|d)| ?[{_NUMBER}]+| ?[^{_SPACE}{_LETTER}{_NUMBER}]+"
-                    f"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+")
-_BEYOND_LATIN = re.compile("[^\x00-\xff]")
+SPACE, NUMBER = r"\t-\r \x85\xa0", "0-9\xb2\xb3\xb9\xbc-\xbe"
+LETTER = "A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff"
+_LATIN = re.compile(f" ?[{LETTER}]+|'(?:s|t|re|ve|m|ll|d)| ?[{NUMBER}]+| ?[^{SPACE}{LETTER}{NUMBER}]+"
+                    f"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+BEYOND_LATIN = re.compile("[^\x00-\xff]")
 _ANY = regex.compile(SPLIT_PATTERN)
 #: Words of the corpus whose ids are worked out once for all workers.
 FREQUENT_WORDS = 200_000
@@ -50,7 +50,7 @@ SHORT_BYTES = 32
 
 def split_words(text: str) -> list[str]:
     """The words that ``SPLIT_PATTERN`` finds."""
-    return (_ANY if _BEYOND_LATIN.search(text) else _LATIN).findall(text)
+    return (_ANY if BEYOND_LATIN.search(text) else _LATIN).findall(text)
 
 
 def read_ranks(content: bytes) -> dict[bytes, int]:

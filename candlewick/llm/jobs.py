@@ -78,7 +78,7 @@ def find_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data.find_spans(docs, personal_data.learn(docs))
     base = F.filter("spans", lambda s: s["base"])
     counts = [F.expr(f"size(filter(base, s -> s.kind = '{kind}'))").cast("bigint").alias(f"n_{kind}")
-              for kind in personal_data.KINDS]
+              for kind in personal_data.KINDS if kind != "secret"]
     return found.withColumn("base", base).select(
         "doc_id", *counts, F.sha2(personal_data.joined(F.col("base")), 256).alias("base_sha256"),
         personal_data.joined(F.col("spans")).alias("spans"))

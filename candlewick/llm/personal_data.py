@@ -1,9 +1,10 @@
 """Finding personal data with rules, votes and a classifier learnt without labels.
 
 Fixed patterns find e-mail addresses, IP addresses, card and phone numbers; these spans
-always count.  Looser patterns propose more spans, such as numbers written another way.
+always count.  Looser patterns propose more spans, such as numbers written another way, and
+tokens and keys that open an account.
 Three labelers vote on every proposal: its shape, a gazetteer of known domains, card
-issuers and calling codes, and the words before it.  Expectation maximisation over all
+issuers, calling codes and openings of keys, and the words before it.  Expectation maximisation over all
 votes estimates how far each labeler can be trusted, and a logistic classifier learnt from
 those estimates decides which loose proposals are personal data.
 """
@@ -11,8 +12,10 @@ those estimates decides which loose proposals are personal data.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -23,20 +26,23 @@ from pyspark.sql import functions as F
 from candlewick.llm.corpus import text_slices, texts
 from candlewick.session import ship_package
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
 SPAN = "struct<kind:string,start:int,end:int,base:boolean>"
 
+#: An address is found by the mark in its middle: the mark, the characters before it and what follows.
+ADDRESS = re.compile("@"), re.compile(r"[A-Za-z0-9._%+-]"), re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
+SPELLED_ADDRESS = (re.compile(r" ?(?:\(at\)|\[at\]) ?", re.I), re.compile(r"[\w.%+-]"),
+                   re.compile(r"[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+", re.I))
 BASE = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
-    "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
+    "ip": re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++)(\.[0-9]++)(\.[0-9]++)"),
+    "card": re.compile(r"[0-9](?:[\x20-]?[0-9])++"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
 LOOSE = {
-    "email": re.compile(r"[\w.%+-]+ ?(?:\(at\)|\[at\]) ?[\w-]+(?: ?(?:\.|\(dot\)|\[dot\]) ?[\w-]+)+", re.I),
     "ip": re.compile(r"(?<![\w:])(?:[0-9a-f]{1,4}:){7}[0-9a-f]{1,4}(?![\w:])", re.I),
     "card": re.compile(r"(?<![\w.+-])3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5}(?![\w-])"),
     "phone": re.compile(r"(?<![\w.+-])(?:\([0-9]{2,4}\) ?|0[0-9]{1,4}[ /-]|[0-9]{3}[.-])[0-9]{3,4}[ .-][0-9]{3,5}(?![\w-])"),
+    "secret": re.compile(r"(?<![\w./+-])[A-Za-z0-9_/+-]{20,}+(?![\w@])"),
 }
 #: The usual ways of writing what the looser patterns find.
 SHAPES = {
@@ -44,22 +50,29 @@ SHAPES = {
     "ip": re.compile(r"[0-9a-f]{4}(?::[0-9a-f]{1,4}){7}", re.I),
     "card": re.compile(r"[0-9]{4}([ -]?)[0-9]{6}\1[0-9]{5}"),
     "phone": re.compile(r"\([0-9]{2,4}\) ?[0-9]{3,4}[ -][0-9]{4}|0[0-9]{1,4}[ /-][0-9]{3,4}[ -][0-9]{3,4}|[0-9]{3}([.-])[0-9]{3}\1[0-9]{4}"),
+    "secret": re.compile(r"(?=\D*[0-9]\D*[0-9]\D*[0-9])(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_/+-]+"),
 }
+#: Keys and checksums alike are written this way, so it says nothing.
+HEXADECIMAL = re.compile("[0-9a-f]+|[0-9A-F]+")
+#: No usual way is longer.
+LONGEST_SHAPE = 320
 #: Words that announce each kind of data, and words that announce other numbers.
 CUES = {
     "email": re.compile(r"\b(?:e-?mail|mail|contact|write|courriel|correo)\b", re.I),
     "ip": re.compile(r"\b(?:ip|host|server|address|client)\b", re.I),
     "card": re.compile(r"\b(?:card|visa|amex|mastercard|credit|karte|carte|tarjeta)\b", re.I),
     "phone": re.compile(r"\b(?:tel|phone|telephone|telefon|teléfono|téléphone|call|fax|mobile|cell)\b", re.I),
+    "secret": re.compile(r"(?:token|secret|password|passwd|credential|bearer|authorization|api.?key|access.?key|private.?key)\b", re.I),
 }
-OTHER_NUMBERS = re.compile(r"\b(?:version|order|isbn|issn|invoice|page|figure|section|no|nr|id|doi)\b", re.I)
+OTHER_NUMBERS = re.compile(r"\b(?:version|order|isbn|issn|invoice|page|figure|section|no|nr|id|doi|commit|checksum|digest|hash|md5|sha1|sha256|uuid)\b", re.I)
 CONTEXT_CHARS = 30
-#: Gazetteer: common top-level domains, the first digits of card issuers, trunk and calling codes, and
+#: Gazetteer: common top-level domains, the first digits of card issuers, trunk and calling codes, sizes of keys, and
 #: the first parts of addresses that hosts have, written with dots or colons.
 DOMAINS = ("com", "org", "net", "edu", "gov", "io", "de", "fr", "es", "uk", "eu", "info")
 ISSUERS = ("4", "51", "52", "53", "54", "55", "34", "37", "6011", "65", "35")
 CALLING_CODES = ("1", "33", "34", "44", "49", "0", "7", "39", "81", "86", "91")
 DOTTED_RANGES = ((1, 223),)
+KEY_STARTS = ("AKIA", "ghp_", "gho_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-", "AIza", "eyJ")
 COLON_RANGES = ((0x2000, 0x3FFF), (0xFC00, 0xFDFF), (0xFE80, 0xFEBF))
 
 
@@ -87,7 +100,9 @@ def luhn(digits: str) -> bool:
 
 
 def _holds(kind: str, found: str) -> bool:
-    """The condition that a match of a fixed pattern must also meet."""
+    """The condition that a match of a pattern must also meet."""
+    if kind == "secret":
+        return bool(re.search("[0-9]", found) and re.search("[A-Za-z]", found))
     if kind == "ip":
         return all(len(part.lstrip("0")) < 4 and int(part.lstrip("0") or 0) <= 255 for part in found.split("."))
     digits = re.sub(r"[^0-9]", "", found)
@@ -100,31 +115,53 @@ def _listed(kind: str, found: str) -> int:
     digits = re.sub(r"[^0-9]", "", found)
     if kind == "email":
         return int(re.split(r"\W+", found.lower().rstrip(")]"))[-1] in DOMAINS)
+    if kind == "secret":
+        return 1 if found.startswith(KEY_STARTS) else -1
     if kind == "ip":
         first, ranges = (int(found.split(":")[0], 16), COLON_RANGES) if ":" in found else (int(found.split(".")[0]), DOTTED_RANGES)
         return int(any(low <= first <= high for low, high in ranges))
     return int(digits.startswith(ISSUERS if kind == "card" else CALLING_CODES))
 
 
+def _shaped(kind: str, found: str) -> int:
+    if kind == "secret" and HEXADECIMAL.fullmatch(found):
+        return -1
+    return int(len(found) <= LONGEST_SHAPE and bool(SHAPES[kind].fullmatch(found)))
+
+
+def _addresses(text: str, mark: re.Pattern, before: re.Pattern, after: re.Pattern) -> Iterator[tuple[int, int]]:
+    """Where addresses stand.  Each is read outward from its mark, so long runs of letters without one cost nothing."""
+    last = 0
+    for m in mark.finditer(text):
+        if m.start() >= last and (rest := after.match(text, m.end())):
+            start = m.start()
+            while start > last and before.match(text, start - 1):
+                start -= 1
+            if start < m.start():
+                last = rest.end()
+                yield start, last
+
+
 def proposals(text: str) -> list[Proposal]:
     """Base spans and loose proposals of a text, by kind and start; loose ones never overlap a base span."""
     if not re.search(r"[0-9@\[(]", text):
         return []
-    fixed = [(kind, m.start(), m.end()) for kind in KINDS if kind != "email" or "@" in text
-             for m in BASE[kind].finditer(text) if _holds(kind, m[0])]
+    fixed = [("email", *span) for span in _addresses(text, *ADDRESS)]
+    fixed += [(kind, *m.span()) for kind, pattern in BASE.items() for m in pattern.finditer(text) if _holds(kind, m[0])]
+    loose = [("email", *span) for span in _addresses(text, *SPELLED_ADDRESS)]
+    loose += [(kind, *m.span()) for kind, pattern in LOOSE.items() for m in pattern.finditer(text)
+              if kind not in ("card", "secret") or (luhn(re.sub(r"[^0-9]", "", m[0])) if kind == "card" else _holds(kind, m[0]))]
     taken, out = sorted((start, end) for _, start, end in fixed), []
+    reach = list(accumulate((end for _, end in taken), max))
     spans = [(*span, True) for span in fixed]
-    for kind in KINDS:
-        k = 0
-        for m in LOOSE[kind].finditer(text):
-            while k < len(taken) and taken[k][1] <= m.start():
-                k += 1
-            if (k == len(taken) or taken[k][0] >= m.end()) and (kind != "card" or luhn(re.sub(r"[^0-9]", "", m[0]))):
-                spans.append((kind, m.start(), m.end(), False))
+    for kind, start, end in loose:
+        k = bisect_left(taken, (end,))  # base spans that start before this one ends
+        if not k or reach[k - 1] <= start:
+            spans.append((kind, start, end, False))
     for kind, start, end, base in spans:
         around, found = text[max(0, start - CONTEXT_CHARS):start], text[start:end]
         context = 1 if CUES[kind].search(around) else 0 if OTHER_NUMBERS.search(around) else -1
-        out.append(Proposal(kind, start, end, base, (int(base or bool(SHAPES[kind].fullmatch(found))), _listed(kind, found), context),
+        out.append(Proposal(kind, start, end, base, (1 if base else _shaped(kind, found), _listed(kind, found), context),
                             min(4, sum(c.isdigit() for c in found) // 4)))
     return sorted(out, key=lambda p: (KINDS.index(p.kind), p.start))
 

@@ -15,16 +15,14 @@ import zlib
 from array import array
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from candlewick.llm.byte_bpe import KEPT_WORDS, SHORT_BYTES, ShortWords
+from candlewick.llm.byte_bpe import BEYOND_LATIN, KEPT_WORDS, LETTER, NUMBER, SHORT_BYTES, SPACE, ShortWords
 from candlewick.llm.corpus import stored, text_slices, texts, tokenizer_file
 from candlewick.session import ship_package
 
@@ -39,6 +37,8 @@ BYTES_PER_TASK = 32 << 20
 #: str.split() also parts words at these control characters, which a tokenizer keeps.
 _KEPT_CONTROLS = re.compile("[\x1c-\x1f]")
 _SPACES = re.compile(r"[ \t-\r]+")
+#: What the tokenizer splits lower-case texts of characters below U+0100 into.
+_LATIN_PARTS = re.compile(f"[{LETTER}]+|'(?:s|t|re|ve|m|ll|d)|[{NUMBER}]|[^{SPACE}{LETTER}{NUMBER}]+")
 
 
 def _byte_letters() -> list[str]:
@@ -51,9 +51,9 @@ def _byte_letters() -> list[str]:
 class WordIds:
     """Token ids of texts, by a lower-casing byte-level tokenizer that marks the ends of words.
 
-    A worker keeps the words it has encoded from task to task.  Words of Latin letters
-    need no normalising but lower case, so their merges are applied here to all new ones side by side, which
-    is many times faster than the tokenizer's whole chain; all other words take the chain, and so do whole
+    A worker keeps the words it has encoded from task to task.  Latin texts
+    need no normalising but lower case, so the merges are applied here to all their new words side by side, which
+    is much faster than the tokenizer's whole chain.  The words of other texts take the chain, and so do whole
     texts that hold one of its special tokens.
     """
 
@@ -63,7 +63,6 @@ class WordIds:
         self.tokenizer = Tokenizer.from_str(content.decode())
         told = json.loads(content)
         self.special = [token["content"] for token in told["added_tokens"]]
-        self.split = regex.compile(told["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         vocabulary, end = told["model"]["vocab"], told["model"]["end_of_word_suffix"]
         pairs = [pair if isinstance(pair, list) else pair.split(" ") for pair in told["model"]["merges"]]
         letters = _byte_letters()
@@ -75,26 +74,36 @@ class WordIds:
     def chain(self, texts: list[str]) -> list[bytes]:
         return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def learn(self, split: list[list[str]]) -> dict[str, bytes]:
-        """The ids of at least the words in ``split``."""
-        fresh = set().union(*split).difference(self.known)
-        if len(self.known) + len(fresh) > KEPT_WORDS:
+    def learn(self, parts: set[str], words: set[str]) -> dict[str, bytes]:
+        """The ids of at least these parts of lower-case Latin texts and these words of others."""
+        if len(self.known) + len(parts) + len(words) > KEPT_WORDS:
             self.known.clear()
-            fresh = set().union(*split)
-        other = [word for word in fresh if len(word) > SHORT_BYTES or not word.isascii() and max(word) >= "\u0100"]
-        latin = list(fresh.difference(other))
-        parts = [[low] if (low := word.lower()).isalpha() else self.split(low) for word in latin]
-        encoded = iter(self.short.encode([part.encode() for own in parts for part in own]))
-        self.known.update((word, b"".join(islice(encoded, len(own)))) for word, own in zip(latin, parts))
-        self.known.update(zip(other, self.chain(other)))
+        fresh, other = parts.difference(self.known), words.difference(self.known)
+        long = [part for part in fresh if len(part) > SHORT_BYTES]
+        other.update(long)
+        short = list(fresh.difference(long))
+        self.known.update(zip(short, self.short.encode(list(map(str.encode, short)))))
+        self.known.update(zip(other, self.chain(list(other))))
         return self.known
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The packed ids of each text."""
-        whole = {k for k, text in enumerate(texts) if any(token in text for token in self.special)}
-        split = [[] if k in whole else _SPACES.split(t) if _KEPT_CONTROLS.search(t) else t.split() for k, t in enumerate(texts)]
-        known = self.learn(split)
-        return [self.chain([texts[k]])[0] if k in whole else b"".join(map(known.__getitem__, words)) for k, words in enumerate(split)]
+        whole, latin, split = [], [], []
+        for k, text in enumerate(texts):
+            if any(token in text for token in self.special):
+                whole.append(k)
+                split.append([])
+            elif BEYOND_LATIN.search(text):
+                split.append(_SPACES.split(text) if _KEPT_CONTROLS.search(text) else text.split())
+            else:
+                latin.append(k)
+                split.append(_LATIN_PARTS.findall(text.lower()))
+        others = set(range(len(texts))).difference(latin)
+        known = self.learn(set().union(*map(split.__getitem__, latin)), set().union(*map(split.__getitem__, others)))
+        ids = [b"".join(map(known.__getitem__, parts)) for parts in split]
+        for k in whole:
+            ids[k] = self.chain([texts[k]])[0]
+        return ids
 
 
 @lru_cache(1)
@@ -138,7 +147,7 @@ def cut_documents(docs: DataFrame, tokenizer: bytes | None = None, end_id: int =
     """``doc_id, piece, start, length, token_ids`` of every document's tokens and the ``end_id`` after them.
 
     ``tokenizer`` is the content of a ``tokenizers`` JSON file that lower-cases, drops white
-    space, splits words by one pattern and marks their ends, by default ``word_bpe_49k.json``.  Its special tokens count
+    space, and splits words and marks their ends as the default, ``word_bpe_49k.json``, does.  Its special tokens count
     as such where a text holds them.  Only documents longer than ``capacity`` are cut; a null or empty text is a
     piece of one token.  Ids are packed little-endian unsigned 32-bit integers.
     """

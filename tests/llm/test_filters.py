@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 from collections import defaultdict
 
 import numpy as np
@@ -119,6 +120,42 @@ def test_loose_spans_are_told_from_look_alikes(documents):
     assert personal_data.proposals(other[0]) and not personal_data.spans_of(other[0], accepted)
 
 
+def plain_spans(text):
+    """The fixed patterns as they are usually written, which take quadratic time."""
+    patterns = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
+                "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
+    for kind, pattern in patterns.items():
+        for m in re.finditer(pattern, text):
+            digits = re.sub("[^0-9]", "", m[0])
+            if (kind == "email" or kind == "ip" and all(int(part) <= 255 for part in m[0].split("."))
+                    or kind == "phone" and 8 <= len(digits) <= 15
+                    or kind == "card" and 16 <= len(digits) <= 19 and not sum(
+                        sum(divmod(int(d) * (1 + k % 2), 10)) for k, d in enumerate(digits[::-1])) % 10):
+                yield kind, *m.span()
+
+
+def test_fixed_spans_equal_the_plain_patterns_and_long_runs_take_no_time():
+    rng = random.Random(8)
+    for _ in range(30_000):
+        text = "".join(rng.choices(rng.choice(["a.@-", "1.2 ", "+1(23)- ", "ab1@. +%", "40 -1"]), k=rng.randint(1, 40)))
+        assert [(p.kind, p.start, p.end) for p in personal_data.proposals(text) if p.base] == list(plain_spans(text)), text
+    started = time.monotonic()
+    for run in ("a", "1", "1.", "a.", "1 ", "+", "+1", "@", "a@", "(at)", "a(at)", "a-", "f:"):
+        personal_data.proposals(f"1{run * (1_000_000 // len(run))}")
+    assert time.monotonic() - started < 120
+
+
+def test_secrets_are_found_and_checksums_left(documents):
+    # Keys and checksums made up for the test.
+    rng = random.Random(9)
+    key = lambda size: "".join(rng.choices("0123456789abcdef", k=size))
+    rows = [(k, f'so we set token = "{key(40)}" there') for k in range(40)] + [(100 + k, f"see commit {key(40)} there") for k in range(40)]
+    rows += [(200 + k, f"a_rather_long_name_of_a_function_{k} mail a{k}@mail.example.com") for k in range(40)]
+    accepted = personal_data.learn(documents(rows))
+    found = [[p.kind for p in personal_data.spans_of(text, accepted) if not p.base] for _, text in rows]
+    assert found == [["secret"]] * 40 + [[]] * 80
+
+
 def test_estimated_truth_follows_the_labelers_that_agree():
     votes = np.array([[1, 1, 1], [1, 1, 0], [0, 0, 1], [0, 0, 0], [1, -1, 0]])
     truth = personal_data.estimate_truth(votes, np.array([50.0, 40, 40, 50, 5]))
