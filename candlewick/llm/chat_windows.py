@@ -9,6 +9,9 @@ Prefix sums of the turns' tokens cut a conversation into spans of whole turns.
 Each window opens with the conversation's system turn and up to
 ``HISTORY_TURNS`` short turns from before the span, all of them outside the loss:
 every assistant text is a target in exactly one window.
+
+Long conversations are cut into blocks of turns, so no task holds a whole one.  The last turns of a
+block are history for the first spans of the next, just as inside a block.
 """
 
 from __future__ import annotations
@@ -16,9 +19,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-BUDGET = 2048
+BUDGET = 8192
 HISTORY_TURNS = 2
-#: Windows never cross a multiple of this many turns, so no task has to hold a longer stretch of a conversation.
+#: Turns of a conversation that are numbered together; only a span's end depends on it.
 BLOCK_TURNS = 1000
 OPEN, TEXT, CLOSE = "<turn>", "<turn:text>", "</turn>"
 
@@ -32,22 +35,19 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"\\(\\?)", "$1")
 
 
-def estimated_tokens(formatted: Column) -> Column:
-    """A token for every four bytes, rounded up."""
-    return F.ceil(F.octet_length(formatted) / 4)
-
-
-def format_windows(turns: DataFrame, budget: int = BUDGET, tokens=estimated_tokens) -> DataFrame:
-    """``conv_id, block, span, n_repeated, formatted, loss`` with one row per window.
+def format_windows(turns: DataFrame, budget: int = BUDGET, tokens: Column | None = None) -> DataFrame:
+    """``conv_id, span, n_repeated, formatted, loss`` with one row per window.
 
     ``turns`` holds ``conv_id, turn, role, text``.  Turns follow each other by ``turn``,
     then role and text; repeated rows stay.  Null roles and texts count as empty, a null
-    ``turn`` comes first.  ``block, span`` order a conversation's windows, and the first
+    ``turn`` comes first.  ``span`` orders a conversation's windows, and the first
     ``n_repeated`` turns of a window are copies from earlier ones.  ``loss`` lists start
     and length, in code points of ``formatted``, of the assistant texts to learn.
 
-    A window keeps to the budget unless its system turn takes over an eighth of it or a
-    single turn over three eighths; such a turn stays whole in a span of its own.
+    ``tokens`` is a column of ``turns`` with the tokens of each formatted turn.  By default every byte counts
+    as one, as no tokenizer gives more, so the budget holds for all of them.  A window keeps to the budget
+    unless its system turn takes over an eighth of it or a single turn over three eighths; such a turn stays
+    whole in a span of its own.
     """
     width = max(1, 3 * budget // 8)
     role, text = (escape(F.coalesce(F.col(c), F.lit(""))) for c in ("role", "text"))
@@ -55,7 +55,8 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, tokens=estimated_toke
     rows = turns.select(
         "conv_id", F.floor(F.col("turn") / BLOCK_TURNS).alias("block"), "turn",
         F.coalesce("role", F.lit("")).alias("role"), F.concat(head, text, F.lit(CLOSE)).alias("formatted"),
-        F.length(head).alias("head"), F.length(text).alias("size")).withColumn("tokens", tokens(F.col("formatted")))
+        F.length(head).alias("head"), F.length(text).alias("size"),
+        (F.octet_length(F.concat(head, text, F.lit(CLOSE))) if tokens is None else tokens).alias("tokens"))
 
     in_order = Window.partitionBy("conv_id", "block").orderBy("turn", "role", "formatted")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
@@ -63,32 +64,42 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, tokens=estimated_toke
     sums = rows.select("*", F.row_number().over(in_order).alias("at"), long.alias("long"),
                        F.coalesce(F.sum("tokens").over(earlier), F.lit(0)).alias("before"),
                        F.coalesce(F.sum(long).over(earlier), F.lit(0)).alias("long_before"))
-    spans = sums.withColumn("span", F.struct((2 * F.col("long_before") + F.col("long")).alias("part"),
+    spans = sums.withColumn("span", F.struct("block", (2 * F.col("long_before") + F.col("long")).alias("part"),
                                              F.floor(F.col("before") / width).alias("step")))
-    coming = F.array(*(F.lead("span", k).over(in_order) for k in range(1, HISTORY_TURNS + 1)))
+
+    # The spans that follow the last turns of each block begin in the next blocks.
+    first = spans.filter(F.col("at") <= HISTORY_TURNS).groupBy("conv_id", "block").agg(
+        F.transform(F.array_sort(F.collect_list(F.struct("at", "span"))), lambda s: s["span"]).alias("spans"))
+    by_block = Window.partitionBy("conv_id").orderBy("block")
+    beyond = F.flatten(F.filter(F.array(*(F.lead("spans", k).over(by_block) for k in range(1, HISTORY_TURNS + 1))),
+                                lambda s: s.isNotNull()))
+    beyond = first.select(F.col("conv_id").alias("_conv"), F.col("block").alias("_block"), beyond.alias("beyond"))
+    same = F.col("conv_id").eqNullSafe(F.col("_conv")) & F.col("block").eqNullSafe(F.col("_block"))
+    here = F.filter(F.array(*(F.lead("span", k).over(in_order) for k in range(1, HISTORY_TURNS + 1))), lambda s: s.isNotNull())
+    coming = F.slice(F.concat("here", "beyond"), 1, HISTORY_TURNS)
     short = F.col("tokens") <= budget // (8 * HISTORY_TURNS)
-    later = F.when(short, F.array_distinct(F.filter(coming, lambda s: s.isNotNull() & (s != F.col("span")))))
-    placed = spans.withColumn("later", F.coalesce(later, F.array()))
-    own = placed.select("*", F.explode(F.concat(F.array("span"), "later")).alias("window"))
+    later = F.when(short, F.array_distinct(F.filter(coming, lambda s: s != F.col("span"))))
+    placed = spans.withColumn("here", here).join(beyond, same).withColumn("later", F.coalesce(later, F.array()))
+    place = F.struct("block", "at").alias("place")
+    own = placed.select("*", place, F.explode(F.concat(F.array("span"), "later")).alias("window"))
     own = own.withColumn("repeated", F.col("window") != F.col("span"))
 
     # The first system turn opens every window that doesn't hold it already.
     turn_columns = ["role", "formatted", "head", "size"]
     system = (spans.filter("role = 'system'").groupBy("conv_id")
-              .agg(F.min(F.struct("block", "at", "span", *turn_columns)).alias("system")))
-    windows = spans.select("conv_id", "block", F.col("span").alias("window")).distinct()
+              .agg(F.min(F.struct(place, "span", *turn_columns)).alias("system")))
+    windows = spans.select("conv_id", F.col("span").alias("window")).distinct()
     opening = windows.join(system, windows["conv_id"].eqNullSafe(system["conv_id"])).drop(system["conv_id"])
-    here = F.col("block").eqNullSafe(F.col("system.block"))
-    opening = opening.filter(~here | (F.col("window") != F.col("system.span"))).select(
-        "conv_id", "block", "window", F.lit(True).alias("repeated"), F.when(here, F.col("system.at")).alias("at"),
+    opening = opening.filter(F.col("window") != F.col("system.span")).select(
+        "conv_id", "window", F.lit(True).alias("repeated"), F.col("system.place").alias("place"),
         *(F.col(f"system.{c}").alias(c) for c in turn_columns))
     # A system turn may also be repeated as history; it is then needed once.
     pieces = own.select(opening.columns).unionByName(opening)
-    key = ["conv_id", "block", "window"]
-    once = F.row_number().over(Window.partitionBy(*key, "at", "repeated").orderBy("formatted"))
+    key = ["conv_id", "window"]
+    once = F.row_number().over(Window.partitionBy(*key, "place", "repeated").orderBy("formatted"))
     pieces = pieces.withColumn("copy", once).filter("copy = 1")
 
-    in_window = Window.partitionBy(*key).orderBy(F.desc("repeated"), F.asc_nulls_first("at"))
+    in_window = Window.partitionBy(*key).orderBy(F.desc("repeated"), "place")
     starts = F.coalesce(F.sum(F.length("formatted")).over(in_window.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     target = (F.col("role") == "assistant") & ~F.col("repeated")
     rank = F.row_number().over(in_window).alias("rank")
@@ -96,7 +107,7 @@ def format_windows(turns: DataFrame, budget: int = BUDGET, tokens=estimated_toke
         (starts + F.col("head")).cast("bigint").alias("start"), F.col("size").cast("bigint").alias("length"))).alias("loss")).alias("part"))
     gathered = parts.groupBy(key).agg(F.array_sort(F.collect_list("part")).alias("parts"),
                                       F.count_if("repeated").alias("n_repeated"))
-    return gathered.select("conv_id", "block", F.col("window").alias("span"), "n_repeated",
+    return gathered.select("conv_id", F.col("window").alias("span"), "n_repeated",
                            F.array_join("parts.formatted", "").alias("formatted"),
                            F.filter("parts.loss", lambda x: x.isNotNull()).alias("loss"))
 
@@ -117,7 +128,7 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
     lines = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     read = read_turns(format_windows(turns)).select(
         "conv_id", F.size("turns").alias("n"), F.length("formatted").alias("chars"),
-        F.struct("block", "span", lines.alias("lines"), F.array_join("targets", "").alias("loss")).alias("part"))
+        F.struct("span", lines.alias("lines"), F.array_join("targets", "").alias("loss")).alias("part"))
     whole = read.groupBy("conv_id").agg(F.sum("n").alias("n_turns"), F.array_sort(F.collect_list("part")).alias("parts"),
                                         F.sum("chars").alias("formatted_chars"))
     loss = F.array_join("parts.loss", "")

@@ -82,12 +82,12 @@ def test_windows_keep_to_the_budget_and_give_every_turn_back(spark):
     turns = [(c, t, ("system" if t == 0 else "assistant" if t % 2 else "user"), texts[(c + t) % len(texts)]) for c in range(3) for t in range(40)]
     turns += [(1, 5, "assistant", "again"), (9, None, None, "no turn")]
     df = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
-    budget = 400
+    budget = 1600
     windows = chat_windows.read_turns(chat_windows.format_windows(df, budget)).collect()
-    assert len(windows) > 4 and all(len(w.formatted.encode()) <= 4 * budget for w in windows)
+    assert len(windows) > 4 and all(len(w.formatted.encode()) <= budget for w in windows)
     assert all("system" in w.formatted for w in windows if w.conv_id != 9)
     got, learnt = defaultdict(list), defaultdict(list)
-    for w in sorted(windows, key=lambda w: (w.conv_id, w.block or 0, w.span)):
+    for w in sorted(windows, key=lambda w: (w.conv_id, w.span.block or 0, w.span)):
         got[w.conv_id] += [(t.role, t.text) for t in w.turns]
         learnt[w.conv_id] += w.targets
     for conv in got:
@@ -96,6 +96,22 @@ def test_windows_keep_to_the_budget_and_give_every_turn_back(spark):
         assert sorted(learnt[conv]) == sorted(x for _, r, x in want if r == "assistant")
 
 
+def test_history_reaches_over_blocks_of_turns(spark, monkeypatch):
+    # Turns made up for the test.
+    monkeypatch.setattr(chat_windows, "BLOCK_TURNS", 4)
+    turns = [(1, t, "system" if t == 0 else "assistant" if t % 2 == 0 else "user", f"text {t}") for t in range(30) if t not in (13, 14, 15)]
+    df = spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")
+    windows = sorted(chat_windows.format_windows(df, 1000).collect(), key=lambda w: w.span)
+    said = [re.findall(r"text (\d+)", w.formatted) for w in windows]
+    numbers, done = [str(t) for _, t, _, _ in turns], 0
+    for w, found in zip(windows, said):
+        own, repeated = found[w.n_repeated:], found[:w.n_repeated]
+        assert own == numbers[done:done + len(own)]
+        assert repeated == ([] if not done else list(dict.fromkeys(["0", *numbers[max(0, done - 2):done]])))
+        done += len(own)
+    assert done == len(turns) and len(windows) >= 8
+
+
 def test_personal_data_is_found_and_masked(documents):
     # All made up: no address, card or number here belongs to anyone.
     text = "Mail a.b@mail.example.com or c@d. Host 10.0.0.256 and 10.0.0.25, card 4111 1111 1111 1111, tel +1 (555) 010-9999."
