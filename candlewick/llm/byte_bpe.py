@@ -44,6 +44,8 @@ _ANY = regex.compile(SPLIT_PATTERN)
 FREQUENT_WORDS = 200_000
 #: Other words whose ids a worker keeps between slices; beyond it starts afresh.
 KEPT_WORDS = 150_000
+#: Bytes of text that are split into words at a time; the words take many times as much.
+SLICE_BYTES = 2 << 20
 #: Words of more bytes are encoded with the index of pairs, which takes a time in proportion to their length.
 SHORT_BYTES = 32
 
@@ -221,7 +223,7 @@ def encoder(content: bytes) -> Encoder:
 def frequent_words(rows: DataFrame, ranks: Broadcast, most: int = FREQUENT_WORDS) -> dict[str, bytes]:
     """The packed ids of the ``most`` frequent words of all texts, so many at most; the merges are replayed over them once."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=SLICE_BYTES):
             found = Counter(chain.from_iterable(map(split_words, part.column("text").to_pylist())))
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.string()), pa.array(found.values(), pa.int64())], ["word", "n"])
 
@@ -235,10 +237,22 @@ def frequent_words(rows: DataFrame, ranks: Broadcast, most: int = FREQUENT_WORDS
     return dict(map(tuple, top.select("word").repartition(8).mapInArrow(replay, "word string, ids binary").collect()))
 
 
+def _decoded(content: bytes, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the bytes that ``token_ids`` stand for."""
+    token_of = {rank: token for token, rank in read_ranks(content).items()}.__getitem__
+    for batch in batches:
+        for k in range(0, batch.num_rows, 256):
+            part = batch.slice(k, 256)
+            decoded = [b"".join(map(token_of, array("I", ids or b""))) for ids in part.column("token_ids").to_pylist()]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())], ["doc_id", "token_ids", "decoded"])
+
+
 def encode_documents(docs: DataFrame, ranks: bytes | None = None, id_col: str = "doc_id",
-                     text_col: str = "text") -> DataFrame:
+                     text_col: str = "text", decoded: bool = False) -> DataFrame:
     """``doc_id, token_ids`` for every row of ``docs``, repeated rows included.
 
+    With ``decoded``, the same worker turns the ids back into bytes, as :func:`decode_documents` does.
+
     ``ranks`` is the content of a rank file, by default ``byte_bpe_50k.tiktoken``.
     Special tokens have no meaning in the texts.  Null and empty texts give no tokens.
     """
@@ -250,13 +264,17 @@ def encode_documents(docs: DataFrame, ranks: bytes | None = None, id_col: str =
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words_of = encoder(held.value)
-        for part in text_slices(batches):
+        for part in text_slices(batches, size=SLICE_BYTES):
             split = list(map(split_words, part.column("text").to_pylist()))
             known = words_of.learn(split, frequent.value)
             ids = [b"".join(map(known.__getitem__, words)) for words in split]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(ids, pa.binary())], ["doc_id", "token_ids"])
 
-    return rows.mapInArrow(encode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids binary")
+    def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from _decoded(held.value, encode(batches))
+
+    schema = f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, token_ids binary"
+    return rows.mapInArrow(encode_and_decode, f"{schema}, decoded binary") if decoded else rows.mapInArrow(encode, schema)
 
 
 def decode_documents(encoded: DataFrame, ranks: bytes | None = None) -> DataFrame:
@@ -269,13 +287,7 @@ def decode_documents(encoded: DataFrame, ranks: bytes | None = None) -> DataFram
     held = spark.sparkContext.broadcast(ranks or tokenizer_file("byte_bpe_50k.tiktoken"))
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        token_of = {rank: token for token, rank in read_ranks(held.value).items()}.__getitem__
-        for batch in batches:
-            for k in range(0, batch.num_rows, 256):
-                part = batch.slice(k, 256)
-                decoded = [b"".join(map(token_of, array("I", ids or b""))) for ids in part.column("token_ids").to_pylist()]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(decoded, pa.binary())],
-                                                 ["doc_id", "token_ids", "decoded"])
+        yield from _decoded(held.value, batches)
 
     rows = encoded.select("doc_id", "token_ids")
     return rows.mapInArrow(decode, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, "

@@ -31,16 +31,16 @@ def texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> Da
     return docs.select(F.col(id_col).alias("doc_id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into runs of rows holding about ``SLICE_BYTES`` of text."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches into runs of rows holding about ``size`` bytes of text."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()
         start = held = 0
-        for i, size in enumerate(sizes):
-            if held and held + size > SLICE_BYTES:
+        for i, own in enumerate(sizes):
+            if held and held + own > size:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
-            held += size
+            held += own
         if start < batch.num_rows:
             yield batch.slice(start)
 

@@ -18,8 +18,7 @@ URL_RULES = (
 
 def encode_round_trip(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Encode every document and decode it again; token counts and digests of both."""
-    encoded = byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"))
-    return byte_bpe.decode_documents(encoded).select(
+    return byte_bpe.encode_documents(read_table(spark, tables_dir, "documents"), decoded=True).select(
         "doc_id", (F.octet_length("token_ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

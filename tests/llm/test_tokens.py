@@ -21,7 +21,9 @@ def test_encoding_equals_the_library_and_decodes_to_the_same_bytes(spark, docume
         ranks = byte_bpe.read_ranks(f.read())
     library = tiktoken.Encoding("own", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     rows = [*enumerate(TEXTS), (3, TEXTS[3])]
-    got = byte_bpe.decode_documents(byte_bpe.encode_documents(documents(rows))).collect()
+    docs = documents(rows)
+    got = byte_bpe.decode_documents(byte_bpe.encode_documents(docs)).collect()
+    assert sorted(got, key=str) == sorted(byte_bpe.encode_documents(docs, decoded=True).collect(), key=str)
     assert len(got) == len(rows)
     for r in got:
         text = TEXTS[r.doc_id] or ""
