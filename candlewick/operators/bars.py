@@ -5,7 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.series import ordinal, running
@@ -114,6 +114,22 @@ def require_history(candles: DataFrame, min_rows: int = 200) -> DataFrame:
     return candles.join(lengths.select(*SERIES), list(SERIES), "left_semi")
 
 
+#: Up to this many rows per group, Spark applies a limit by rank before it shuffles.
+EARLY_LIMIT = 1000
+
+
+def series_ends(candles: DataFrame, n: int, newest: bool = False) -> DataFrame:
+    """The candles at the ``n`` oldest (``newest``) bar times of each series, with all that share a time.
+
+    Every task leaves out what can't be among them before any row moves, so a large table comes down to a few
+    rows per series.  For an ``n`` above ``EARLY_LIMIT`` that isn't possible, and all candles come back.
+    """
+    if n > EARLY_LIMIT:
+        return candles
+    by_time = Window.partitionBy(*SERIES).orderBy(F.desc("ts") if newest else F.asc("ts"))
+    return candles.withColumn("_rank", F.dense_rank().over(by_time)).filter(F.col("_rank") <= n).drop("_rank")
+
+
 def first_bars(series: DataFrame, n: int = 5) -> DataFrame:
     """The ``n`` oldest bars of each series; ``pos`` is the position by time."""
     return series.filter(F.col("idx") < n).select(

@@ -35,12 +35,14 @@ def require_history(spark, tables_dir, min_rows: int = 200):
 
 def latest_bars(spark, tables_dir, n: int = 60):
     """The newest ``n`` bars of every series, numbered oldest first."""
-    return bars.latest_bars(load_series(spark, tables_dir), n)
+    candles = read_table(spark, tables_dir, "candles", CANDLE_COLUMNS)
+    return bars.latest_bars(bars.candle_series(bars.series_ends(candles, n, newest=True)), n)
 
 
 def first_bars(spark, tables_dir, n: int = 5):
     """The oldest ``n`` bars of every series."""
-    return bars.first_bars(load_series(spark, tables_dir), n)
+    candles = read_table(spark, tables_dir, "candles", CANDLE_COLUMNS)
+    return bars.first_bars(bars.candle_series(bars.series_ends(candles, n)), n)
 
 
 def bar_timeline_summary(spark, tables_dir):
