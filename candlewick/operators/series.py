@@ -112,7 +112,8 @@ def halo(
     ``build(frame, w)`` receives the rows plus halo copies and the window
     ``partitionBy(*keys, block).orderBy("idx")``; it may use ``lag``, ``lead``
     and frames that reach at most ``back`` rows behind and ``ahead`` rows in
-    front of a row.  Only each block's own rows are returned.
+    front of a row, or group by ``keys`` and ``_blk``.  Only each block's own rows
+    (``_home``) are returned.
     """
     size = max(rows or _conf(df, HALO_ROWS_KEY, DEFAULT_HALO_ROWS), back, ahead, 1)
     blk = F.expr(f"idx div {size}")

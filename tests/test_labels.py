@@ -9,14 +9,32 @@ from candlewick.plans import tick_jobs
 from tests.conftest import candles_frame
 
 
-def test_label_rule_worked_examples(spark):
-    df = spark.createDataFrame(
-        [([110.0, 125.0, 70.0],), ([75.0, 130.0, 100.0],), ([124.0, 76.0, 100.0],), ([0.0, 0.0, 0.0],)], "f array<double>")
-    up = F.when(F.size("f") > 0, F.lit(125.0))
-    got = df.select(labels._label(F.col("f"), up, F.lit(75.0)).alias("l")).collect()
-    assert [r.l for r in got[:3]] == [1, 2, 0]
-    tie = spark.createDataFrame([([0.0, 0.0, 0.0],)], "f array<double>")
-    assert tie.select(labels._label(F.col("f"), F.lit(0.0), F.lit(0.0))).first()[0] == 2
+def test_label_rule_worked_examples():
+    def label(future, upper, lower):
+        return labels.first_touch(np.array([100.0, *future]), np.full(4, upper), np.full(4, lower), 3)[0]
+
+    assert label([110.0, 125.0, 70.0], 125.0, 75.0) == 1
+    assert label([75.0, 130.0, 100.0], 125.0, 75.0) == 2
+    assert label([124.0, 76.0, 100.0], 125.0, 75.0) == 0
+    assert label([0.0, 0.0, 0.0], 0.0, 0.0) == 2  # both at once
+    assert label([np.nan, np.nan, 125.0], 125.0, 75.0) == 1
+    assert label([200.0, 200.0, 200.0], np.nan, np.nan) == 0
+
+
+@pytest.mark.parametrize("horizon", [1, 2, 5, 30, 64, 500])
+def test_first_touch_matches_a_look_at_every_price(horizon):
+    rng = np.random.default_rng(horizon)
+    for count in (1, 2, 33, 200):
+        prices = np.round(100 + np.cumsum(rng.normal(size=count)), 1)
+        prices[rng.random(count) < 0.05] = np.nan
+        width = rng.integers(0, 6, count) / 2
+        upper, lower = prices + width, prices - width[::-1]
+        expected = []
+        for t in range(count):
+            touching = (x for x in prices[t + 1:t + 1 + horizon] if x >= upper[t] or x <= lower[t])
+            first = next(touching, None)
+            expected.append(0 if first is None else 2 if first <= lower[t] else 1)
+        assert labels.first_touch(prices, upper, lower, horizon).tolist() == expected
 
 
 def test_sample_count_and_anchors(spark):
