@@ -1,9 +1,10 @@
 """Multi-asset alignment: long candles to one timeline and to wide rows.
 
-The as-of alignment needs no range join: candles are pivoted to one row per
-time (a struct per symbol), each symbol's struct is carried forward over the
-shared timeline with the blocked ``last`` scan, and rows before every symbol
-has a value are dropped.  The timeline is one series numbered across tasks.
+The as-of alignment needs no range join.  In long form each candle is repeated
+for the numbered times up to its symbol's next one, so the plan is the same for
+any number of symbols.  In wide form, which needs a column per symbol anyway,
+candles are pivoted to one row per time and carried forward with the blocked
+``last`` scan.  The timeline is one series numbered across tasks.
 """
 
 from __future__ import annotations
@@ -13,9 +14,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.series import ordinal, running
+from candlewick.operators.series import halo, ordinal, running
+from candlewick.session import cut_lineage
 
 FIELDS = ("open", "high", "low", "close", "volume")
+#: Times for which a candle is repeated at once.
+STRETCH = 4096
 
 
 def _col(symbol: str) -> str:
@@ -50,11 +54,31 @@ def aligned_wide(candles: DataFrame, symbols: Sequence[str], timeframe: str, fai
 
 
 def align_assets(candles: DataFrame, symbols: Sequence[str], timeframe: str) -> DataFrame:
-    """One row per ``(ts, symbol)``: the symbol's latest candle at or before ``ts``."""
-    symbols = sorted(symbols)
-    wide = aligned_wide(candles, symbols, timeframe)
-    pairs = F.array(*[F.struct(F.lit(s).alias("symbol"), F.col(_col(s)).alias("bar")) for s in symbols])
-    return wide.select("ts", F.explode(pairs).alias("p")).select("ts", "p.symbol", "p.bar.*")
+    """One row per ``(ts, symbol)``: the symbol's latest candle at or before ``ts``.
+
+    Times before every symbol has a candle are left out; if one has none at all, so is everything.
+    """
+    symbols = sorted(set(symbols))
+    fields = [F.col(f"{f}_price").alias(f) if f != "volume" else F.col("volume") for f in FIELDS]
+    bars = candles.filter((F.col("timeframe") == timeframe) & F.col("symbol").isin(symbols)).groupBy("symbol", "ts").agg(
+        F.min_by(F.struct(F.col("ts").alias("source_ts"), *fields), "candle_id").alias("bar"))
+    bars = cut_lineage(bars)
+    timeline = cut_lineage(ordinal(bars.select("ts").distinct(), [], ["ts"]).select("ts", F.col("idx").alias("at"), F.col("n").alias("times")))
+    firsts = bars.groupBy("symbol").agg(F.min("ts").alias("ts")).join(timeline, "ts")
+    opening = firsts.agg(F.max("at").alias("at"), F.count("*").alias("found")).first()
+    if opening["found"] < len(symbols) or not symbols:
+        return bars.select("ts", "symbol", "bar.*").limit(0)
+
+    def until_next(d, w):
+        return d.withColumn("until", F.coalesce(F.lead("at").over(w), F.col("times")) - 1)
+
+    held = halo(ordinal(bars.join(timeline, "ts"), ["symbol"], ["ts"]), ["symbol"], until_next, ahead=1)
+    held = held.withColumn("at", F.greatest("at", F.lit(opening["at"]))).filter("at <= until")
+    # A candle that holds for long is repeated stretch by stretch, never as one long array.
+    held = held.withColumn("part", F.explode(F.expr(f"sequence(at div {STRETCH}, until div {STRETCH})")))
+    times = F.expr(f"sequence(greatest(at, part * {STRETCH}), least(until, part * {STRETCH} + {STRETCH - 1}))")
+    held = held.select("symbol", "bar", F.explode(times).alias("at"))
+    return held.join(timeline, "at").select("ts", "symbol", "bar.*")
 
 
 def pivot_assets(candles: DataFrame, symbols: Sequence[str], timeframe: str,
