@@ -67,6 +67,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
+    """Inner join of ``rows`` with ``groups``: one row per ``key``, with the number of its rows in ``size``.
+
+    A key with over a thousandth of all rows would burden the task that it is shuffled to.
+    There are fewer than a thousand such keys, so they go to all tasks instead and their
+    rows stay where they are.  Both tables are read twice.
+    """
+    least = (groups.agg(F.sum(size)).first()[0] or 0) / 1000
+    hot = groups.filter(F.col(size) > least)
+    others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(groups.filter(F.col(size) <= least), key))
+
+
 def located() -> list[Column]:
     """Columns ``file, row``: where each row of a table read from files stands in them."""
     return [F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")]

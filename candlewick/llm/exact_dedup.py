@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.llm.corpus import keep_located, located, run_folder
+from candlewick.llm.corpus import join_groups, keep_located, located, run_folder, stored
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 LANDED = "digest string, kept struct<doc_id: bigint, file: string, row: bigint>"
@@ -63,19 +63,19 @@ def deduplicate(docs: DataFrame, digest: Callable[[Column], Column] = sha256, id
     run = run_folder(spark, "exact_dedup")
     land_digests(docs, f"{run}/digests", digest, id_col, text_col)
     update_state(spark, f"{run}/digests", f"{run}/state")
-    landed, groups = spark.read.schema(LANDED).parquet(f"{run}/digests"), read_state(spark, f"{run}/state")
+    landed, groups = spark.read.schema(LANDED).parquet(f"{run}/digests"), stored(read_state(spark, f"{run}/state"), "digest_groups")
 
-    # Equal texts are merged before they are shuffled, so a text with many copies doesn't pile up in one task.
+    # Texts with many copies are found without a shuffle and merged before the next, so they don't pile up in one task.
     text = F.coalesce(F.col(text_col), F.lit(""))
     texts = docs.select(digest(text).cast("string").alias("digest"), text.alias("text"), F.struct(F.col(id_col).cast("bigint").alias("doc_id"), *located()).alias("own"))
-    hits = texts.join(groups.filter("group_size > 1").select("digest"), "digest", "left_semi")
+    hits = join_groups(texts, groups.filter("group_size > 1").select("digest", F.col("group_size").alias("copies")), "digest", "copies")
     differing = hits.groupBy("digest", "text").agg(F.max("own").alias("kept"), F.count("*").alias("group_size"))
     collided = differing.groupBy("digest").agg(F.count("*").alias("texts")).filter("texts > 1").select("digest")
     collided.write.parquet(f"{run}/collided")
     collided = spark.read.schema("digest string").parquet(f"{run}/collided")
 
     owned = landed.withColumnRenamed("kept", "own")
-    result = owned.join(groups, "digest")
+    result = join_groups(owned, groups, "digest", "group_size")
     if not collided.isEmpty():
         apart = texts.join(collided, "digest", "left_semi")
         classes = apart.groupBy("digest", "text").agg(F.max("own").alias("kept"), F.count("*").alias("group_size"))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.llm.components import components
-from candlewick.llm.corpus import keep_located, located, stored, text_slices
+from candlewick.llm.corpus import join_groups, keep_located, located, stored, text_slices
 from candlewick.session import ship_package
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
@@ -145,11 +145,12 @@ def label(docs: DataFrame, order: Column, shingle_words: int = SHINGLE_WORDS, ma
     the next, joins them.  Texts without a word have fingerprint 0 like any other value.
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
-    values = marked.groupBy("fingerprint").agg(F.min(order).alias("low"))
+    values = marked.groupBy("fingerprint").agg(F.min(order).alias("low"), F.count("*").alias("_rows"))
     roots = components(stored(link(values, max_bits), "links")).withColumnRenamed("node", "fingerprint")
     rooted = stored(values.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "roots")
-    first = rooted.groupBy("root").agg(F.min("low").alias("first"))
-    return marked.join(rooted.select("fingerprint", "root"), "fingerprint").join(first, "root").drop("root")
+    groups = stored(rooted.groupBy("root").agg(F.min("low").alias("first"), F.count("*").alias("_values")), "groups")
+    firsts = stored(join_groups(rooted, groups, "root", "_values").select("fingerprint", "_rows", "first"), "firsts")
+    return join_groups(marked, firsts, "fingerprint", "_rows").drop("_rows")
 
 
 def hexadecimal(fingerprint: Column) -> Column:

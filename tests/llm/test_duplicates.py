@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from candlewick.llm import exact_dedup, repeated_passages, simhash
 from candlewick.llm.components import components
+from candlewick.llm.corpus import join_groups
 
 
 @pytest.mark.parametrize("digest", [exact_dedup.sha256, F.length])
@@ -120,3 +121,14 @@ def test_minimisers_are_kept_in_every_long_enough_run():
     at, _ = repeated_passages.minimisers(hashes, np.array([2000, 10, 2990]))
     for start in range(0, 1950):
         assert ((at >= start) & (at < start + repeated_passages.WINDOW)).any()
+
+
+def test_groups_of_every_size_are_joined_once(spark):
+    rows = spark.range(3000).select("id", F.greatest(F.col("id") - 1000, F.lit(0)).alias("key"))
+    groups = rows.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+    joined = join_groups(rows, groups, "key", "n")
+    assert joined.columns == ["key", "id", "n", "first"]
+    got = {r.id: (r.key, r.n, r.first) for r in joined.collect()}
+    assert joined.count() == len(got) == 3000
+    assert all(got[i] == ((0, 1001, 0) if i <= 1000 else (i - 1000, 1, i)) for i in range(3000))
+    assert join_groups(rows.limit(0), groups.limit(0), "key", "n").isEmpty()
