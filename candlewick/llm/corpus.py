@@ -72,12 +72,13 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
 
     A key with over a thousandth of all rows would burden the task that it is shuffled to.
     There are fewer than a thousand such keys, so they go to all tasks instead and their
-    rows stay where they are.  Both tables are read twice.
+    rows stay where they are.  All others are shuffled, in small tables too, so that the
+    plan doesn't change as they grow.  Both tables are read twice.
     """
     least = (groups.agg(F.sum(size)).first()[0] or 0) / 1000
     hot = groups.filter(F.col(size) > least)
     others = rows.join(F.broadcast(hot.select(key)), key, "left_anti")
-    return rows.join(F.broadcast(hot), key).unionByName(others.join(groups.filter(F.col(size) <= least), key))
+    return rows.join(F.broadcast(hot), key).unionByName(others.join(groups.filter(F.col(size) <= least).hint("merge"), key))
 
 
 def located() -> list[Column]:
