@@ -3,8 +3,8 @@
 Two fingerprints within ``r`` bits of each other have bit counts per segment that are
 at most ``r`` apart in Manhattan distance.  The segments are dealt into groups; since
 ``r`` units can touch only ``r`` groups, near fingerprints agree on the counts of all
-others.  Every choice of untouched groups spans a grid over the count vectors, and only
-fingerprints in the same cell of a grid are compared, bit by bit.
+others.  Every choice of untouched groups spans a grid over the count vectors.  Fingerprints
+in the same cell of a grid whose counts are within ``r`` are compared bit by bit.
 """
 
 from __future__ import annotations
@@ -23,8 +23,10 @@ from candlewick.llm.corpus import keep_located, located, stored, text_slices
 from candlewick.session import ship_package
 
 SHINGLE_WORDS, MAX_BITS, SEED = 4, 4, 42
-#: Groups of segments beyond ``MAX_BITS``: more of them make finer cells and more grids.
+#: Fewest groups of segments beyond ``MAX_BITS``: more of them make finer cells and more grids.
 SPARE_GROUPS = 2
+#: Fingerprints from which on one more spare group is used; each further one takes 16 times as many.
+FINER_FROM = 1 << 26
 #: Fingerprints of one cell that are compared in one piece; fuller cells are split into pairs of parts.
 CELL_ROWS = 20_000
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
@@ -68,40 +70,61 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, text_col:
     return kept.mapInArrow(mark, f"{schema}, fingerprint bigint")
 
 
+def count_codes(values: np.ndarray) -> np.ndarray:
+    """Bit counts of all segments in unary, so that differing bits of two codes add up to their Manhattan distance."""
+    low, high = values & np.uint64(_SEGMENTS), (values >> np.uint64(1)) & np.uint64(_SEGMENTS)
+    return (low | high) | ((low & high) << np.uint64(1))
+
+
 def forest(values: np.ndarray, max_bits: int) -> list[tuple[int, int]]:
-    """Links that connect all values within ``max_bits`` of each other, one fewer than a component's values."""
+    """Links that connect all values within ``max_bits`` of each other, one fewer than a component's values.
+
+    The Manhattan distance of the bit counts, never above the number of differing bits, is looked at first.
+    """
     rest, found = np.unique(values), []
     if len(rest) <= 64 and np.count_nonzero(np.bitwise_count(rest[:, None] ^ rest) <= max_bits) == len(rest):
         return found
-    queue: list[int] = []
+    codes, queue = count_codes(rest), []
     while len(rest):
         if not queue:
-            queue, rest = [rest[0]], rest[1:]
-        value = queue.pop()
-        near = np.bitwise_count(rest ^ value) <= max_bits
-        if near.any():
+            queue, rest, codes = [(rest[0], codes[0])], rest[1:], codes[1:]
+        value, code = queue.pop()
+        near = np.flatnonzero(np.bitwise_count(codes ^ code) <= max_bits)
+        near = near[np.bitwise_count(rest[near] ^ value) <= max_bits]
+        if len(near):
             found += [(value, other) for other in rest[near]]
-            queue += list(rest[near])
-            rest = rest[~near]
+            queue += zip(rest[near], codes[near])
+            rest, codes = np.delete(rest, near), np.delete(codes, near)
     return found
 
 
-def cells(fingerprint: Column, max_bits: int) -> Column:
+def spare_groups(count: int) -> int:
+    """Groups of segments that near fingerprints must agree on, more of them for more fingerprints.
+
+    Cells then hold about as many fingerprints at any size; the links found are the same.
+    """
+    spare = SPARE_GROUPS
+    while count >= FINER_FROM << (4 * (spare - SPARE_GROUPS)) and spare < SPARE_GROUPS + 3:
+        spare += 1
+    return spare
+
+
+def cells(fingerprint: Column, max_bits: int, spare: int = SPARE_GROUPS) -> Column:
     """The cell of a fingerprint in every grid, as hashes of the grid's number and the counts on its segments."""
     upper = F.shiftrightunsigned(fingerprint, 1)
     one, both = (x.bitwiseAND(F.lit(_SEGMENTS)) for x in (fingerprint.bitwiseXOR(upper), fingerprint.bitwiseAND(upper)))
     counts = one.bitwiseOR(F.shiftleft(both, 1))  # 0, 1 or 2 in each segment's own two bits
-    groups = max_bits + SPARE_GROUPS
+    groups = max_bits + spare
     masks = [sum(3 << (2 * k) for k in range(32) if k % groups in chosen)
-             for chosen in combinations(range(groups), SPARE_GROUPS)]
+             for chosen in combinations(range(groups), spare)]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     return F.array(*(F.xxhash64(F.lit(k), counts.bitwiseAND(F.lit(m).cast("bigint"))) for k, m in enumerate(signed)))
 
 
-def link(values: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
+def link(values: DataFrame, max_bits: int = MAX_BITS, spare: int = SPARE_GROUPS) -> DataFrame:
     """``a, b``: enough links between the distinct ``fingerprint`` of ``values`` to connect all near ones."""
     ship_package(values.sparkSession)
-    placed = values.select("fingerprint", F.explode(cells(F.col("fingerprint"), max_bits)).alias("cell"))
+    placed = values.select("fingerprint", F.explode(cells(F.col("fingerprint"), max_bits, spare)).alias("cell"))
     full = placed.groupBy("cell").agg(F.count("*").alias("n")).filter(F.col("n") > 1)
     parts = F.ceil(F.col("n") / CELL_ROWS).cast("int")
     own = F.pmod(F.xxhash64("fingerprint"), F.col("parts")).cast("int")
@@ -146,10 +169,10 @@ def label(docs: DataFrame, order: Column, shingle_words: int = SHINGLE_WORDS, ma
     """
     marked = stored(fingerprints(docs, shingle_words), "fingerprints")
     values = marked.groupBy("fingerprint").agg(F.min(order).alias("low"))
-    roots = components(stored(link(values, max_bits), "links")).withColumnRenamed("node", "fingerprint")
+    roots = components(stored(link(values, max_bits, spare_groups(marked.count())), "links")).withColumnRenamed("node", "fingerprint")
     rooted = stored(values.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")), "roots")
     first = rooted.groupBy("root").agg(F.min("low").alias("first"))
-    return marked.join(rooted.select("fingerprint", "root"), "fingerprint").join(first, "root").drop("root")
+    return marked.join(rooted.join(first, "root").select("fingerprint", "first"), "fingerprint")
 
 
 def hexadecimal(fingerprint: Column) -> Column:

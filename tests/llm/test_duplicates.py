@@ -72,6 +72,25 @@ def test_cells_split_into_parts_lose_no_link(spark, monkeypatch):
     assert {r.root for r in components(links).collect()} == {1} and components(links).count() == 20
 
 
+@pytest.mark.parametrize("spare", [2, 3, 5])
+def test_finer_grids_find_the_same_groups(spark, spare):
+    rng = random.Random(spare)
+    values = {rng.getrandbits(63) for _ in range(40)}
+    near = {v: v ^ sum(1 << k for k in rng.sample(range(63), 4)) for v in values}
+    links = simhash.link(spark.createDataFrame([(v,) for v in [*near, *near.values()]], "fingerprint bigint"), spare=spare)
+    assert {frozenset((r.a, r.b)) for r in links.collect()} == {frozenset(pair) for pair in near.items()}
+    assert [simhash.spare_groups(n) for n in (0, 1 << 26, 1 << 30, 1 << 50)] == [2, 3, 4, 5]
+
+
+def test_count_distance_is_a_lower_bound():
+    values = np.random.default_rng(5).integers(0, 1 << 63, 300).astype(np.uint64)
+    codes = simhash.count_codes(values)
+    counts = np.array([[bin(int(v) >> k & 3).count("1") for k in range(0, 64, 2)] for v in values])
+    manhattan = np.abs(counts[:, None] - counts).sum(axis=2)
+    assert (np.bitwise_count(codes[:, None] ^ codes) == manhattan).all()
+    assert (manhattan <= np.bitwise_count(values[:, None] ^ values)).all()
+
+
 def test_near_copies_share_the_least_id(documents, prose):
     text = prose(1, 400)
     rows = [(4, text), (2, text + " end"), (9, prose(2, 400)), (7, None), (8, " \n"), (2, text + " end")]
