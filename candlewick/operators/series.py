@@ -205,7 +205,7 @@ def running(
         inside, outside = F.col(f"_w_{o}"), F.col(f"_u_{o}")
         either = inside.isNotNull() | outside.isNotNull()
         if k == "sum":
-            c = F.when(either, F.coalesce(inside, F.lit(0.0)) + F.coalesce(outside, F.lit(0.0)))
+            c = F.when(either, F.coalesce(inside, F.lit(0)) + F.coalesce(outside, F.lit(0)))
         elif k == "prod":
             c = F.when(either, F.coalesce(inside, F.lit(1.0)) * F.coalesce(outside, F.lit(1.0)))
         elif k == "max":
@@ -222,7 +222,7 @@ def running(
     for out, (kind, _) in specs.items():
         lv, cv = F.col(f"_l_{out}"), F.col(f"_c_{out}")
         if kind == "sum":
-            value = F.coalesce(lv, F.lit(0.0)) + F.coalesce(cv, F.lit(0.0))
+            value = F.coalesce(lv, F.lit(0)) + F.coalesce(cv, F.lit(0))
         elif kind == "prod":
             value = F.coalesce(lv, F.lit(1.0)) * F.coalesce(cv, F.lit(1.0))
         elif kind == "max":

@@ -67,3 +67,16 @@ def signal_message(symbol: Column, action: Column, confidence: Column) -> Column
     """JSON text ``{"symbol":..,"action":..,"confidence":..}`` with confidence rounded to 4 places."""
     return F.to_json(F.struct(symbol.alias("symbol"), action.alias("action"),
                               F.bround(confidence, 4).alias("confidence")))
+
+
+def checked_trades(feed: DataFrame) -> DataFrame:
+    """Each trade of a feed once, with its number of ``deliveries`` and the column that breaks a rule of the tick table.
+
+    ``reason`` is the first of price, size and side that is missing, or ``side`` if it has
+    over four characters; it is null for a trade that the table takes.
+    """
+    side = F.lower(F.trim("side"))
+    trades = feed.groupBy("tick_id", "symbol", "ts", "price", "size", side.alias("side")).agg(F.count("*").alias("deliveries"))
+    reason = (F.when(F.col("price").isNull(), "price").when(F.col("size").isNull(), "size")
+              .when(F.col("side").isNull() | (F.length("side") > 4), "side"))
+    return trades.withColumn("reason", reason)
