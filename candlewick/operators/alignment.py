@@ -1,10 +1,10 @@
 """Multi-asset alignment: long candles to one timeline and to wide rows.
 
-The as-of alignment needs no range join.  In long form each candle is repeated
-for the numbered times up to its symbol's next one, so the plan is the same for
-any number of symbols.  In wide form, which needs a column per symbol anyway,
-candles are pivoted to one row per time and carried forward with the blocked
-``last`` scan.  The timeline is one series numbered across tasks.
+The as-of alignment needs no range join.  Each candle is repeated for the
+numbered times up to its symbol's next one, so the plan is the same for any
+number of symbols.  A matrix holds the aligned values of a time in one array,
+for the same reason.  Only the pivot, whose result has a column per symbol and
+field, grows with the symbols.  The timeline is one series numbered across tasks.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from candlewick.operators.series import halo, ordinal, running
+from candlewick.operators.series import halo, ordinal
 from candlewick.session import cut_lineage
 
 FIELDS = ("open", "high", "low", "close", "volume")
@@ -22,46 +22,18 @@ FIELDS = ("open", "high", "low", "close", "volume")
 STRETCH = 4096
 
 
-def _col(symbol: str) -> str:
-    return "s_" + "".join(ch if ch.isalnum() else "_" for ch in symbol)
-
-
-def aligned_wide(candles: DataFrame, symbols: Sequence[str], timeframe: str, fail_on_repeats: bool = False) -> DataFrame:
-    """One row per timeline ``ts`` with a carried struct column per symbol.
-
-    With ``fail_on_repeats`` a repeated ``(symbol, ts)`` raises instead of
-    keeping the smallest ``candle_id``.
-    """
-    symbols = sorted(symbols)
-    c = candles.filter((F.col("timeframe") == timeframe) & F.col("symbol").isin(symbols))
-    fields = [F.col(f"{f}_price").alias(f) if f != "volume" else F.col("volume") for f in FIELDS]
-    bar = F.struct(F.col("ts").alias("source_ts"), *fields)
-    if fail_on_repeats:
-        agg = F.when(F.count(F.lit(1)) > 1, F.raise_error(F.lit("a symbol has two candles at one time"))) \
-            .otherwise(F.first(bar))
-    else:
-        agg = F.min_by(bar, "candle_id")
-    wide = c.groupBy("ts").pivot("symbol", symbols).agg(agg)
-    wide = wide.select("ts", *[F.col(f"`{s}`").alias(_col(s)) for s in symbols])
-    wide = ordinal(wide, [], ["ts"])
-    carried = running(wide, [], {f"_f_{_col(s)}": ("last", F.col(_col(s))) for s in symbols})
-    for s in symbols:
-        carried = carried.withColumn(_col(s), F.col(f"_f_{_col(s)}")).drop(f"_f_{_col(s)}")
-    complete = F.lit(True)
-    for s in symbols:
-        complete = complete & F.col(_col(s)).isNotNull()
-    return carried.filter(complete).drop("idx", "n")
-
-
-def align_assets(candles: DataFrame, symbols: Sequence[str], timeframe: str) -> DataFrame:
+def align_assets(candles: DataFrame, symbols: Sequence[str], timeframe: str, fail_on_repeats: bool = False) -> DataFrame:
     """One row per ``(ts, symbol)``: the symbol's latest candle at or before ``ts``.
 
     Times before every symbol has a candle are left out; if one has none at all, so is everything.
+    With ``fail_on_repeats`` a repeated ``(symbol, ts)`` raises instead of keeping the smallest ``candle_id``.
     """
     symbols = sorted(set(symbols))
     fields = [F.col(f"{f}_price").alias(f) if f != "volume" else F.col("volume") for f in FIELDS]
-    bars = candles.filter((F.col("timeframe") == timeframe) & F.col("symbol").isin(symbols)).groupBy("symbol", "ts").agg(
-        F.min_by(F.struct(F.col("ts").alias("source_ts"), *fields), "candle_id").alias("bar"))
+    bar = F.min_by(F.struct(F.col("ts").alias("source_ts"), *fields), "candle_id")
+    if fail_on_repeats:
+        bar = F.when(F.count(F.lit(1)) > 1, F.raise_error(F.lit("a symbol has two candles at one time"))).otherwise(bar)
+    bars = candles.filter((F.col("timeframe") == timeframe) & F.col("symbol").isin(symbols)).groupBy("symbol", "ts").agg(bar.alias("bar"))
     bars = cut_lineage(bars)
     timeline = cut_lineage(ordinal(bars.select("ts").distinct(), [], ["ts"]).select("ts", F.col("idx").alias("at"), F.col("n").alias("times")))
     firsts = bars.groupBy("symbol").agg(F.min("ts").alias("ts")).join(timeline, "ts")
@@ -94,10 +66,12 @@ def pivot_assets(candles: DataFrame, symbols: Sequence[str], timeframe: str,
     return wide.select("ts", *[F.col(f"`{s}_{f}`").alias(f"{s}_{f}") for f in fields for s in symbols])
 
 
-def aligned_matrix(candles: DataFrame, symbols: Sequence[str], timeframe: str,
-                   fields: Sequence[str] = FIELDS) -> tuple[DataFrame, list[str]]:
-    """Carried wide matrix with ``{symbol}_{field}`` columns; fails on repeats."""
-    symbols = sorted(symbols)
-    wide = aligned_wide(candles, symbols, timeframe, fail_on_repeats=True)
-    cols = [f"{s}_{f}" for f in fields for s in symbols]
-    return wide.select("ts", *[F.col(f"{_col(s)}.{f}").alias(f"{s}_{f}") for f in fields for s in symbols]), cols
+def aligned_matrix(aligned: DataFrame, target: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """One row per time of :func:`align_assets`: ``row``, all values as 32-bit floats, and ``target``'s close.
+
+    Values are ordered field by field, with symbols sorted within each field.
+    """
+    bar = F.struct("symbol", *[F.col(f).cast("float").alias(f) for f in fields])
+    rows = aligned.groupBy("ts").agg(F.sort_array(F.collect_list(bar)).alias("bars"),
+                                     F.max(F.when(F.col("symbol") == target, F.col("close"))).cast("float").alias("close"))
+    return rows.select("ts", F.concat(*[F.col(f"bars.{f}") for f in fields]).alias("row"), "close")

@@ -82,3 +82,29 @@ def test_all_indicator_columns_are_finite_and_include_the_stop(spark):
     for r in got:
         want = sar[r["idx"]]["psar_up"]
         assert r["ta_parabolic_sar_psar_up"] == (want if want is not None else 0.0)
+
+
+def test_multi_asset_windows_of_many_symbols(spark, tmp_path):
+    from candlewick.plans.dataset_jobs import multi_asset_dataset
+
+    rnd, hours = np.random.default_rng(3), 66
+    names = [f"S{k:03}" for k in range(300)]
+    bars = rnd.uniform(1, 9, (hours, len(names), 5))
+    bars[:, 7, 4] = 2.0  # a flat column
+    missing = {(hour, k) for k in range(len(names)) for hour in [5 + k % 50]}
+    rows = [(s, "1h", 60 * h, bars[h, k, 3], *bars[h, k, :3], bars[h, k, 4])
+            for k, s in enumerate(names) for h in range(hours) if (h, k) not in missing]
+    candles_frame(spark, rows).write.parquet(str(tmp_path / "candles.parquet"))
+    for hour, k in missing:
+        bars[hour, k] = bars[hour - 1, k]
+    matrix = bars.transpose(0, 2, 1).reshape(hours, -1)
+    low, high = matrix.min(0), matrix.max(0)
+    matrix = (matrix - low) / np.where(high > low, high - low, 1)
+
+    found = multi_asset_dataset(spark, str(tmp_path), target="S002")
+    assert len(found._jdf.queryExecution().optimizedPlan().toString()) < 20_000  # no expression per symbol
+    got = found.orderBy("sample_idx").collect()
+    assert [(r.sample_idx, r.split) for r in got] == [(k, "train" if k < 4 else "test") for k in range(6)]
+    for r in got:
+        np.testing.assert_allclose(np.array(r.x), matrix[r.sample_idx:r.sample_idx + 60], rtol=1e-6, atol=1e-7)
+        assert r.y == pytest.approx(matrix[r.sample_idx + 60, 3 * len(names) + 2], rel=1e-6)
