@@ -108,3 +108,19 @@ def test_multi_asset_windows_of_many_symbols(spark, tmp_path):
     for r in got:
         np.testing.assert_allclose(np.array(r.x), matrix[r.sample_idx:r.sample_idx + 60], rtol=1e-6, atol=1e-7)
         assert r.y == pytest.approx(matrix[r.sample_idx + 60, 3 * len(names) + 2], rel=1e-6)
+
+
+def test_exported_windows_stay_small_and_in_order(spark, tmp_path):
+    from candlewick.sources import files
+
+    numbers = "transform(sequence(id, id + 59), r -> transform(sequence(0, 6), f -> float(pmod(xxhash64(r, f), 100000) / 1e5)))"
+    samples = spark.range(0, 4000, 1, 1).selectExpr(
+        "id AS sample_idx", f"{numbers} AS x",
+        "IF(id % 2 = 0, 'train', 'validate') AS split")
+    before = spark.conf.get(files.OPEN_FILES_KEY)
+    files.export_samples(samples, str(tmp_path / "samples"))
+    assert spark.conf.get(files.OPEN_FILES_KEY) == before
+    got = spark.read.parquet(str(tmp_path / "samples"))
+    assert sorted(got.collect()) == sorted(samples.collect())
+    size = sum(p.stat().st_size for p in (tmp_path / "samples").rglob("*.parquet"))
+    assert size < 4000 * 60 * 7 * 4 / 7  # a window repeats most of the one before
