@@ -112,3 +112,18 @@ def test_averages_keep_their_ratio_through_a_long_flat_run(spark, rows):
             g, l = alpha * gains[k] + (1 - alpha) * g, alpha * losses[k] + (1 - alpha) * l
             if l > 1e-290:
                 assert got[k][0] == pytest.approx(g, rel=1e-9) and got[k][1] == pytest.approx(l, rel=1e-9)
+
+
+def test_halo_inside_a_block_shares_its_shuffle(spark):
+    from pyspark.sql import functions as F
+
+    from candlewick.operators.series import halo
+
+    rows = spark.range(300).selectExpr("'a' AS k", "id AS idx")
+
+    def before(d, w):
+        return d.withColumn("far", F.lag("idx", 5).over(w))
+
+    found = halo(rows, ["k"], lambda d, w: halo(d, ["k"], before, back=5), back=10)
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
+    assert {r.idx: r.far for r in found.collect()} == {i: i - 5 if i >= 5 else None for i in range(300)}
