@@ -115,3 +115,20 @@ def test_flat_bars_have_no_channel_index_and_a_zero_close_empties_the_volume_ind
     assert [r.cci for r in flat] == [None]
     d = ind.negative_volume_index(_series(spark, [10, 0, 5], vols=[5, 4, 6]))
     assert [r.nvi for r in d.orderBy("idx").collect()] == [1000.0, 0.0, 0.0]
+
+
+def test_averages_of_many_indicators_share_their_passes(spark, monkeypatch):
+    from candlewick.operators import carried
+
+    rng = np.random.default_rng(11)
+    s = _series(spark, list(np.round(100 + np.cumsum(rng.normal(size=150)), 2)), vols=list(rng.uniform(1, 9, 150)))
+    together = {"macd": ind.macd, "trix": ind.trix, "adx": ind.adx, "ppo": ind.price_oscillator}
+    passes, affine = [], carried.affine
+    monkeypatch.setattr(carried, "affine", lambda *args: passes.append(args) or affine(*args))
+    got = carried.carry(s, ["symbol", "timeframe"], {f"{name}_": fn.chain() for name, fn in together.items()})
+    assert len(passes) == 3  # as many as the deepest of them has averages of averages
+    got = got.orderBy("idx").toPandas()
+    for name, fn in together.items():
+        alone = fn(s).orderBy("idx").toPandas()
+        for out in fn.chain().outs:
+            np.testing.assert_allclose(got[f"{name}_{out}"].astype(float), alone[out].astype(float), rtol=1e-9, atol=1e-9)
